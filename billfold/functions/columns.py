@@ -31,7 +31,10 @@ YEAR_FIRST = r"([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})"
 DAY_FIRST = r"([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2,4})"
 
 # A plain decimal number as Python's float() accepts it after cleaning.
-DECIMAL_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_BODY = r"-?([0-9]+\.?[0-9]*|\.[0-9]+)"
+
+# Marks a value that an earlier replacement step already rewrote.
+SENTINEL = "\u0001"
 
 
 def _col(c) -> Column:
@@ -65,19 +68,21 @@ def normalize_currency(c) -> Column:
     """Normalize a money string to a two-decimal number, or null.
 
     Keeps ASCII digits, '.', ',' and '-'.  With several dots, commas and
-    every dot but the last are dropped before the last dot; otherwise all
-    commas are dropped.  The result is parsed as a double and printed with
-    two decimals, rounding the binary value the way Python's format does.
+    every dot but the last are dropped before the last dot and a comma
+    after it makes the value unparseable; otherwise all commas are dropped.
+    The result is parsed as a double and printed with two decimals,
+    rounding the binary value the way Python's format does.
+
+    Written as a chain of replacements that each read the previous step
+    once, so nesting it inside other expressions never duplicates work.
     """
     kept = F.regexp_replace(_col(c), r"[^0-9.,\-]", "")
-    dots = F.length(kept) - F.length(F.replace(kept, F.lit("."), F.lit("")))
-    head = F.regexp_replace(F.regexp_replace(kept, r"\.[^.]*$", ""), r"[.,]", "")
-    tail = F.regexp_extract(kept, r"\.([^.]*)$", 1)
-    cleaned = F.when(dots > 1, F.concat(head, F.lit("."), tail)).otherwise(
-        F.replace(kept, F.lit(","), F.lit(""))
-    )
-    number = F.when(cleaned.rlike(DECIMAL_TEXT), cleaned.try_cast("double"))
-    return F.when(kept != "", two_decimals(number))
+    marked = F.regexp_replace(kept, r"^(?=[^.]*\.[^.]*\.)", SENTINEL)
+    head_done = F.regexp_replace(marked, r"[.,](?=.*\.)", "")
+    poisoned = F.regexp_replace(head_done, "^" + SENTINEL + r".*,.*$", "x")
+    cleaned = F.regexp_replace(F.regexp_replace(poisoned, ",", ""), "^" + SENTINEL, "")
+    checked = F.regexp_replace(cleaned, r"^(?!" + DECIMAL_BODY + r"$).*$", "x")
+    return two_decimals(checked.try_cast("double"))
 
 
 def two_decimals(x: Column) -> Column:
@@ -85,31 +90,27 @@ def two_decimals(x: Column) -> Column:
     return F.call_function("format_number", x, F.lit("0.00"))
 
 
-def _pad(c: Column, width: int) -> Column:
-    return F.format_string("%0" + str(width) + "d", c.cast("bigint"))
-
-
 def normalize_date(c) -> Column:
     """Normalize a date to YYYY-MM-DD without a calendar check.
 
     The whitespace-normalized text is searched for a year-first date, then
-    a day-first one (two- or three-digit years get the prefix '20').  With
-    neither, the normalized text itself is returned; blank gives null.
+    a day-first one (two- or three-digit years get the prefix '20'); month
+    and day are zero-padded to two digits.  With neither, the normalized
+    text itself is returned; blank gives null.
+
+    Each step is one replacement over the previous one: a match is
+    rewritten to a marked `year|0month|0day` form that later steps pad.
     """
     text = normalize_whitespace(c)
-    y1 = F.regexp_extract(text, YEAR_FIRST, 1)
-    m1 = F.regexp_extract(text, YEAR_FIRST, 2)
-    d1 = F.regexp_extract(text, YEAR_FIRST, 3)
-    d2 = F.regexp_extract(text, DAY_FIRST, 1)
-    m2 = F.regexp_extract(text, DAY_FIRST, 2)
-    y2 = F.regexp_extract(text, DAY_FIRST, 3)
-    year2 = F.when(F.length(y2) == 4, y2).otherwise(F.concat(F.lit("20"), y2))
-    return (
-        F.when(text == "", F.lit(None).cast("string"))
-        .when(text.rlike(YEAR_FIRST), F.concat_ws("-", _pad(y1, 4), _pad(m1, 2), _pad(d1, 2)))
-        .when(text.rlike(DAY_FIRST), F.concat_ws("-", _pad(year2, 4), _pad(m2, 2), _pad(d2, 2)))
-        .otherwise(text)
+    year_first = F.regexp_replace(text, r"^(?s).*?" + YEAR_FIRST + r".*$", SENTINEL + "$1|0$2|0$3")
+    day_first = F.regexp_replace(
+        year_first, "^(?!" + SENTINEL + r")(?s).*?" + DAY_FIRST + r".*$", SENTINEL + "$3|0$2|0$1"
+    )
+    century = F.regexp_replace(day_first, "^" + SENTINEL + r"([0-9]{2,3})\|", SENTINEL + "20$1|")
+    padded = F.regexp_replace(
+        century, "^" + SENTINEL + r"([0-9]+)\|0?([0-9]{2})\|0?([0-9]{2})$", "$1-$2-$3"
     )
+    return F.nullif(padded, F.lit(""))
 
 
 def normalize_for_field(field: str, c) -> Column:
@@ -123,17 +124,6 @@ def normalize_for_field(field: str, c) -> Column:
     return normalize_whitespace(c)
 
 
-def normalize_for_field_col(field: Column, c) -> Column:
-    """normalize_for_field where the field name is itself a column."""
-    v = _col(c)
-    return (
-        F.when(field.isin(*MONEY_FIELDS), normalize_currency(v))
-        .when(field == "date", normalize_date(v))
-        .when(field.isin(*TEXT_FIELDS), normalize_text(v))
-        .otherwise(normalize_whitespace(v))
-    )
-
-
 def salvage_json(c) -> Column:
     """Cut a reply from its first '{' through its last '}', or null."""
     return F.regexp_substr(_col(c), F.lit(r"(?s)\{.*\}"))

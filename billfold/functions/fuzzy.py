@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billfold.functions.columns import WS_RUN
 from billfold.schemas import TEXT_FIELDS
@@ -42,7 +43,7 @@ def lcs_length_py(a: str, b: str) -> int:
     return len(a) - bin(v).count("1")
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(T.IntegerType())
 def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
     """Vectorized wrapper: null when either side is null."""
     out = [
@@ -59,10 +60,12 @@ def token_sort(c) -> Column:
     return F.array_join(F.array_sort(tokens), " ")
 
 
-def similarity(predicted: Column, truth: Column) -> Column:
-    """0-100 token-sort similarity of two non-null strings."""
-    a = token_sort(predicted)
-    b = token_sort(truth)
+def sorted_similarity(a: Column, b: Column) -> Column:
+    """0-100 similarity of two token-sorted strings (columns, not expressions).
+
+    Equal sides score 100 without a Python call; so do two empty sides.
+    Only unequal, non-empty pairs reach the UDF.
+    """
     total = F.length(a) + F.length(b)
     need_udf = (a != b) & (F.length(a) > 0) & (F.length(b) > 0)
     lcs = lcs_length(F.when(need_udf, a), F.when(need_udf, b))
@@ -74,6 +77,11 @@ def similarity(predicted: Column, truth: Column) -> Column:
     )
 
 
+def similarity(predicted: Column, truth: Column) -> Column:
+    """0-100 token-sort similarity of two non-null strings."""
+    return sorted_similarity(token_sort(predicted), token_sort(truth))
+
+
 def fuzzy_score(field: str, predicted, truth) -> Column:
     """Fuzzy score for one field: 0 with a null side, 100/0 by equality
     except for vendor and address, which use :func:`similarity`."""
@@ -85,13 +93,3 @@ def fuzzy_score(field: str, predicted, truth) -> Column:
     else:
         score = F.when(p == t, F.lit(100.0)).otherwise(F.lit(0.0))
     return F.when(both, score).otherwise(F.lit(0.0)).cast("double")
-
-
-def fuzzy_score_col(field: Column, predicted, truth) -> Column:
-    """fuzzy_score where the field name is a column."""
-    p = F.col(predicted) if isinstance(predicted, str) else predicted
-    t = F.col(truth) if isinstance(truth, str) else truth
-    both = p.isNotNull() & t.isNotNull()
-    text_score = similarity(F.when(field.isin(*TEXT_FIELDS), p), F.when(field.isin(*TEXT_FIELDS), t))
-    score = F.when(field.isin(*TEXT_FIELDS), text_score).when(p == t, 100.0).otherwise(0.0)
-    return F.when(both, score).otherwise(F.lit(0.0)).cast("double")

@@ -66,7 +66,7 @@ def correct_entities(entities: DataFrame) -> DataFrame:
 def correction_audit(entities: DataFrame, keys=("image_path", "backend")) -> DataFrame:
     """Rows of the audit trail: one per receipt and changed field, with seq."""
     corrected = correct_entities(entities)
-    return corrected.select(*keys, F.posexplode("correction_notes").alias("seq", "n")).select(
+    return corrected.select(*keys, F.posexplode_outer("correction_notes").alias("seq", "n")).where(F.col("n").isNotNull()).select(
         *keys,
         F.col("seq").cast("int").alias("seq"),
         F.col("n.field_name").alias("field_name"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.columns import normalize_for_field
-from billfold.functions.fuzzy import fuzzy_score
-from billfold.schemas import BACKENDS, FIELDS, TRUTH_STRUCT
+from billfold.functions.fuzzy import sorted_similarity, token_sort
+from billfold.schemas import BACKENDS, FIELDS, TEXT_FIELDS, TRUTH_STRUCT
 from billfold.sources.files import box_listing, image_paths
 from billfold.sources.labels import LABEL_KEYS, label_table
 from billfold.sources.paths import stem
@@ -60,7 +60,7 @@ def pair_dataset(
 def unpivot_fields(df: DataFrame, struct_col: str = "ground_truth", keys=("receipt_id",)) -> DataFrame:
     """Eight rows per row of ``df``: field and value, nulls kept."""
     rows = F.array(*[F.struct(F.lit(f).alias("field"), F.col(struct_col)[f].alias("value")) for f in FIELDS])
-    return df.select(*keys, F.inline(rows))
+    return df.select(*keys, F.inline_outer(rows))
 
 
 def attach_truth(results: DataFrame, records: DataFrame, key: str = "receipt_id") -> DataFrame:
@@ -83,25 +83,31 @@ def compare_fields(paired: DataFrame, keys=("image_path",), predicted: str = "pr
         p = normalize_for_field(f, F.col(predicted)[f])
         t = normalize_for_field(f, F.col(truth)[f])
         rows.append(F.struct(F.lit(f).alias("field"), p.alias("predicted"), t.alias("ground_truth")))
-    exploded = paired.select(*keys, F.inline(F.array(*rows)))
+    exploded = paired.select(*keys, F.inline_outer(F.array(*rows)))
     p, t = F.col("predicted"), F.col("ground_truth")
-    scored = exploded.select(
+    is_text = F.col("field").isin(*TEXT_FIELDS)
+    sorted_tokens = exploded.withColumns(
+        {
+            "_a": F.when(is_text & t.isNotNull(), token_sort(p)),
+            "_b": F.when(is_text & p.isNotNull(), token_sort(t)),
+        }
+    )
+    both = p.isNotNull() & t.isNotNull()
+    fuzzy = (
+        F.when(~both, F.lit(0.0))
+        .when(is_text, sorted_similarity(F.col("_a"), F.col("_b")))
+        .when(p == t, F.lit(100.0))
+        .otherwise(F.lit(0.0))
+    )
+    return sorted_tokens.select(
         *keys,
         "field",
         "predicted",
         "ground_truth",
         F.coalesce(p == t, F.lit(False)).alias("exact_match"),
+        fuzzy.cast("double").alias("fuzzy_score"),
         p.isNotNull().alias("extracted"),
     )
-    fuzzy = F.lit(0.0)
-    expr = None
-    for f in FIELDS:
-        score = fuzzy_score(f, p, t)
-        expr = F.when(F.col("field") == f, score) if expr is None else expr.when(F.col("field") == f, score)
-    fuzzy = expr.otherwise(F.lit(0.0))
-    return scored.select(
-        *keys, "field", "predicted", "ground_truth", "exact_match", fuzzy.alias("fuzzy_score"), "extracted"
-    )
 
 
 def mode_table(eval_modes: DataFrame) -> DataFrame:

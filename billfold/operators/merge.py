@@ -58,14 +58,21 @@ def fill_missing_fields(entities: DataFrame, reply_col: str = "fill_reply") -> D
     A value is taken only when the field is null or '' and the reply value
     is truthy; it is rendered as text and whitespace-normalized.  No note is
     written.  The ``reply_col`` column is consumed.
+
+    The parsed reply and each field's JSON type are computed once, in their
+    own projection, and only then compared.
     """
-    v = reply_variant(F.col(reply_col))
+    parsed = entities.withColumn("_fv", reply_variant(F.col(reply_col)))
+    staged = parsed.withColumns(
+        {f"_fk_{f}": _falsy(F.col("_fv"), f"$.{f}") for f in FILL_FIELDS}
+        | {f"_ft_{f}": _as_text(F.col("_fv"), f"$.{f}") for f in FILL_FIELDS}
+    )
     updates = {}
     for f in FILL_FIELDS:
-        path = f"$.{f}"
-        take = v.isNotNull() & (F.col(f).isNull() | (F.col(f) == "")) & ~_falsy(v, path)
-        updates[f] = F.when(take, normalize_whitespace(_as_text(v, path))).otherwise(F.col(f))
-    return entities.withColumns(updates).drop(reply_col)
+        take = F.col("_fv").isNotNull() & (F.col(f).isNull() | (F.col(f) == "")) & ~F.col(f"_fk_{f}")
+        updates[f] = F.when(take, normalize_whitespace(F.col(f"_ft_{f}"))).otherwise(F.col(f))
+    temp = ["_fv", reply_col] + [f"_fk_{f}" for f in FILL_FIELDS] + [f"_ft_{f}" for f in FILL_FIELDS]
+    return staged.withColumns(updates).drop(*temp)
 
 
 def _note_ok(e: Column) -> Column:
@@ -79,7 +86,7 @@ def _note_ok(e: Column) -> Column:
 
 
 def correction_valid(v: Column) -> Column:
-    """All-or-nothing validation of a correction payload."""
+    """All-or-nothing validation of a correction payload (a variant column)."""
     ok = v.isNotNull()
     for f in FIELDS:
         kind = _kind(v, f"$.{f}")
@@ -107,28 +114,41 @@ def apply_corrections(entities: DataFrame, reply_col: str = "correction_reply")
     """Overwrite fields from a valid correction reply and append its notes.
 
     Non-null reply values replace the current ones ('' included) without
-    further normalization.  The ``reply_col`` column is consumed.
+    further normalization.  The ``reply_col`` column is consumed.  The reply
+    is parsed and validated once per row in its own projection.
     """
-    v = reply_variant(F.col(reply_col))
-    valid = correction_valid(v)
+    parsed = entities.withColumn("_cv", reply_variant(F.col(reply_col)))
+    staged = parsed.withColumns(
+        {"_cok": correction_valid(F.col("_cv")), "_cnotes": reply_notes(F.col("_cv"))}
+        | {f"_cn_{f}": F.try_variant_get(F.col("_cv"), F.lit(f"$.{f}"), "string") for f in FIELDS}
+    )
+    valid = F.col("_cok")
     updates = {}
     for f in FIELDS:
-        new = F.try_variant_get(v, F.lit(f"$.{f}"), "string")
+        new = F.col(f"_cn_{f}")
         updates[f] = F.when(valid & new.isNotNull(), new).otherwise(F.col(f))
     updates["correction_notes"] = F.when(
-        valid, F.concat(F.coalesce(F.col("correction_notes"), F.array().cast(NOTES)), reply_notes(v))
+        valid, F.concat(F.coalesce(F.col("correction_notes"), F.array().cast(NOTES)), F.col("_cnotes"))
     ).otherwise(F.col("correction_notes"))
-    return entities.withColumns(updates).drop(reply_col)
+    temp = ["_cv", "_cok", "_cnotes", reply_col] + [f"_cn_{f}" for f in FIELDS]
+    return staged.withColumns(updates).drop(*temp)
 
 
-def reply_outcome(task: Column, reply: Column) -> Column:
-    """How the merge rules treat a reply: failed_call, no_json, rejected, usable."""
-    js = salvage_json(reply)
-    v = F.try_parse_json(js)
-    v = F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
-    return (
-        F.when(reply.isNull(), "failed_call")
-        .when(js.isNull() | v.isNull(), "no_json")
-        .when((task == "correction") & ~correction_valid(v), "rejected")
+def with_reply_outcome(df: DataFrame, task_col: str = "task", reply_col: str = "reply") -> DataFrame:
+    """Add ``outcome``: how the merge rules treat a reply.
+
+    failed_call (no reply), no_json (no JSON object can be cut out or it
+    does not parse as one), rejected (a correction that fails validation)
+    or usable.
+    """
+    js = salvage_json(F.col(reply_col))
+    parsed = df.withColumn("_rv", F.try_parse_json(js))
+    staged = parsed.withColumn("_rv", F.when(F.schema_of_variant(F.col("_rv")).startswith("OBJECT<"), F.col("_rv")))
+    staged = staged.withColumn("_rok", correction_valid(F.col("_rv")))
+    outcome = (
+        F.when(F.col(reply_col).isNull(), "failed_call")
+        .when(F.col("_rv").isNull(), "no_json")
+        .when((F.col(task_col) == "correction") & ~F.col("_rok"), "rejected")
         .otherwise("usable")
     )
+    return staged.withColumn("outcome", outcome).drop("_rv", "_rok")

@@ -36,7 +36,7 @@ def review_table(results: DataFrame, keys=("image_path", "ocr_backend")) -> Data
             for f in FIELDS
         ]
     )
-    return results.select(*keys, F.inline(rows))
+    return results.select(*keys, F.inline_outer(rows))
 
 
 def uncertain(field_confidence: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:

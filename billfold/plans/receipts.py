@@ -25,12 +25,13 @@ def entity_struct(prefix: str = "") -> F.Column:
 
 def results_from_receipts(receipts: DataFrame) -> DataFrame:
     """Rule-only results for assembled receipts (image_path, backend, ocr_lines, raw_text)."""
-    entities = extract_entities(receipts, keys=("image_path", "backend"))
-    extracted = entities.select("image_path", "backend", entity_struct().alias("extracted_entities"), *ENTITY_COLUMNS)
+    entities = extract_entities(receipts, keys=("image_path", "backend", "ocr_lines"))
+    extracted = entities.select(
+        "image_path", "backend", "ocr_lines", entity_struct().alias("extracted_entities"), *ENTITY_COLUMNS
+    )
     corrected = correct_entities(extracted)
-    return receipts.select("image_path", "backend", "ocr_lines").join(
-        corrected.select("image_path", "backend", "extracted_entities", entity_struct().alias("corrected_entities")),
-        ["image_path", "backend"],
+    return corrected.select(
+        "image_path", "backend", "ocr_lines", "extracted_entities", entity_struct().alias("corrected_entities")
     ).select(
         "image_path",
         F.col("backend").alias("ocr_backend"),

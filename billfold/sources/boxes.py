@@ -54,8 +54,8 @@ def read_box_receipts(box_files: DataFrame, split: str = "test", keep_blank: boo
 def ingest_box_files(box_files: DataFrame, split: str = "test", keep_blank: bool = False) -> DataFrame:
     """Box files of a split as OCR lines: one row per kept line, in file order."""
     return read_box_receipts(box_files, split, keep_blank).select(
-        "box_path", "stem", F.posexplode("lines").alias("line_no", "line")
-    ).select(
+        "box_path", "stem", F.posexplode_outer("lines").alias("line_no", "line")
+    ).where(F.col("line").isNotNull()).select(
         "box_path",
         "stem",
         F.col("line_no").cast("int").alias("line_no"),

@@ -108,12 +108,10 @@ def classify(path: Column, text: Column) -> Column:
     )
 
 
-_ALIAS_MAP = F.create_map(*[F.lit(x) for x in chain.from_iterable(KEY_ALIASES.items())])
-
-
 def canonical_key(key: Column) -> Column:
     k = F.lower(strip_ws(key))
-    return F.coalesce(_ALIAS_MAP[k], k)
+    aliases = F.create_map(*[F.lit(x) for x in chain.from_iterable(KEY_ALIASES.items())])
+    return F.coalesce(aliases[k], k)
 
 
 def keeps_value(value: Column) -> Column:
@@ -175,8 +173,8 @@ def read_json_labels(label_files: DataFrame) -> DataFrame:
     """Raw key/value rows of JSON-object labels; bad .json files give an error row."""
     parsed = parsed_labels(label_files.where(extension("label_path").isin("json", "txt")))
     pairs = parsed.where(F.col("label_format") == "json_object").select(
-        "label_path", F.explode("pairs").alias("p")
-    ).select(
+        "label_path", F.explode_outer("pairs").alias("p")
+    ).where(F.col("p").isNotNull()).select(
         "label_path",
         F.col("p.pos").alias("pos"),
         F.col("p.key").alias("key"),
@@ -197,8 +195,8 @@ def read_kv_labels(label_files: DataFrame) -> DataFrame:
     """Raw `key: value` rows of colon-separated .txt labels, in file order."""
     parsed = parsed_labels(label_files.where(extension("label_path") == "txt"))
     return parsed.where(F.col("label_format") == "key_value").select(
-        "label_path", F.explode("pairs").alias("p")
-    ).select("label_path", F.col("p.pos").alias("pos"), F.col("p.key").alias("key"), F.col("p.value").alias("value"))
+        "label_path", F.explode_outer("pairs").alias("p")
+    ).where(F.col("p").isNotNull()).select("label_path", F.col("p.pos").alias("pos"), F.col("p.key").alias("key"), F.col("p.value").alias("value"))
 
 
 def read_freetext_labels(label_files: DataFrame) -> DataFrame:

@@ -109,8 +109,8 @@ def collect_ocr_lines(ocr_responses: DataFrame) -> DataFrame:
     """Final OCR lines per image and backend, plus one error row per failed pair."""
     out = ocr_outcomes(ocr_responses)
     ok = out.where(F.col("status") == "ok").select(
-        *PAIR, F.posexplode("lines").alias("line_no", "l")
-    ).select(
+        *PAIR, F.posexplode_outer("lines").alias("line_no", "l")
+    ).where(F.col("l").isNotNull()).select(
         *PAIR,
         F.col("line_no").cast("int").alias("line_no"),
         F.col("l.text").alias("text"),
@@ -157,8 +157,8 @@ def flatten_detections(ocr_responses: DataFrame) -> DataFrame:
         ["response_id"]
     )
     return ok.select(
-        "response_id", "image_path", F.posexplode(detector_lines(F.coalesce("blocks", F.array()))).alias("line_no", "l")
-    ).select(
+        "response_id", "image_path", F.posexplode_outer(detector_lines(F.coalesce("blocks", F.array()))).alias("line_no", "l")
+    ).where(F.col("l").isNotNull()).select(
         "response_id",
         "image_path",
         F.col("line_no").cast("int").alias("line_no"),
@@ -174,8 +174,8 @@ def parse_transcripts(ocr_responses: DataFrame) -> DataFrame:
         ["response_id"]
     ).select("response_id", "image_path", "reply", transcript_error(F.col("reply")).alias("error"))
     lines = ok.where(F.col("error").isNull()).select(
-        "response_id", "image_path", F.posexplode(transcript_lines(salvage_json(F.col("reply")))).alias("line_no", "l")
-    ).select(
+        "response_id", "image_path", F.posexplode_outer(transcript_lines(salvage_json(F.col("reply")))).alias("line_no", "l")
+    ).where(F.col("l").isNotNull()).select(
         "response_id",
         "image_path",
         F.col("line_no").cast("int").alias("line_no"),
