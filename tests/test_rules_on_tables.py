@@ -1,0 +1,48 @@
+"""Spark extraction equals the plain-Python rules over whole OCR tables."""
+
+import os
+
+import pytest
+
+from billfold.operators.extract import extract_entities
+from billfold.sources.ocr_log import ocr_outcomes
+from tests import pyrules
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extraction_matches_python_rules(spark, data_dir, folder):
+    responses = spark.read.parquet(os.path.join(data_dir, folder, "ocr_responses.parquet"))
+    ok = ocr_outcomes(responses).where("status = 'ok'").withColumnRenamed("lines", "ocr_lines")
+    got = {(r["image_path"], r["backend"]): r for r in extract_entities(ok).collect()}
+    lines = {(r["image_path"], r["backend"]): r["ocr_lines"] for r in ok.collect()}
+    assert got and set(got) == set(lines)
+    mismatches = []
+    for key, ls in lines.items():
+        want = pyrules.extract([(l["text"], l["confidence"]) for l in ls])
+        for f in list(pyrules.FIELDS) + ["raw_text"]:
+            if got[key][f] != want[f]:
+                mismatches.append((key, f, got[key][f], want[f]))
+    assert mismatches == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_labels_match_python_rules(spark, data_dir, folder):
+    from billfold.sources.labels import label_table
+
+    files = spark.read.parquet(os.path.join(data_dir, folder, "label_files.parquet"))
+    for split in ("test", "train"):
+        got = {r["label_path"]: r for r in label_table(files, split).collect()}
+        raw = [r for r in files.collect() if r["label_path"].startswith(f"{split}/entities/")
+               and r["label_path"].lower().rsplit(".", 1)[-1] in ("json", "txt")]
+        assert set(got) == {r["label_path"] for r in raw}
+        bad = []
+        for r in raw:
+            fmt, want = pyrules.label(r["label_path"], bytes(r["content"]))
+            g = got[r["label_path"]]
+            if g["label_format"] != fmt:
+                bad.append((r["label_path"], "format", g["label_format"], fmt))
+                continue
+            for k, v in want.items():
+                if g[k] != v:
+                    bad.append((r["label_path"], k, g[k], v))
+        assert bad == []
