@@ -721,3 +721,110 @@ def complete_requests(spark: SparkSession, tables_dir: str, factory, split: str
 
 __all__ = [name for name in dir() if not name.startswith("_")]
 _ = (entity_struct, ENTITY_COLUMNS, stem)
+
+
+# ---------------------------------------------------------------- restartable and incremental runs
+
+
+class CutoffTables:
+    """The input tables as they stood at ``cutoff``: files by modified_at, logs by received_at."""
+
+    def __init__(self, tables: Tables, cutoff):
+        self._t = tables
+        self._cutoff = cutoff
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        df = getattr(self._t, name)
+        if "modified_at" in df.columns:
+            return df.where(F.col("modified_at") <= F.lit(self._cutoff))
+        if "received_at" in df.columns:
+            return df.where(F.col("received_at") <= F.lit(self._cutoff))
+        return df
+
+
+def resume_evaluation(
+    spark: SparkSession, tables_dir: str, split: str = "test", limit: int | None = None, chunks: int = 4
+) -> DataFrame:
+    """An evaluation that stops half way and is resumed; reports from final details."""
+    from billfold.plans import incremental
+
+    t = Tables(spark, tables_dir)
+    run = new_run_dir(spark, "resume_evaluation")
+    incremental.resume_evaluation(spark, t, run, split, limit, chunks, stop_after=chunks // 2)
+    final = incremental.resume_evaluation(spark, t, run, split, limit, chunks)
+    _outputs.write_reports(_report_tables(final.details, t), run)
+    return final.details
+
+
+def incremental_evaluation(spark: SparkSession, tables_dir: str, split: str = "test", cutoff=None) -> DataFrame:
+    """Evaluate the tables as of ``cutoff``, then merge in everything newer.
+
+    Without a cutoff, the midpoint of the OCR log's time range is used.
+    """
+    from billfold.plans import incremental
+
+    t = Tables(spark, tables_dir)
+    if cutoff is None:
+        span = t.ocr_responses.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).collect()[0]
+        cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2
+    run = new_run_dir(spark, "incremental_evaluation")
+    early = CutoffTables(t, cutoff)
+    first = _evaluation_of(early, split)
+    stored = _evaluation.Evaluation(
+        write_parquet(first.details, f"{run}/v1/details"), write_parquet(first.errors, f"{run}/v1/errors")
+    )
+    stored_fp = write_parquet(incremental.fingerprints(early, split), f"{run}/v1/fingerprints")
+    merged, fp = incremental.merge_evaluation(stored, stored_fp, t, split)
+    details = write_parquet(merged.details, f"{run}/v2/details")
+    write_parquet(merged.errors, f"{run}/v2/errors")
+    write_parquet(fp, f"{run}/v2/fingerprints")
+    _outputs.write_reports(_report_tables(details, t), run)
+    return details
+
+
+# ---------------------------------------------------------------- streams over the logs
+
+
+def stream_ocr_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from billfold.streaming import jobs as streams
+
+    return streams.stream_ocr_lines(
+        spark, tables_dir, new_run_dir(spark, "stream_ocr_lines"), file_name="ocr_responses.parquet"
+    )
+
+
+def stream_ocr_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from billfold.streaming import jobs as streams
+
+    return streams.stream_ocr_health(
+        spark, tables_dir, new_run_dir(spark, "stream_ocr_health"), file_name="ocr_responses.parquet"
+    )
+
+
+def stream_entity_upserts(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    from billfold.streaming import jobs as streams
+
+    t = Tables(spark, tables_dir)
+    return streams.stream_entity_upserts(
+        spark,
+        tables_dir,
+        tables_dir,
+        new_run_dir(spark, "stream_entity_upserts"),
+        t.image_files,
+        t.eval_modes,
+        split,
+        responses_file="ocr_responses.parquet",
+        replies_file="model_replies.parquet",
+    )
+
+
+def stream_question_answers(spark: SparkSession, tables_dir: str, backend: str = "detector") -> DataFrame:
+    from billfold.streaming import jobs as streams
+
+    t = Tables(spark, tables_dir)
+    results = _results(t, backends=(backend,), all_splits=True)
+    return streams.stream_question_answers(
+        spark, tables_dir, new_run_dir(spark, "stream_question_answers"), results, file_name="questions.parquet"
+    )

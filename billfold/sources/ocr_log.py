@@ -64,10 +64,24 @@ def transcript_error(reply: Column) -> Column:
     return F.when(js.isNull(), F.lit(NO_JSON_ERROR)).when(~is_json_object(js), F.lit(BAD_JSON_ERROR))
 
 
+def final_payload() -> Column:
+    """The response columns kept for the winner of a pair."""
+    return F.struct("response_id", "received_at", "blocks", "reply", "error")
+
+
+def winner_order() -> Column:
+    """Successes first, then latest received_at, then larger response_id."""
+    return _winner_order()
+
+
 def final_responses(ocr_responses: DataFrame) -> DataFrame:
     """The final response per (image_path, backend), payload included."""
-    payload = F.struct("response_id", "received_at", "blocks", "reply", "error")
-    return ocr_responses.groupBy(*PAIR).agg(F.max_by(payload, _winner_order()).alias("r")).select(
+    return winners_to_columns(ocr_responses.groupBy(*PAIR).agg(F.max_by(final_payload(), _winner_order()).alias("r")))
+
+
+def winners_to_columns(winners: DataFrame) -> DataFrame:
+    """Flatten aggregated winners (a struct column ``r``) to response columns."""
+    return winners.select(
         *PAIR,
         F.col("r.response_id").alias("response_id"),
         F.col("r.received_at").alias("received_at"),
@@ -107,7 +121,11 @@ def ocr_outcomes(ocr_responses: DataFrame) -> DataFrame:
 
 def collect_ocr_lines(ocr_responses: DataFrame) -> DataFrame:
     """Final OCR lines per image and backend, plus one error row per failed pair."""
-    out = ocr_outcomes(ocr_responses)
+    return lines_of_outcomes(ocr_outcomes(ocr_responses))
+
+
+def lines_of_outcomes(out: DataFrame) -> DataFrame:
+    """One row per line of successful outcomes, one error row per failure."""
     ok = out.where(F.col("status") == "ok").select(
         *PAIR, F.posexplode_outer("lines").alias("line_no", "l")
     ).where(F.col("l").isNotNull()).select(
