@@ -1,19 +1,23 @@
 """Reference SQL for DuckDB that states what some jobs return.
 
-Each ``.sql`` file beside the job code is named after the job it checks and
-reads the input tables as views of the same names.
+Each statement lives in a ``.sql`` file beside the job's code and reads the
+input tables as views under their own names.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Job name -> SQL file, relative to the package.
+ORACLE_FILES = {
+    "ingest_images": "sources/ingest_images.sql",
+    "scan_split": "sources/scan_split.sql",
+    "latest_ocr_responses": "sources/latest_ocr_responses.sql",
+    "latest_model_replies": "sources/latest_model_replies.sql",
+    "stream_ocr_health": "streaming/stream_ocr_health.sql",
+}
+
 
 def oracle_queries() -> dict[str, str]:
-    out = {}
-    root = resources.files("billfold") / "sql"
-    if root.is_dir():
-        for f in sorted(root.iterdir()):
-            if f.name.endswith(".sql"):
-                out[f.name[:-4]] = f.read_text()
-    return out
+    root = resources.files("billfold")
+    return {name: (root / rel).read_text() for name, rel in ORACLE_FILES.items()}
