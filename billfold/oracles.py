@@ -15,6 +15,12 @@ ORACLE_FILES = {
     "latest_ocr_responses": "sources/latest_ocr_responses.sql",
     "latest_model_replies": "sources/latest_model_replies.sql",
     "stream_ocr_health": "streaming/stream_ocr_health.sql",
+    "flatten_detections": "sources/flatten_detections.sql",
+    "collect_ocr_lines": "sources/collect_ocr_lines.sql",
+    "first_records": "operators/first_records.sql",
+    "expand_modes": "operators/expand_modes.sql",
+    "dataset_coverage": "plans/dataset_coverage.sql",
+    "ocr_error_report": "plans/ocr_error_report.sql",
 }
 
 
