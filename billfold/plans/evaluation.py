@@ -76,13 +76,21 @@ def evaluate_modes(
     split: str = "test",
     limit: int | None = None,
     backends=BACKENDS,
+    keep_runs=None,
 ) -> Evaluation:
-    """Details and errors of every mode for the records of a split."""
+    """Details and errors of every mode for the records of a split.
+
+    Both outputs come from the same (receipt, backend) runs.  A caller that
+    computes both passes ``keep_runs``, a function that stores a DataFrame and
+    returns the stored copy, so the OCR log is reduced only once.
+    """
     records = pair_dataset(image_files, label_files, box_files, split)
     if limit is not None:
         chosen = first_records(records, limit).select("receipt_id")
         records = records.join(chosen, "receipt_id", "left_semi")
     runs = mode_runs(records, ocr_outcomes(ocr_responses), eval_modes, backends)
+    if keep_runs is not None:
+        runs = keep_runs(runs)
     ok, errors = quarantine_errors(runs, eval_modes)
     details = score_runs(ok, eval_modes, model_replies)
     return Evaluation(details=details, errors=errors)

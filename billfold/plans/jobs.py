@@ -121,9 +121,10 @@ def _model_entities(t: Tables, split: str, mode: str | None) -> DataFrame:
     return per_mode.join(_model_log.usable_replies(t.model_replies), ["image_path", "mode"], "left")
 
 
-def _evaluation_of(t: Tables, split: str = "test", limit: int | None = None) -> _evaluation.Evaluation:
+def _evaluation_of(t: Tables, split: str = "test", limit: int | None = None, keep_runs=None) -> _evaluation.Evaluation:
     return _evaluation.evaluate_modes(
-        t.image_files, t.label_files, t.box_files, t.ocr_responses, t.model_replies, t.eval_modes, split, limit
+        t.image_files, t.label_files, t.box_files, t.ocr_responses, t.model_replies, t.eval_modes, split, limit,
+        keep_runs=keep_runs,
     )
 
 
@@ -151,7 +152,7 @@ def _label_long(t: Tables, fields=FIELDS) -> DataFrame:
 def _materialized_evaluation(spark: SparkSession, t: Tables, job: str, split: str, limit: int | None):
     """Details and errors written once to a run folder and read back."""
     run = new_run_dir(spark, job)
-    ev = _evaluation_of(t, split, limit)
+    ev = _evaluation_of(t, split, limit, keep_runs=lambda runs: write_parquet(runs, f"{run}/tables/runs"))
     details = write_parquet(ev.details, f"{run}/tables/details")
     errors = write_parquet(ev.errors, f"{run}/tables/errors")
     return run, details, errors
