@@ -21,6 +21,7 @@ ORACLE_FILES = {
     "expand_modes": "operators/expand_modes.sql",
     "dataset_coverage": "plans/dataset_coverage.sql",
     "ocr_error_report": "plans/ocr_error_report.sql",
+    "salvage_json": "sources/salvage_json.sql",
 }
 
 

@@ -88,8 +88,13 @@ def _log_clean(t: Tables) -> DataFrame:
     )
 
 
-def _assembled(t: Tables, split: str, backends=BACKENDS, all_splits: bool = False) -> DataFrame:
+def _assembled(
+    t: Tables, split: str, backends=BACKENDS, all_splits: bool = False, only: DataFrame | None = None
+) -> DataFrame:
+    """OCR lines and raw text per (image, backend); ``only`` limits the images by a semi-join."""
     images = _all_images(t.image_files) if all_splits else _files.image_paths(t.image_files, split)
+    if only is not None:
+        images = images.join(only.select("image_path"), "image_path", "left_semi")
     ok = _ocr_log.ocr_outcomes(t.ocr_responses).where(
         (F.col("status") == "ok") & F.col("backend").isin(*backends)
     )
@@ -102,8 +107,10 @@ def _assembled(t: Tables, split: str, backends=BACKENDS, all_splits: bool = Fals
     )
 
 
-def _results(t: Tables, split: str = "test", backends=BACKENDS, all_splits: bool = False) -> DataFrame:
-    return results_from_receipts(_assembled(t, split, backends, all_splits))
+def _results(
+    t: Tables, split: str = "test", backends=BACKENDS, all_splits: bool = False, only: DataFrame | None = None
+) -> DataFrame:
+    return results_from_receipts(_assembled(t, split, backends, all_splits, only))
 
 
 def _model_modes(t: Tables, mode: str | None) -> DataFrame:
@@ -412,7 +419,8 @@ def answer_questions(
 ) -> DataFrame:
     """Keyword answers to every stored question from its receipt's fields."""
     t = Tables(spark, tables_dir)
-    results = _results(t, backends=(backend,), all_splits=True)
+    # Only receipts that were asked about are extracted.
+    results = _results(t, backends=(backend,), all_splits=True, only=t.questions)
     return _review.answer_questions(t.questions, results, threshold)
 
 
