@@ -21,6 +21,24 @@ def test_resume_equals_full_run(spark, sf001):
     assert _rows(resumed) == _rows(full)
 
 
+def test_stored_runs_give_the_lazy_results(spark, sf001):
+    """Details and errors derived from stored receipt runs equal the lazy plan's."""
+    t = jobs.Tables(spark, sf001)
+    lazy = jobs._evaluation_of(t)
+    _, details, errors = jobs._materialized_evaluation(spark, t, "stored_runs_check", "test", None)
+    assert _rows(details) == _rows(lazy.details)
+    assert _rows(errors) == _rows(lazy.errors)
+
+
+def test_answers_only_extract_asked_receipts(spark, sf001):
+    """Restricting extraction to asked-about receipts changes no answer."""
+    from billfold.operators import review
+
+    t = jobs.Tables(spark, sf001)
+    everything = jobs._results(t, backends=("detector",), all_splits=True)
+    assert _rows(jobs.answer_questions(spark, sf001)) == _rows(review.answer_questions(t.questions, everything))
+
+
 def test_incremental_equals_full_run(spark, sf001):
     full = jobs.filter_details(spark, sf001)
     inc = jobs.incremental_evaluation(spark, sf001)
