@@ -556,11 +556,23 @@ def order_reports(spark: SparkSession, tables_dir: str, split: str = "test") ->
     return _reports.order_reports(_reports.field_summary(_details(t, split)), t.eval_modes)
 
 
+def _details_by_mode(spark: SparkSession, t: Tables, job: str, split: str) -> dict[str, DataFrame]:
+    """Details computed once, stored partitioned by mode, read back per mode.
+
+    Each per-mode table reads only its own partition, so splitting the
+    details costs one pass over them instead of one evaluation per mode.
+    """
+    path = f"{new_run_dir(spark, job)}/tables/details"
+    _details(t, split).write.partitionBy("mode").parquet(path)
+    stored = spark.read.schema(DETAIL_SCHEMA).parquet(path).select(*DETAIL_SCHEMA.fieldNames())
+    return {m: stored.where(F.col("mode") == m) for m in _mode_names(t)}
+
+
 def combine_summaries(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Per-mode field summaries tagged with their mode and stacked."""
     t = Tables(spark, tables_dir)
-    summary = _reports.field_summary(_details(t, split))
-    by_mode = {m: summary.where(F.col("mode") == m).drop("mode") for m in _mode_names(t)}
+    parts = _details_by_mode(spark, t, "combine_summaries", split)
+    by_mode = {m: _reports.field_summary(d).drop("mode") for m, d in parts.items()}
     out = _reports.combine_summaries(by_mode)
     return out if out is not None else spark.createDataFrame([], SUMMARY_SCHEMA)
 
@@ -568,8 +580,7 @@ def combine_summaries(spark: SparkSession, tables_dir: str, split: str = "test")
 def combine_details(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Per-mode detail tables stacked into one, duplicates kept."""
     t = Tables(spark, tables_dir)
-    details = _details(t, split)
-    parts = [details.where(F.col("mode") == m) for m in _mode_names(t)]
+    parts = list(_details_by_mode(spark, t, "combine_details", split).values())
     return _reports.combine_tables(parts, spark.createDataFrame([], DETAIL_SCHEMA))
 
 
