@@ -686,7 +686,10 @@ def dataset_coverage(spark: SparkSession, tables_dir: str, split: str = "test")
 
 def ocr_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts failing recognition per backend and error class."""
-    final = _ocr_log.final_responses(Tables(spark, tables_dir).ocr_responses)
+    log = Tables(spark, tables_dir).ocr_responses
+    # Error classes never look at detector lines: nulling them keeps the
+    # blocks column out of the scan and out of the shuffle.
+    final = _ocr_log.final_responses(log.withColumn("blocks", F.lit(None).cast(log.schema["blocks"].dataType)))
     reply_error = F.when(
         (F.col("backend") == "multimodal") & F.col("attempt_error").isNull(),
         _ocr_log.transcript_error(F.col("reply")),
