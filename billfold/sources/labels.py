@@ -59,49 +59,52 @@ def _dedupe_pairs(pairs: Column) -> Column:
     ).cast(PAIR_TYPE)
 
 
-def json_pairs(text: Column) -> Column:
-    """Top-level key/value pairs of a JSON object in document order.
+def parse_json_map(text: Column) -> Column:
+    """The text as a JSON object of string values, or null."""
+    return F.from_json(text, "map<string,string>", JSON_MAP_OPTIONS)
+
+
+def json_pairs(parsed: Column) -> Column:
+    """Top-level key/value pairs of a parsed JSON object in document order.
 
     Strings are kept as they are, numbers and booleans in JSON form, nested
-    values as compact JSON.  Null when the text is not a JSON object.
+    values as compact JSON.  Repeated keys are not yet resolved.
     """
-    parsed = F.from_json(text, "map<string,string>", JSON_MAP_OPTIONS)
-    entries = F.map_entries(parsed)
-    raw = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
-    return F.when(parsed.isNotNull(), _dedupe_pairs(raw))
+    return F.transform(F.map_entries(parsed), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
-def is_object_text(text: Column) -> Column:
-    stripped = strip_ws(text)
-    parsed = F.from_json(text, "map<string,string>", JSON_MAP_OPTIONS)
+def is_object_text(stripped: Column, parsed: Column) -> Column:
+    """True when the trimmed text is a JSON object and nothing else."""
     return F.coalesce(parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
 
 
-def kv_pairs(text: Column) -> Column:
-    """`key: value` pairs of every line holding a colon, both sides trimmed."""
-    lines = F.filter(split_lines(strip_ws(text)), lambda l: l.contains(":"))
-    raw = F.transform(
+def kv_pairs(stripped: Column) -> Column:
+    """`key: value` pairs of every line holding a colon, both sides trimmed.
+
+    Repeated keys are not yet resolved.
+    """
+    lines = F.filter(split_lines(stripped), lambda l: l.contains(":"))
+    return F.transform(
         lines,
         lambda l: F.struct(
             strip_ws(F.split(l, ":", 2).getItem(0)).alias("key"),
             strip_ws(F.split(l, ":", 2).getItem(1)).alias("value"),
         ),
     )
-    return _dedupe_pairs(raw)
 
 
-def free_text_lines(text: Column) -> Column:
-    return F.filter(F.transform(split_lines(strip_ws(text)), strip_ws), lambda l: l != "")
+def free_text_lines(stripped: Column) -> Column:
+    return F.filter(F.transform(split_lines(stripped), strip_ws), lambda l: l != "")
 
 
-def classify(path: Column, text: Column) -> Column:
+def classify(path: Column, stripped: Column, parsed: Column) -> Column:
     """Label format: json_object, key_value, free_text, blank or error."""
     ext = extension(path)
-    obj = is_object_text(text)
-    has_colon = F.exists(split_lines(strip_ws(text)), lambda l: l.contains(":"))
+    obj = is_object_text(stripped, parsed)
+    has_colon = F.exists(split_lines(stripped), lambda l: l.contains(":"))
     return (
         F.when(ext == "json", F.when(obj, "json_object").otherwise("error"))
-        .when(strip_ws(text) == "", "blank")
+        .when(stripped == "", "blank")
         .when(obj, "json_object")
         .when(has_colon, "key_value")
         .otherwise("free_text")
@@ -118,55 +121,96 @@ def keeps_value(value: Column) -> Column:
     return value.isNotNull() & (strip_ws(value) != "") & ~value.isin("[]", "{}")
 
 
-def canonical_value(pairs: Column, field: str) -> Column:
-    """Value of the last surviving pair whose key resolves to ``field``."""
-    hits = F.filter(pairs, lambda p: (canonical_key(p["key"]) == field) & keeps_value(p["value"]))
-    v = strip_ws(F.try_element_at(hits, F.lit(-1))["value"])
-    return F.when(v != "", v)
+def resolved_pairs(pairs: Column) -> Column:
+    """Pairs that keep a value, each with the canonical field its key names."""
+    kept = F.filter(pairs, lambda p: keeps_value(p["value"]))
+    return F.transform(kept, lambda p: F.struct(canonical_key(p["key"]).alias("field"), p["value"].alias("value")))
+
+
+def last_value(resolved: Column, field: str) -> Column:
+    """Raw value of the last resolved pair for ``field``, or null."""
+    return F.try_element_at(F.filter(resolved, lambda r: r["field"] == field), F.lit(-1))["value"]
 
 
 def parsed_labels(label_files: DataFrame) -> DataFrame:
-    """Every label file with format, pairs and free-text parts, unfiltered."""
-    text = decode_text("content")
-    return label_files.select(
-        "label_path", "modified_at", text.alias("text")
-    ).select(
+    """Every label file with format, pairs and free-text parts, unfiltered.
+
+    Each step is its own projection, so a file's text is decoded, trimmed
+    and parsed as JSON once, not once per use.
+    """
+    decoded = label_files.select("label_path", "modified_at", decode_text("content").alias("text"))
+    prepared = decoded.select(
         "label_path",
         "modified_at",
         "text",
-        classify(F.col("label_path"), F.col("text")).alias("label_format"),
-    ).select(
+        strip_ws(F.col("text")).alias("_stripped"),
+        parse_json_map(F.col("text")).alias("_json"),
+    )
+    classified = prepared.select(
+        "*", classify(F.col("label_path"), F.col("_stripped"), F.col("_json")).alias("label_format")
+    )
+    raw = classified.select(
         "label_path",
         "modified_at",
+        "text",
         "label_format",
-        F.when(F.col("label_format") == "json_object", json_pairs(F.col("text")))
-        .when(F.col("label_format") == "key_value", kv_pairs(F.col("text")))
-        .alias("pairs"),
-        F.when(F.col("label_format") == "free_text", free_text_lines(F.col("text"))).alias("free_lines"),
+        F.when(F.col("label_format") == "json_object", json_pairs(F.col("_json")))
+        .when(F.col("label_format") == "key_value", kv_pairs(F.col("_stripped")))
+        .alias("_raw_pairs"),
+        F.when(F.col("label_format") == "free_text", free_text_lines(F.col("_stripped"))).alias("free_lines"),
     )
+    return raw.select(
+        "label_path",
+        "modified_at",
+        "text",
+        "label_format",
+        _dedupe_pairs(F.col("_raw_pairs")).alias("pairs"),
+        "free_lines",
+    )
+
 
+def with_fields(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns, label_format and the canonical label fields.
 
-def _fields_from(df: DataFrame) -> list[Column]:
+    The raw last value of each field is picked in one projection and
+    trimmed in the next, so each is computed once.
+    """
     free_raw = F.array_join("free_lines", "\n")
-    free_total = F.regexp_extract(free_raw, FREE_TEXT_TOTAL, 1)
+    staged = parsed.select(
+        *keep,
+        "label_format",
+        "free_lines",
+        F.when(F.col("label_format").isin("json_object", "key_value"), resolved_pairs(F.col("pairs"))).alias(
+            "_resolved"
+        ),
+        F.when(free_raw != "", free_raw).alias("_free_raw"),
+        F.nullif(F.regexp_extract(free_raw, FREE_TEXT_TOTAL, 1), F.lit("")).alias("_free_total"),
+    ).select(
+        *keep,
+        "label_format",
+        "free_lines",
+        "_free_raw",
+        "_free_total",
+        *[strip_ws(last_value(F.col("_resolved"), f)).alias(f"_v_{f}") for f in LABEL_KEYS],
+    )
     out = []
     for f in LABEL_KEYS:
-        from_pairs = canonical_value(F.col("pairs"), f)
         if f == "vendor_name":
             free = F.try_element_at("free_lines", F.lit(1))
         elif f == "total":
-            free = F.when(free_total != "", free_total)
+            free = F.col("_free_total")
         elif f == "raw_text":
-            free = F.when(free_raw != "", free_raw)
+            free = F.col("_free_raw")
         else:
             free = F.lit(None).cast("string")
+        from_pairs = F.when(F.col(f"_v_{f}") != "", F.col(f"_v_{f}"))
         out.append(
             F.when(F.col("label_format") == "free_text", free)
             .when(F.col("label_format").isin("json_object", "key_value"), from_pairs)
             .cast("string")
             .alias(f)
         )
-    return out
+    return staged.select(*keep, "label_format", *out)
 
 
 def read_json_labels(label_files: DataFrame) -> DataFrame:
@@ -215,21 +259,20 @@ def read_freetext_labels(label_files: DataFrame) -> DataFrame:
 def canonicalize_labels(label_files: DataFrame) -> DataFrame:
     """One row per JSON-object or key/value label with its canonical fields."""
     parsed = parsed_labels(label_files.where(extension("label_path").isin("json", "txt")))
-    return parsed.where(F.col("label_format").isin("json_object", "key_value")).select(
-        "label_path", *_fields_from(parsed)
-    )
+    objects = parsed.where(F.col("label_format").isin("json_object", "key_value"))
+    return with_fields(objects, "label_path").drop("label_format")
 
 
 def label_table(label_files: DataFrame, split: str = "test") -> DataFrame:
     """All label files of a split, classified and parsed, errors included."""
     parsed = parsed_labels(label_listing(label_files, split))
-    return parsed.select(
+    return with_fields(parsed, "label_path", "modified_at").select(
         "label_path",
         F.lit(split).alias("split"),
         stem("label_path").alias("stem"),
         "label_format",
         "modified_at",
-        *_fields_from(parsed),
+        *LABEL_KEYS,
         F.when(F.col("label_format") == "error", F.lit("label file does not hold a JSON object")).alias("error"),
     )
 
