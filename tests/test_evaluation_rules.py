@@ -1,0 +1,137 @@
+"""The rule-only evaluation modes equal a row-at-a-time Python evaluation.
+
+Final OCR outcomes come from the DuckDB reference SQL; labels, extraction,
+correction and scoring from the plain-Python rules.  Both sides run over
+the whole tables.
+"""
+
+import collections
+import os
+
+import duckdb
+import pytest
+
+from billfold.oracles import oracle_queries
+from billfold.plans import jobs
+from tests import pyrules
+
+TABLES = ("image_files", "label_files", "ocr_responses")
+IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp", "tif", "tiff")
+MONEY = ("total", "subtotal", "tax")
+TEXT = ("vendor_name", "address")
+
+
+def _stem(path):
+    name = path.rsplit("/", 1)[-1]
+    return name.rsplit(".", 1)[0] if "." in name[1:] else name
+
+
+def _ext(path):
+    name = path.rsplit("/", 1)[-1]
+    return name.rsplit(".", 1)[-1].lower() if "." in name[1:] else ""
+
+
+def _lcs(a, b):
+    prev = [0] * (len(b) + 1)
+    for ca in a:
+        cur = [0]
+        for j, cb in enumerate(b):
+            cur.append(prev[j] + 1 if ca == cb else max(prev[j + 1], cur[j]))
+        prev = cur
+    return prev[-1]
+
+
+def _normalize(field, v):
+    if field in MONEY:
+        return pyrules.currency(v)
+    if field == "date":
+        return pyrules.date(v)
+    if field in TEXT:
+        return pyrules.text(v)
+    return pyrules.ws(v)
+
+
+def _correct(entities):
+    out = {}
+    for f in pyrules.FIELDS:
+        v = entities[f]
+        out[f] = pyrules.currency(v) if f in MONEY else pyrules.date(v) if f == "date" else pyrules.ws(v)
+    return out
+
+
+def _fuzzy(field, p, t):
+    if p is None or t is None:
+        return 0.0
+    if field not in TEXT:
+        return 100.0 if p == t else 0.0
+    a, b = " ".join(sorted(p.split())), " ".join(sorted(t.split()))
+    if not a and not b:
+        return 100.0
+    return 200.0 * _lcs(a, b) / (len(a) + len(b))
+
+
+def _outcomes(con):
+    """(image_path, backend) -> list of (text, confidence), or None when failed."""
+    status = {(r[0], r[1]): r[4] == "ok" for r in con.sql(oracle_queries()["latest_ocr_responses"]).fetchall()}
+    lines = collections.defaultdict(list)
+    for image, backend, line_no, text, conf, _, error in con.sql(oracle_queries()["collect_ocr_lines"]).fetchall():
+        if error is not None:
+            status[(image, backend)] = False
+        else:
+            lines[(image, backend)].append((line_no, text, conf))
+    return {k: [(t, c) for _, t, c in sorted(lines[k])] if ok else None for k, ok in status.items()}
+
+
+def _truths(con):
+    """stem -> ground-truth fields of the greatest label path with that stem."""
+    chosen = {}
+    for path, content in con.sql("SELECT label_path, content FROM label_files").fetchall():
+        if path.startswith("test/entities/") and _ext(path) in ("json", "txt"):
+            s = _stem(path)
+            if s not in chosen or path > chosen[s][0]:
+                chosen[s] = (path, content)
+    empty = dict.fromkeys(pyrules.FIELDS)
+    out = {}
+    for s, (path, content) in chosen.items():
+        fmt, fields = pyrules.label(path, bytes(content))
+        out[s] = empty if fmt == "error" else {f: fields[f] for f in pyrules.FIELDS}
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rule_modes_match_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES + ("eval_modes",):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    modes = {m: b for m, b, use_model in con.sql("SELECT mode, ocr_backend, use_model FROM eval_modes").fetchall()
+             if not use_model}
+    images = [p for (p,) in con.sql("SELECT image_path FROM image_files").fetchall()
+              if p.startswith("test/img/") and _ext(p) in IMAGE_EXTENSIONS]
+    outcomes, truths = _outcomes(con), _truths(con)
+    empty = dict.fromkeys(pyrules.FIELDS)
+
+    want_details, want_errors = collections.Counter(), set()
+    for mode, backend in modes.items():
+        for image in images:
+            lines = outcomes.get((image, backend))
+            if lines is None:
+                want_errors.add((mode, image))
+                continue
+            predicted = _correct(pyrules.extract(lines))
+            truth = truths.get(_stem(image), empty)
+            for f in pyrules.FIELDS:
+                p, t = _normalize(f, predicted[f]), _normalize(f, truth[f])
+                exact = p is not None and t is not None and p == t
+                want_details[(mode, image, f, p, t, exact, round(_fuzzy(f, p, t), 6), p is not None)] += 1
+
+    ev = jobs._evaluation_of(jobs.Tables(spark, tables_dir))
+    got_details = collections.Counter(
+        (r["mode"], r["image_path"], r["field"], r["predicted"], r["ground_truth"], r["exact_match"],
+         round(r["fuzzy_score"], 6), r["extracted"])
+        for r in ev.details.where(ev.details["mode"].isin(*modes)).collect()
+    )
+    got_errors = {(r["mode"], r["image_path"]) for r in ev.errors.collect() if r["mode"] in modes}
+    assert want_details and got_details == want_details
+    assert got_errors == want_errors
