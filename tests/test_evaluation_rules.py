@@ -1,11 +1,13 @@
-"""The rule-only evaluation modes equal a row-at-a-time Python evaluation.
+"""Every evaluation mode equals a row-at-a-time Python evaluation.
 
-Final OCR outcomes come from the DuckDB reference SQL; labels, extraction,
-correction and scoring from the plain-Python rules.  Both sides run over
-the whole tables.
+Final OCR outcomes and the chosen model replies come from the DuckDB
+reference SQL; labels, extraction, model merges, correction and scoring
+from plain-Python statements of the rules.  Both sides run over the whole
+tables.
 """
 
 import collections
+import json
 import os
 
 import duckdb
@@ -135,3 +137,104 @@ def test_rule_modes_match_python(spark, data_dir, folder):
     got_errors = {(r["mode"], r["image_path"]) for r in ev.errors.collect() if r["mode"] in modes}
     assert want_details and got_details == want_details
     assert got_errors == want_errors
+
+
+class _Number(str):
+    """A JSON number kept as written."""
+
+
+def _reply_object(reply):
+    """The reply's JSON object ('' means {}), numbers kept as written, or None."""
+    if reply is None:
+        return None
+    if reply == "":
+        return {}
+    start, end = reply.find("{"), reply.rfind("}")
+    if start < 0 or end < start:
+        return None
+    try:
+        obj = json.loads(reply[start:end + 1], parse_float=_Number, parse_int=_Number)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def _falsy(v):
+    if isinstance(v, _Number):
+        return float(v) == 0
+    return v is None or v is False or v == "" or v == [] or v == {}
+
+
+def _fill(entities, reply):
+    obj = _reply_object(reply)
+    if obj is None:
+        return entities
+    out = dict(entities)
+    for f in ("vendor_name", "receipt_number", "address"):
+        v = obj.get(f)
+        if out[f] in (None, "") and not _falsy(v):
+            text = v if isinstance(v, str) and not isinstance(v, _Number) else (
+                str(v) if isinstance(v, _Number) else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+            if v is True:
+                text = "true"
+            out[f] = pyrules.ws(text)
+    return out
+
+
+def _is_text(v):
+    return isinstance(v, str) and not isinstance(v, _Number)
+
+
+def _apply_correction(entities, reply):
+    obj = _reply_object(reply)
+    if obj is None:
+        return entities
+    if any(f in obj and obj[f] is not None and not _is_text(obj[f]) for f in pyrules.FIELDS):
+        return entities
+    notes = obj.get("correction_notes", [])
+    if "correction_notes" in obj and not isinstance(notes, list):
+        return entities
+    for n in notes:
+        if not isinstance(n, dict) or not all(_is_text(n.get(k)) for k in ("field_name", "reason")):
+            return entities
+        if any(n.get(k) is not None and not _is_text(n[k]) for k in ("original_value", "corrected_value")):
+            return entities
+    return {f: obj[f] if obj.get(f) is not None else entities[f] for f in pyrules.FIELDS}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_model_modes_match_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES + ("eval_modes", "model_replies"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    modes = {m: b for m, b, use_model in con.sql("SELECT mode, ocr_backend, use_model FROM eval_modes").fetchall()
+             if use_model}
+    replies = {(r[0], r[1], r[2]): r[4] for r in con.sql(oracle_queries()["latest_model_replies"]).fetchall()}
+    images = [p for (p,) in con.sql("SELECT image_path FROM image_files").fetchall()
+              if p.startswith("test/img/") and _ext(p) in IMAGE_EXTENSIONS]
+    outcomes, truths = _outcomes(con), _truths(con)
+    empty = dict.fromkeys(pyrules.FIELDS)
+
+    want = collections.Counter()
+    for mode, backend in modes.items():
+        for image in images:
+            lines = outcomes.get((image, backend))
+            if lines is None:
+                continue
+            filled = _fill(pyrules.extract(lines), replies.get((image, mode, "fill")))
+            predicted = _apply_correction(_correct(filled), replies.get((image, mode, "correction")))
+            truth = truths.get(_stem(image), empty)
+            for f in pyrules.FIELDS:
+                p, t = _normalize(f, predicted[f]), _normalize(f, truth[f])
+                exact = p is not None and t is not None and p == t
+                want[(mode, image, f, p, t, exact, round(_fuzzy(f, p, t), 6), p is not None)] += 1
+
+    details = jobs._evaluation_of(jobs.Tables(spark, tables_dir)).details
+    got = collections.Counter(
+        (r["mode"], r["image_path"], r["field"], r["predicted"], r["ground_truth"], r["exact_match"],
+         round(r["fuzzy_score"], 6), r["extracted"])
+        for r in details.where(details["mode"].isin(*modes)).collect()
+    )
+    assert want and got == want
