@@ -22,6 +22,7 @@ ORACLE_FILES = {
     "dataset_coverage": "plans/dataset_coverage.sql",
     "ocr_error_report": "plans/ocr_error_report.sql",
     "salvage_json": "sources/salvage_json.sql",
+    "reply_validity_report": "operators/reply_validity_report.sql",
 }
 
 
