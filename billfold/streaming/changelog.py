@@ -3,7 +3,12 @@
 Each micro-batch writes its rows into its own folder ``batch=<id>``; a
 replayed batch rewrites the same folder, so output is exactly once together
 with the query's checkpoint.  The current table is the latest row per key.
-Readers push the key filter down to the Parquet scan.
+
+Every ``compact_every`` batches the current table is also written as a
+snapshot ``upto=<k>`` (the current rows of batches below ``k``, each with
+the batch that wrote it).  Readers start from the latest complete snapshot
+and scan only the batch folders after it, so the cost of reading the
+current table stays bounded as batches accumulate.
 """
 
 from __future__ import annotations
@@ -14,31 +19,74 @@ from pyspark.sql import types as T
 
 from billfold.sinks.outputs import _exists
 
+COMPACT_EVERY = 16
+
+
+def _complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Batch bounds of the snapshots under ``folder`` whose write finished."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    bounds = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            bounds.append(int(name.split("=", 1)[1]))
+    return bounds
+
 
 class Changelog:
-    def __init__(self, path: str, schema: T.StructType, keys: tuple[str, ...]):
+    def __init__(self, path: str, schema: T.StructType, keys: tuple[str, ...], compact_every: int | None = None):
         self.path = path.rstrip("/")
+        self.snapshots = f"{self.path}_snapshots"
         self.schema = schema
         self.keys = keys
+        self.compact_every = COMPACT_EVERY if compact_every is None else compact_every
+        self._full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/batch={batch_id}"
         )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession, batch_id + 1)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current rows of batches below ``upto`` as a snapshot."""
+        rows = self.rows(spark, upto)
+        latest = self._latest(rows)
+        latest.write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Every logged row with its ``batch`` number."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
-        if not _exists(spark, self.path):
-            return spark.createDataFrame([], full)
-        df = spark.read.schema(full).parquet(self.path)
-        return df if before is None else df.where(F.col("batch") < before)
+        """Logged rows with their ``batch`` number, enough to find the latest per key.
+
+        Rows already superseded inside the latest snapshot are left out.
+        """
+        bounds = [k for k in _complete_snapshots(spark, self.snapshots) if before is None or k <= before]
+        start = max(bounds) if bounds else None
+        if _exists(spark, self.path):
+            tail = spark.read.schema(self._full).parquet(self.path)
+            if start is not None:
+                tail = tail.where(F.col("batch") >= start)
+            if before is not None:
+                tail = tail.where(F.col("batch") < before)
+        else:
+            tail = spark.createDataFrame([], self._full)
+        if start is None:
+            return tail
+        snapshot = spark.read.schema(self._full).parquet(f"{self.snapshots}/upto={start}")
+        return snapshot.unionByName(tail)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = [f.name for f in self.schema.fields if f.name not in self.keys]
+        value = F.struct(*[F.col(c) for c in others], F.col("batch"))
+        return rows.groupBy(*self.keys).agg(F.max_by(value, F.col("batch")).alias("_v")).select(
+            *self.keys, *[F.col("_v")[c].alias(c) for c in others + ["batch"]]
+        ).select(*[f.name for f in self._full.fields])
 
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest row per key (written by the highest batch)."""
-        rows = self.rows(spark, before)
-        value = F.struct(*[F.col(f.name) for f in self.schema.fields if f.name not in self.keys])
         others = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return rows.groupBy(*self.keys).agg(F.max_by(value, F.col("batch")).alias("_v")).select(
-            *self.keys, *[F.col("_v")[c].alias(c) for c in others]
-        )
+        return self._latest(self.rows(spark, before)).select(*self.keys, *others)

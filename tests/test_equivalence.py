@@ -96,3 +96,12 @@ def test_stream_entities_equal_batch(spark, sf001):
         t.eval_modes.where(~F.col("use_model")), F.col("backend") == F.col("ocr_backend")
     ).select("image_path", "mode", *fields)
     assert _rows(got) == _rows(want.unionByName(rules))
+
+
+def test_stream_entities_with_snapshots_equal_batch(spark, sf001, monkeypatch):
+    """Compacting the winner and entity logs after every micro-batch changes nothing."""
+    from billfold.streaming import changelog
+
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 1)
+    test_stream_entities_equal_batch(spark, sf001)
+    test_stream_ocr_lines_equals_batch(spark, sf001)
