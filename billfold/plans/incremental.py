@@ -28,6 +28,17 @@ def _chunk(col: str, chunks: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(chunks))
 
 
+def _staged(spark: SparkSession, df: DataFrame, path: str, chunks: int) -> DataFrame:
+    """``df`` written once under ``path``, partitioned by hash chunk of image_path.
+
+    A restart reuses a committed copy, so the inputs are prepared only once
+    and every chunk reads just its own partition.
+    """
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        df.withColumn("chunk", _chunk("image_path", chunks)).write.mode("overwrite").partitionBy("chunk").parquet(path)
+    return spark.read.parquet(path)
+
+
 def resume_evaluation(
     spark: SparkSession,
     tables,
@@ -39,13 +50,16 @@ def resume_evaluation(
 ) -> ev.Evaluation:
     """Evaluate chunk by chunk into ``run_dir``, skipping committed chunks.
 
+    Records and final OCR outcomes are staged once, partitioned by chunk,
+    so the OCR log is reduced once however many chunks there are.
     ``stop_after`` ends the run after that many newly written chunks, as an
     interruption would.  Returns what ``run_dir`` holds.
     """
     records = pair_dataset(tables.image_files, tables.label_files, tables.box_files, split)
     if limit is not None:
         records = records.join(first_records(records, limit).select("receipt_id"), "receipt_id", "left_semi")
-    outcomes = ocr_outcomes(tables.ocr_responses)
+    staged_records = _staged(spark, records, f"{run_dir}/stage/records", chunks)
+    staged_outcomes = _staged(spark, ocr_outcomes(tables.ocr_responses), f"{run_dir}/stage/outcomes", chunks)
     written = 0
     for k in range(chunks):
         target = f"{run_dir}/chunks/chunk={k}"
@@ -53,7 +67,8 @@ def resume_evaluation(
             continue
         if stop_after is not None and written >= stop_after:
             break
-        part = records.where(_chunk("image_path", chunks) == k)
+        part = staged_records.where(F.col("chunk") == k).drop("chunk")
+        outcomes = staged_outcomes.where(F.col("chunk") == k).drop("chunk")
         runs = ev.mode_runs(part, outcomes, tables.eval_modes)
         ok, errors = ev.quarantine_errors(runs, tables.eval_modes)
         details = ev.score_runs(ok, tables.eval_modes, tables.model_replies)
@@ -78,9 +93,11 @@ def fingerprints(tables, split: str = "test", backends=BACKENDS) -> DataFrame:
     images = tables.image_files.select("image_path", F.col("modified_at").alias("image_time"))
     labels = tables.label_files.select("label_path", F.col("modified_at").alias("label_time"))
     rec = records.select("image_path", "label_path").join(images, "image_path", "left").join(labels, "label_path", "left")
-    outcomes = ocr_outcomes(tables.ocr_responses).select(
-        "image_path", F.col("backend").alias("ocr_backend"), "response_id", "status"
-    )
+    # Status and winner never depend on detector lines: leaving them out
+    # keeps the blocks column out of this reduction's scan and shuffle.
+    log = tables.ocr_responses
+    slim = log.withColumn("blocks", F.lit(None).cast(log.schema["blocks"].dataType))
+    outcomes = ocr_outcomes(slim).select("image_path", F.col("backend").alias("ocr_backend"), "response_id", "status")
     modes = mode_table(tables.eval_modes).where(F.col("ocr_backend").isin(*backends))
     replies = usable_replies_ids(tables.model_replies)
     fanned = rec.select("*", F.explode(F.array(*[F.lit(b) for b in backends])).alias("ocr_backend")).join(
@@ -105,11 +122,16 @@ def usable_replies_ids(model_replies: DataFrame) -> DataFrame:
 
 
 def evaluate_changed(tables, images: DataFrame, split: str = "test") -> ev.Evaluation:
-    """Details and errors for the given images only."""
+    """Details and errors for the given images only.
+
+    Outcomes are per image, so the OCR log is cut to those images before it
+    is reduced.
+    """
     records = pair_dataset(tables.image_files, tables.label_files, tables.box_files, split).join(
         images, "image_path", "left_semi"
     )
-    runs = ev.mode_runs(records, ocr_outcomes(tables.ocr_responses), tables.eval_modes)
+    log = tables.ocr_responses.join(images, "image_path", "left_semi")
+    runs = ev.mode_runs(records, ocr_outcomes(log), tables.eval_modes)
     ok, errors = ev.quarantine_errors(runs, tables.eval_modes)
     return ev.Evaluation(ev.score_runs(ok, tables.eval_modes, tables.model_replies), errors)
 
