@@ -165,8 +165,16 @@ def _materialized_evaluation(spark: SparkSession, t: Tables, job: str, split: st
     return run, details, errors
 
 
-def _report_tables(details: DataFrame, t: Tables) -> dict[str, DataFrame]:
-    summary = _reports.field_summary(details)
+def _stored_summary(details: DataFrame, run: str) -> DataFrame:
+    """The field summary (modes x fields rows) computed once and stored.
+
+    Mode tables, the ordered report and the three pivots all read this copy,
+    so the details are aggregated once rather than once per report.
+    """
+    return write_parquet(_reports.field_summary(details), f"{run}/tables/field_summary")
+
+
+def _report_tables(details: DataFrame, t: Tables, summary: DataFrame) -> dict[str, DataFrame]:
     modes = _mode_names(t)
     ordered = _reports.order_reports(summary, t.eval_modes).orderBy("ordinal").drop("ordinal")
     return {
@@ -477,7 +485,7 @@ def evaluate_modes(spark: SparkSession, tables_dir: str, split: str = "test", li
     """Score all modes; write details and errors as CSV per mode."""
     t = Tables(spark, tables_dir)
     run, details, errors = _materialized_evaluation(spark, t, "evaluate_modes", split, limit)
-    _outputs.write_mode_tables(details, _reports.field_summary(details), run)
+    _outputs.write_mode_tables(details, _stored_summary(details, run), run)
     _outputs.write_errors(errors, run)
     return details
 
@@ -486,8 +494,9 @@ def evaluation_reports(spark: SparkSession, tables_dir: str, split: str = "test"
     """All evaluation outputs written; returns the ordered combined summary."""
     t = Tables(spark, tables_dir)
     run, details, errors = _materialized_evaluation(spark, t, "evaluation_reports", split, limit)
-    reports = _report_tables(details, t)
-    _outputs.write_mode_tables(details, _reports.field_summary(details), run)
+    summary = _stored_summary(details, run)
+    reports = _report_tables(details, t, summary)
+    _outputs.write_mode_tables(details, summary, run)
     _outputs.write_errors(errors, run)
     _outputs.write_reports(reports, run)
     return reports["field_summary"]
@@ -497,16 +506,17 @@ def read_metrics(spark: SparkSession, tables_dir: str, split: str = "test") -> D
     """Write an evaluation, then reload its details from the CSV files."""
     t = Tables(spark, tables_dir)
     run, details, errors = _materialized_evaluation(spark, t, "read_metrics", split, None)
-    _outputs.write_mode_tables(details, _reports.field_summary(details), run)
+    summary = _stored_summary(details, run)
+    _outputs.write_mode_tables(details, summary, run)
     _outputs.write_errors(errors, run)
-    _outputs.write_reports(_report_tables(details, t), run)
+    _outputs.write_reports(_report_tables(details, t, summary), run)
     return _outputs.read_metrics(spark, run)["details"]
 
 
 def write_mode_tables(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     t = Tables(spark, tables_dir)
     run, details, _ = _materialized_evaluation(spark, t, "write_mode_tables", split, None)
-    return _outputs.write_mode_tables(details, _reports.field_summary(details), run)
+    return _outputs.write_mode_tables(details, _stored_summary(details, run), run)
 
 
 def write_errors(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
@@ -518,7 +528,7 @@ def write_errors(spark: SparkSession, tables_dir: str, split: str = "test") -> D
 def write_reports(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     t = Tables(spark, tables_dir)
     run, details, _ = _materialized_evaluation(spark, t, "write_reports", split, None)
-    return _outputs.write_reports(_report_tables(details, t), run)
+    return _outputs.write_reports(_report_tables(details, t, _stored_summary(details, run)), run)
 
 
 def field_summary(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
@@ -777,7 +787,7 @@ def resume_evaluation(
     run = new_run_dir(spark, "resume_evaluation")
     incremental.resume_evaluation(spark, t, run, split, limit, chunks, stop_after=chunks // 2)
     final = incremental.resume_evaluation(spark, t, run, split, limit, chunks)
-    _outputs.write_reports(_report_tables(final.details, t), run)
+    _outputs.write_reports(_report_tables(final.details, t, _stored_summary(final.details, run)), run)
     return final.details
 
 
@@ -803,7 +813,7 @@ def incremental_evaluation(spark: SparkSession, tables_dir: str, split: str = "t
     details = write_parquet(merged.details, f"{run}/v2/details")
     write_parquet(merged.errors, f"{run}/v2/errors")
     write_parquet(fp, f"{run}/v2/fingerprints")
-    _outputs.write_reports(_report_tables(details, t), run)
+    _outputs.write_reports(_report_tables(details, t, _stored_summary(details, run)), run)
     return details
 
 

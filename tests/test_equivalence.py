@@ -105,3 +105,28 @@ def test_stream_entities_with_snapshots_equal_batch(spark, sf001, monkeypatch):
     monkeypatch.setattr(changelog, "COMPACT_EVERY", 1)
     test_stream_entities_equal_batch(spark, sf001)
     test_stream_ocr_lines_equals_batch(spark, sf001)
+
+
+def test_written_reports_equal_lazy_reports(spark, sf001):
+    """Reports written from the stored summary reload equal to ones computed directly."""
+    from billfold.operators import reports
+    from billfold.sinks import outputs
+
+    t = jobs.Tables(spark, sf001)
+    lazy = jobs._evaluation_of(t).details
+    run, details, _ = jobs._materialized_evaluation(spark, t, "report_check", "test", None)
+    tables = jobs._report_tables(details, t, jobs._stored_summary(details, run))
+    outputs.write_reports(tables, run)
+    summary = reports.field_summary(lazy)
+    modes = jobs._mode_names(t)
+    want = {
+        "field_summary": summary,
+        "overall_summary": reports.overall_summary(lazy),
+        "exact_match_pivot": reports.exact_match_pivot(summary, modes),
+        "fuzzy_score_pivot": reports.fuzzy_score_pivot(summary, modes),
+        "extracted_count_pivot": reports.extracted_count_pivot(summary, modes),
+    }
+    for name, df in want.items():
+        back = outputs.read_report(spark, run, name, tables[name].schema)
+        assert back.columns == df.columns
+        assert _rows(back) == _rows(df), name
