@@ -202,8 +202,10 @@ def ingest_box_files(spark: SparkSession, tables_dir: str, split: str = "test",
 def ingest_labels(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Parse a split's label files; write the labels and the quarantine."""
     t = Tables(spark, tables_dir)
-    labels, quarantine = _labels.ingest_labels(t.label_files, split)
     run = new_run_dir(spark, "ingest_labels")
+    # Parse once; both written tables are cut from the stored parse.
+    parsed = write_parquet(_labels.label_table(t.label_files, split), f"{run}/parsed")
+    labels, quarantine = _labels.split_label_table(parsed)
     write_parquet(quarantine, f"{run}/quarantine")
     return write_parquet(labels, f"{run}/labels")
 

@@ -277,13 +277,11 @@ def label_table(label_files: DataFrame, split: str = "test") -> DataFrame:
     )
 
 
-def ingest_labels(label_files: DataFrame, split: str = "test") -> tuple[DataFrame, DataFrame]:
-    """Parsed labels of a split and the quarantine of files that failed.
+def split_label_table(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(labels, quarantine)`` of a :func:`label_table`.
 
-    Returns ``(labels, quarantine)``; the quarantine has label_path, split,
-    stem and error.
+    The quarantine has label_path, split, stem and error.
     """
-    table = label_table(label_files, split)
     labels = table.where(F.col("label_format") != "error").select(
         "label_path", "split", "stem", "label_format", *LABEL_KEYS
     )
@@ -291,10 +289,20 @@ def ingest_labels(label_files: DataFrame, split: str = "test") -> tuple[DataFram
     return labels, quarantine
 
 
+def ingest_labels(label_files: DataFrame, split: str = "test") -> tuple[DataFrame, DataFrame]:
+    """Parsed labels of a split and the quarantine of files that failed.
+
+    Returns ``(labels, quarantine)``; the quarantine has label_path, split,
+    stem and error.
+    """
+    return split_label_table(label_table(label_files, split))
+
+
 __all__ = [
     "canonicalize_labels",
     "ingest_labels",
     "label_table",
+    "split_label_table",
     "read_freetext_labels",
     "read_json_labels",
     "read_kv_labels",
