@@ -46,3 +46,22 @@ def test_labels_match_python_rules(spark, data_dir, folder):
                 if g[k] != v:
                     bad.append((r["label_path"], k, g[k], v))
         assert bad == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("keep_blank", [False, True])
+def test_box_files_match_python_rules(spark, data_dir, folder, keep_blank):
+    from billfold.sources.boxes import ingest_box_files
+
+    files = spark.read.parquet(os.path.join(data_dir, folder, "box_files.parquet"))
+    got = sorted(
+        (r["box_path"], r["line_no"], r["text"], r["confidence"], [list(p) for p in r["bbox"]])
+        for r in ingest_box_files(files, "test", keep_blank).collect()
+    )
+    want = []
+    for r in files.collect():
+        path = r["box_path"]
+        if path.startswith("test/box/") and path.lower().endswith(".txt"):
+            for i, (text, bbox) in enumerate(pyrules.box_lines(bytes(r["content"]), keep_blank)):
+                want.append((path, i, text, 1.0, bbox))
+    assert got and got == sorted(want)
