@@ -10,8 +10,10 @@ output should save it first (see :func:`billfold.storage.write_parquet`).
 
 from __future__ import annotations
 
+import hashlib
 import json
 import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,7 +27,8 @@ from billfold.schemas import FIELDS
 # Ship this module's task code with the job so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MODELS: dict[int, object] = {}
+_CACHE_MODULE = "_billfold_worker_models"
+MAX_CACHED_MODELS = 4
 
 RECOGNITION_SCHEMA = "image_path string, backend string, response string, error string"
 COMPLETION_SCHEMA = "request_id string, response string, error string"
@@ -42,11 +45,42 @@ CORRECTION_INSTRUCTION = (
 )
 
 
-def _model(factory: Callable[[], object]):
-    key = id(factory)
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+def _worker_models() -> dict[str, object]:
+    """A dict that lives as long as the Python worker process.
+
+    This module's code is shipped to workers by value, so its own globals
+    are rebuilt for every task; the cache therefore hangs off a small
+    module registered in ``sys.modules``, which the worker keeps between
+    tasks.
+    """
+    holder = sys.modules.get(_CACHE_MODULE)
+    if holder is None:
+        holder = types.ModuleType(_CACHE_MODULE)
+        holder.models = {}
+        sys.modules[_CACHE_MODULE] = holder
+    return holder.models
+
+
+def factory_key(factory: Callable[[], object]) -> str:
+    """A name for ``factory`` that every task sees the same.
+
+    It is computed once on the driver and shipped as a string: a factory
+    re-pickled inside a worker need not give the same bytes.
+    """
+    return hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
+
+def _model(key: str, factory: Callable[[], object]):
+    """The worker's model for ``factory``, built on first use.
+
+    Only a few models are kept, so a long-lived worker does not pile them up.
+    """
+    models = _worker_models()
+    if key not in models:
+        while len(models) >= MAX_CACHED_MODELS:
+            models.pop(next(iter(models)))
+        models[key] = factory()
+    return models[key]
 
 
 def recognize_images(images: DataFrame, factory: Callable[[], object], backend: str = "custom") -> DataFrame:
@@ -56,8 +90,10 @@ def recognize_images(images: DataFrame, factory: Callable[[], object], backend:
     text (for example a JSON transcript); an exception becomes the row's
     error.  Only the three needed columns enter the Python stage.
     """
+    key = factory_key(factory)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model(factory)
+        model = _model(key, factory)
         for pdf in batches:
             responses, errors = [], []
             for content, fmt in zip(pdf["content"], pdf["format"]):
@@ -114,8 +150,10 @@ def complete_requests(requests: DataFrame, factory: Callable[[], object], concur
     An empty reply stands for ``{}``.  ``concurrency`` bounds the number of
     tasks calling the model at once.
     """
+    key = factory_key(factory)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model(factory)
+        model = _model(key, factory)
         for pdf in batches:
             responses, errors = [], []
             for req in pdf["request"]:
