@@ -1,4 +1,5 @@
-"""Every evaluation mode equals a row-at-a-time Python evaluation.
+"""Every evaluation mode, and the question answers, equal a row-at-a-time
+Python version.
 
 Final OCR outcomes and the chosen model replies come from the DuckDB
 reference SQL; labels, extraction, model merges, correction and scoring
@@ -238,3 +239,44 @@ def test_model_modes_match_python(spark, data_dir, folder):
         for r in details.where(details["mode"].isin(*modes)).collect()
     )
     assert want and got == want
+
+
+def _answer(question, entities, confidences, threshold=0.65):
+    """The keyword answer to one question from a receipt's corrected fields."""
+    q = (question or "").strip().lower()
+    rules = ((("total",), "total", "Total"), (("vendor", "seller"), "vendor_name", "Vendor"),
+             (("date",), "date", "Date"), (("address",), "address", "Address"))
+    for words, field, name in rules:
+        if any(w in q for w in words):
+            return entities[field] or f"{name} is not confidently available."
+    if "uncertain" in q or "confidence" in q:
+        mean = sum(confidences) / len(confidences) if confidences else None
+        flagged = [f for f in pyrules.FIELDS if mean is not None and mean < threshold]
+        return ", ".join(flagged) if flagged else "No fields are currently flagged as uncertain."
+    present = {f: entities[f] for f in pyrules.FIELDS if entities[f]}
+    return f"Supported fields: {present!r}" if present else "No structured fields are available."
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_answers_match_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES + ("questions",):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    images = {p for (p,) in con.sql("SELECT image_path FROM image_files").fetchall()
+              if "/img/" in p and p.split("/")[1] == "img" and _ext(p) in IMAGE_EXTENSIONS}
+    outcomes = _outcomes(con)
+    want = collections.Counter()
+    for qid, image, question in con.sql("SELECT question_id, image_path, question FROM questions").fetchall():
+        lines = outcomes.get((image, "detector")) if image in images else None
+        if lines is None:
+            answer = None
+        else:
+            answer = _answer(question, _correct(pyrules.extract(lines)), [c for _, c in lines])
+        want[(qid, image, question, answer)] += 1
+    got = collections.Counter(
+        (r["question_id"], r["image_path"], r["question"], r["answer"])
+        for r in jobs.answer_questions(spark, tables_dir).collect()
+    )
+    assert want and got == want
