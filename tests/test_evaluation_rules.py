@@ -280,3 +280,68 @@ def test_answers_match_python(spark, data_dir, folder):
         for r in jobs.answer_questions(spark, tables_dir).collect()
     )
     assert want and got == want
+
+
+def _connect(tables_dir, tables):
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pairs_match_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = _connect(tables_dir, ("image_files", "label_files", "box_files"))
+    truths = _truths(con)
+    labels, boxes = {}, {}
+    for (path,) in con.sql("SELECT label_path FROM label_files").fetchall():
+        if path.startswith("test/entities/") and _ext(path) in ("json", "txt"):
+            labels[_stem(path)] = max(labels.get(_stem(path), path), path)
+    for (path,) in con.sql("SELECT box_path FROM box_files").fetchall():
+        if path.startswith("test/box/") and _ext(path) == "txt":
+            boxes[_stem(path)] = max(boxes.get(_stem(path), path), path)
+    empty = dict.fromkeys(pyrules.FIELDS)
+    want = set()
+    for (image,) in con.sql("SELECT image_path FROM image_files").fetchall():
+        if image.startswith("test/img/") and _ext(image) in IMAGE_EXTENSIONS:
+            s = _stem(image)
+            truth = truths.get(s, empty)
+            want.add((image, "test", image, labels.get(s), boxes.get(s), tuple(truth[f] for f in pyrules.FIELDS)))
+    got = {
+        (r["receipt_id"], r["split"], r["image_path"], r["label_path"], r["box_path"],
+         tuple(r["ground_truth"][f] for f in pyrules.FIELDS))
+        for r in jobs.pair_dataset(spark, tables_dir).collect()
+    }
+    assert want and got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_label_profile_matches_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = _connect(tables_dir, ("label_files",))
+    keys = pyrules.FIELDS + ("raw_text",)
+    files, filled = collections.Counter(), collections.Counter()
+    for path, content in con.sql("SELECT label_path, content FROM label_files").fetchall():
+        if path.startswith("test/entities/") and _ext(path) in ("json", "txt"):
+            fmt, fields = pyrules.label(path, bytes(content))
+            files[fmt] += 1
+            for k in keys:
+                filled[(fmt, k)] += fields[k] is not None and fmt != "error"
+    want = {(fmt, k, files[fmt], filled[(fmt, k)]) for fmt in files for k in keys}
+    got = {(r["label_format"], r["field"], r["files"], r["filled"])
+           for r in jobs.label_quality_report(spark, tables_dir).collect()}
+    assert want and got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_files_match_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = _connect(tables_dir, ("label_files", "box_files"))
+    want = collections.Counter()
+    for sql in ("SELECT label_path, content FROM label_files", "SELECT box_path, content FROM box_files"):
+        for path, content in con.sql(sql).fetchall():
+            want[(path, bytes(content).decode("utf-8", errors="ignore").replace("�", ""))] += 1
+    got = collections.Counter((r["path"], r["text"]) for r in jobs.read_text_files(spark, tables_dir).collect())
+    assert want and got == want
