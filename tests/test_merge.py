@@ -19,6 +19,7 @@ def _by_k(df):
 
 
 def test_fill(spark):
+    # Made-up model replies for the test, refusals and blanks included.
     replies = [
         '{"vendor_name": "B", "address": " 1  Road", "total": "2.00"}',
         "sorry",
@@ -35,6 +36,7 @@ def test_fill(spark):
 
 
 def test_correction(spark):
+    # Made-up model replies for the test, refusals and bad notes included.
     replies = [
         '{"vendor_name": null, "total": "$2"}',
         '{"vendor_name": "B", "total": 2.0}',
@@ -52,6 +54,7 @@ def test_correction(spark):
 
 
 def test_reply_outcomes(spark):
+    # Made-up model replies for the test, prose around the JSON included.
     rows = [
         ("fill", None),
         ("fill", "sorry"),

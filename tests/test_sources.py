@@ -24,6 +24,7 @@ def _files(spark, col, items):
 
 
 def test_box_lines(spark):
+    # Made-up box file: a good line, blank text, too few parts, a bad coordinate.
     content = (
         "1,2,3,4,5,6,7,8,NO 5, JALAN\r\n"
         "1,2,3,4,5,6,7,8,\n"
@@ -41,6 +42,7 @@ def test_box_lines(spark):
 
 
 def test_invalid_utf8_is_dropped(spark):
+    # Made-up box line with invalid UTF-8 bytes inserted on purpose.
     boxes = _files(spark, "box_path", [("test/box/b.txt", b"1,2,3,4,5,6,7,8,BL43\xff\xfe5735\n")])
     assert ingest_box_files(boxes).collect()[0]["text"] == "BL435735"
 
