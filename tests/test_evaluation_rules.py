@@ -345,3 +345,36 @@ def test_text_files_match_python(spark, data_dir, folder):
             want[(path, bytes(content).decode("utf-8", errors="ignore").replace("�", ""))] += 1
     got = collections.Counter((r["path"], r["text"]) for r in jobs.read_text_files(spark, tables_dir).collect())
     assert want and got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_and_uncertainty_match_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = _connect(tables_dir, TABLES)
+    images = [p for (p,) in con.sql("SELECT image_path FROM image_files").fetchall()
+              if p.startswith("test/img/") and _ext(p) in IMAGE_EXTENSIONS]
+    outcomes = _outcomes(con)
+    review, flags = collections.Counter(), collections.Counter()
+    for image in images:
+        for backend in ("detector", "multimodal"):
+            lines = outcomes.get((image, backend))
+            if lines is None:
+                continue
+            raw = pyrules.extract(lines)
+            corrected = _correct(raw)
+            conf = [c for _, c in lines]
+            mean = sum(conf) / len(conf) if conf else None
+            for f in pyrules.FIELDS:
+                review[(image, backend, f, raw[f], corrected[f], None if mean is None else round(mean, 9))] += 1
+            flagged = [f for f in pyrules.FIELDS if mean is not None and mean < 0.65]
+            flags[(image, backend, tuple(flagged))] += 1
+    got_review = collections.Counter(
+        (r["image_path"], r["ocr_backend"], r["field"], r["raw_value"], r["corrected_value"],
+         None if r["confidence"] is None else round(r["confidence"], 9))
+        for r in jobs.review_table(spark, tables_dir).collect()
+    )
+    got_flags = collections.Counter(
+        (r["image_path"], r["ocr_backend"], tuple(r["uncertain"])) for r in jobs.uncertain_fields(spark, tables_dir).collect()
+    )
+    assert review and got_review == review
+    assert got_flags == flags
