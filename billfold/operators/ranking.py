@@ -27,6 +27,7 @@ def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
         "_first",
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
+    # One offset row per partition: the broadcast is bounded by the partition count.
     return tagged.join(F.broadcast(offsets), "_pid").select(
         *df.columns,
         (F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1).cast("bigint").alias(name),

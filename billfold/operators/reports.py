@@ -63,9 +63,10 @@ def order_reports(summary: DataFrame, eval_modes: DataFrame) -> DataFrame:
     """Number summary rows by declared mode position, then field name.
 
     The summary holds at most modes x fields rows, so one ordered window
-    over it is bounded.
+    over it is bounded; both join sides are that small, so the join strategy
+    is left to adaptive execution.
     """
-    with_pos = summary.join(F.broadcast(eval_modes.select("mode", "position")), "mode", "left")
+    with_pos = summary.join(eval_modes.select("mode", "position"), "mode", "left")
     w = Window.orderBy(F.col("position").asc_nulls_last(), "field", "mode")
     return with_pos.select(
         F.row_number().over(w).cast("bigint").alias("ordinal"),
