@@ -21,7 +21,9 @@ from billfold.operators.evaluate import first_records, mode_table, pair_dataset
 from billfold.plans import evaluation as ev
 from billfold.schemas import BACKENDS, DETAIL_SCHEMA, ERROR_SCHEMA
 from billfold.sinks.outputs import _exists
+from billfold.sources.files import image_paths, label_listing
 from billfold.sources.ocr_log import ocr_outcomes
+from billfold.sources.paths import stem
 
 
 def _chunk(col: str, chunks: int):
@@ -88,8 +90,16 @@ def read_chunks(spark: SparkSession, run_dir: str) -> ev.Evaluation:
 
 
 def fingerprints(tables, split: str = "test", backends=BACKENDS) -> DataFrame:
-    """One row per (mode, image_path) with a hash of everything its result depends on."""
-    records = pair_dataset(tables.image_files, tables.label_files, tables.box_files, split)
+    """One row per (mode, image_path) with a hash of everything its result depends on.
+
+    The label an image pairs with is the greatest label path of its stem,
+    parsed or not, so it is found from the listing alone: no label content
+    is read.
+    """
+    chosen = label_listing(tables.label_files, split).groupBy(stem("label_path").alias("stem")).agg(
+        F.max("label_path").alias("label_path")
+    )
+    records = image_paths(tables.image_files, split).join(chosen, "stem", "left")
     images = tables.image_files.select("image_path", F.col("modified_at").alias("image_time"))
     labels = tables.label_files.select("label_path", F.col("modified_at").alias("label_time"))
     rec = records.select("image_path", "label_path").join(images, "image_path", "left").join(labels, "label_path", "left")
@@ -124,12 +134,15 @@ def usable_replies_ids(model_replies: DataFrame) -> DataFrame:
 def evaluate_changed(tables, images: DataFrame, split: str = "test") -> ev.Evaluation:
     """Details and errors for the given images only.
 
-    Outcomes are per image, so the OCR log is cut to those images before it
-    is reduced.
+    Pairing is by stem and outcomes are per image, so the image, label and
+    box listings are cut to the changed images' stems, and the OCR log to
+    the changed images, before anything is parsed or reduced.
     """
-    records = pair_dataset(tables.image_files, tables.label_files, tables.box_files, split).join(
-        images, "image_path", "left_semi"
-    )
+    changed = tables.image_files.join(images, "image_path", "left_semi")
+    stems = changed.select(stem("image_path").alias("_stem")).distinct()
+    labels = tables.label_files.join(stems, stem("label_path") == F.col("_stem"), "left_semi")
+    boxes = tables.box_files.join(stems, stem("box_path") == F.col("_stem"), "left_semi")
+    records = pair_dataset(changed, labels, boxes, split)
     log = tables.ocr_responses.join(images, "image_path", "left_semi")
     runs = ev.mode_runs(records, ocr_outcomes(log), tables.eval_modes)
     ok, errors = ev.quarantine_errors(runs, tables.eval_modes)
