@@ -378,3 +378,35 @@ def test_review_and_uncertainty_match_python(spark, data_dir, folder):
     )
     assert review and got_review == review
     assert got_flags == flags
+
+
+REASONS = {
+    "vendor_name": "Whitespace cleanup", "receipt_number": "Whitespace cleanup", "date": "Date normalization",
+    "time": "Time cleanup", "total": "Currency normalization", "subtotal": "Currency normalization",
+    "tax": "Currency normalization", "address": "Whitespace cleanup",
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_correction_audit_matches_python(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    con = _connect(tables_dir, TABLES)
+    images = [p for (p,) in con.sql("SELECT image_path FROM image_files").fetchall()
+              if p.startswith("test/img/") and _ext(p) in IMAGE_EXTENSIONS]
+    outcomes = _outcomes(con)
+    want, corrected_want = collections.Counter(), collections.Counter()
+    for image in images:
+        for backend in ("detector", "multimodal"):
+            lines = outcomes.get((image, backend))
+            if lines is None:
+                continue
+            raw = pyrules.extract(lines)
+            corrected = _correct(raw)
+            corrected_want[(image, backend) + tuple(corrected[f] for f in pyrules.FIELDS)] += 1
+            changed = [f for f in pyrules.FIELDS if raw[f] != corrected[f]]
+            for seq, f in enumerate(changed):
+                want[(image, backend, seq, f, raw[f], corrected[f], REASONS[f])] += 1
+    got = collections.Counter(tuple(r) for r in jobs.correction_audit(spark, tables_dir).collect())
+    corrected_got = collections.Counter(tuple(r) for r in jobs.correct_entities(spark, tables_dir).collect())
+    assert corrected_want and corrected_got == corrected_want
+    assert got == want
