@@ -1,8 +1,8 @@
 """Ground-truth label files: JSON objects, `key: value` text or free text.
 
-Each file is classified once and parsed in a single projection; key/value
-pairs are kept as an ordered array per file, so no shuffle is needed to
-resolve repeated keys or aliases.
+Each file is decoded, classified and parsed row by row in a few chained
+projections, so no step runs twice; key/value pairs are kept as an ordered
+array per file, so no shuffle is needed to resolve repeated keys or aliases.
 """
 
 from __future__ import annotations
