@@ -129,7 +129,22 @@ def salvage_json(c) -> Column:
     return F.regexp_substr(_col(c), F.lit(r"(?s)\{.*\}"))
 
 
+def is_single_json_value(c) -> Column:
+    """True when the text holds one JSON value and nothing after it.
+
+    The variant parser stops after the first value, so text like
+    '{"a": 1} tail }' would pass it.  Wrapped in brackets, such text is no
+    longer a valid array, or is an array of more than one element.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1, F.lit(False))
+
+
+def json_object_variant(c) -> Column:
+    """The text as a variant when it is exactly one JSON object, else null."""
+    v = F.try_parse_json(_col(c))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT<") & is_single_json_value(c), v)
+
+
 def is_json_object(c) -> Column:
     """True when the text parses strictly as one JSON object."""
-    v = F.try_parse_json(_col(c))
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    return json_object_variant(c).isNotNull()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.columns import normalize_whitespace, salvage_json
+from billfold.functions.columns import json_object_variant, normalize_whitespace, salvage_json
 from billfold.schemas import FIELDS, NOTES
 
 FILL_FIELDS = ("vendor_name", "receipt_number", "address")
@@ -23,8 +23,7 @@ NOTE_OPTIONAL = ("original_value", "corrected_value")
 def reply_variant(reply: Column) -> Column:
     """The reply's JSON object as a variant: '' means {}, null when unusable."""
     js = F.when(reply == "", F.lit("{}")).otherwise(salvage_json(reply))
-    v = F.try_parse_json(js)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    return json_object_variant(js)
 
 
 def _kind(v: Column, path: str) -> Column:
@@ -141,9 +140,7 @@ def with_reply_outcome(df: DataFrame, task_col: str = "task", reply_col: str = "
     does not parse as one), rejected (a correction that fails validation)
     or usable.
     """
-    js = salvage_json(F.col(reply_col))
-    parsed = df.withColumn("_rv", F.try_parse_json(js))
-    staged = parsed.withColumn("_rv", F.when(F.schema_of_variant(F.col("_rv")).startswith("OBJECT<"), F.col("_rv")))
+    staged = df.withColumn("_rv", json_object_variant(salvage_json(F.col(reply_col))))
     staged = staged.withColumn("_rok", correction_valid(F.col("_rv")))
     outcome = (
         F.when(F.col(reply_col).isNull(), "failed_call")

@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.columns import NOT_AFTER_WORD, NOT_BEFORE_WORD, split_lines, strip_ws
+from billfold.functions.columns import NOT_AFTER_WORD, NOT_BEFORE_WORD, is_single_json_value, split_lines, strip_ws
 from billfold.schemas import FIELDS
 from billfold.sources.files import label_listing
 from billfold.sources.paths import decode_text, extension, split_of, stem
@@ -75,7 +75,8 @@ def json_pairs(parsed: Column) -> Column:
 
 def is_object_text(stripped: Column, parsed: Column) -> Column:
     """True when the trimmed text is a JSON object and nothing else."""
-    return F.coalesce(parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}"), F.lit(False))
+    braced = parsed.isNotNull() & stripped.startswith("{") & stripped.endswith("}")
+    return F.coalesce(braced & is_single_json_value(stripped), F.lit(False))
 
 
 def kv_pairs(stripped: Column) -> Column:

@@ -75,6 +75,23 @@ def test_salvage_json(spark):
     assert _apply(spark, salvage_json, values) == ['{"a": 1}', None, None, '{"a": {"b": 2}}', None]
 
 
+def test_json_object_check_agrees_with_python(spark):
+    import json
+
+    from billfold.functions.columns import is_json_object
+
+    values = ['{"a": 1}', "{}", '{"a": 1}}', '{"a": 1} x }', '{"a": "}"} tail }', '{"a": 1},{"b": 2}',
+              '{"a": [1, {"b": "]"}]}', "[1]", '"text"', "{'a': 1}", ""]
+
+    def python(v):
+        try:
+            return isinstance(json.loads(v), dict)
+        except ValueError:
+            return False
+
+    assert _apply(spark, is_json_object, values) == [python(v) for v in values]
+
+
 def _brute_lcs(a, b):
     prev = [0] * (len(b) + 1)
     for ca in a:
