@@ -81,12 +81,31 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return total
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    """Which bytes lie in an ASCII range."""
+    return data - np.uint8(ord(first)) <= np.uint8(ord(last) - ord(first))
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """ASCII letters in lower case."""
+    return data + between(data, "A", "Z") * np.uint8(32)
+
+
+def letters(data: np.ndarray) -> np.ndarray:
+    """ASCII lower-case letters and digits, and every byte of other characters."""
+    return between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
+
+
+def split_words(
+    data: np.ndarray, bounds: np.ndarray, blank: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the range of words of each text.
 
-    Blanks and the five ASCII controls from tab to carriage return separate words.
+    ``blank`` marks the bytes between words: by default blanks and the five
+    ASCII controls from tab to carriage return.
     """
-    blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    if blank is None:
+        blank = (data == 0x20) | between(data, "\t", "\r")
     start, end = ~blank, ~blank
     start[1:] &= blank[:-1]
     end[:-1] &= blank[1:]
