@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.llm import languages
+from billfold.llm.contamination import find_benchmark_overlaps
 from billfold.llm.licenses import scan_licenses
+from billfold.llm.near_copies import group_near_copies
+from billfold.llm.near_vectors import link_near_vectors
 from billfold.llm.packing import pack_documents
 from billfold.llm.repeated_bytes import remove_repeated_bytes
 from billfold.llm.repeated_passages import remove_repeated_passages
@@ -73,3 +77,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         F.when(F.col("score") >= THRESHOLD, 1).otherwise(0).alias("predicted"),
     )
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return link_near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and which one of each is kept."""
+    return group_near_copies(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark."""
+    return find_benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    documents = _table(spark, tables_dir, "documents")
+    texts = documents.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    return languages.identify_languages(texts, languages.fit_on_sample(texts))
