@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.textarrays import fold_case, text_chunks
+from billfold.llm.textarrays import between, fold_case, text_chunks
 from billfold.storage import new_run_dir, write_parquet
 
 TRAINING_TEXTS = 4_000
@@ -37,10 +37,16 @@ _BUCKETS = 1 << 15
 
 
 def _strings(data: np.ndarray) -> np.ndarray:
-    """Hashed three-byte strings, lower case; the last two of a chunk are padding."""
-    folded = np.append(fold_case(data), np.zeros(2, np.uint8)).astype(np.uint32)
+    """Hashed three-byte strings, lower case; 0 where one holds anything but letters and blanks.
+
+    The last two of a chunk are padding.
+    """
+    folded = np.append(fold_case(data), np.zeros(2, np.uint8))
+    spoken = between(folded, "a", "z") | (folded >= 0x80) | (folded == 0x20)
+    spoken = spoken[:-2] & spoken[1:-1] & spoken[2:]
+    folded = folded.astype(np.uint32)
     joined = folded[:-2] << np.uint32(16) | folded[1:-1] << np.uint32(8) | folded[2:]
-    return (joined * np.uint32(0x9E3779B1)) >> np.uint32(17)
+    return np.maximum((joined * np.uint32(0x9E3779B1)) >> np.uint32(17), 1) * spoken
 
 
 @dataclass
@@ -86,10 +92,13 @@ def fit_on_sample(texts: DataFrame, n_texts: int = TRAINING_TEXTS) -> LanguageMo
     sizes: dict[str, int] = {}
     for row in sample.mapInArrow(counted, "declared string, n long, counts binary").toLocalIterator():
         sizes[row.declared] = sizes.get(row.declared, 0) + row.n
-        counts[row.declared] = counts.get(row.declared, 0) + np.frombuffer(row.counts, np.int64)
+        counts[row.declared] = counts.get(row.declared, np.zeros(_BUCKETS, np.int64)) + np.frombuffer(row.counts, np.int64)
     languages = sorted(k for k, n in sizes.items() if 200 * n >= sum(sizes.values()) and k != UNDETERMINED)
+    for k in languages:
+        counts[k][0] = 0
     shares = [(counts[k] + 0.5) / (counts[k].sum() + 0.5 * _BUCKETS) for k in languages]
     odds = np.log(np.array(shares).reshape(len(languages), _BUCKETS) * _BUCKETS)
+    odds[:, 0] = 0  # numbers, addresses and the like speak for no language, nor against one
     return LanguageModel(languages, odds.astype(np.float32))
 
 

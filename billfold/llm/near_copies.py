@@ -12,8 +12,10 @@ too late to matter and are never drawn.
 Bands of the signature put similar texts into common buckets.  A bucket's texts
 are compared with its hub, the text that meets most others over all buckets,
 and with its smallest id, so a group of n texts costs n comparisons per bucket
-and not n squared.  Exact copies are grouped beforehand.  Compared texts are
-linked if the overlap of their multisets, counted in full, is large enough.
+and not n squared.  Where a bucket still holds several groups, random small
+parts of it are compared across groups, again and again until that finds no
+more links.  Exact copies are grouped beforehand.  Compared texts are linked if
+the overlap of their multisets, counted in full, is large enough.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 _CHUNK_BYTES = 1 << 19
 _TEXT_BITS = 20
+_PART = 8
 
 
 def shingle_bags(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +109,22 @@ def band_prints(times: np.ndarray) -> np.ndarray:
     return prints
 
 
+def _across_groups(members: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+    """Pairs of different groups that share a bucket, from random parts of about ``_PART`` texts."""
+    parts = F.ceil(F.col("n") / _PART)
+    placed = members.join(groups, "id", "left").select(
+        "bucket",
+        "id",
+        F.coalesce("component", "id").alias("component"),
+        F.pmod(F.xxhash64("id", "bucket", F.lit(number)), parts).alias("part"),
+    )
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = placed.join(mixed.select("bucket"), "bucket")
+    other = placed.select("bucket", "part", F.col("id").alias("b"), F.col("component").alias("other"))
+    pairs = placed.withColumnRenamed("id", "a").join(other, ["bucket", "part"]).where("a < b and component <> other")
+    return pairs.select("a", "b").distinct()
+
+
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document (doc_id, text): doc_id, class_id, n_links, kept.
 
@@ -161,14 +180,23 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(compared, "doc_id", "left_semi").mapInArrow(bags, "id long, bag array<int>")
     texts = write_parquet(texts.dropDuplicates(["id"]), f"{run}/bags")
-    both = pairs.join(texts.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b").join(
-        texts.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a"
-    )
-    common = F.size(F.array_intersect("bag_a", "bag_b"))
-    enough = common >= similarity * (F.size("bag_a") + F.size("bag_b") - common)
-    links = write_parquet(both.where(enough).select("a", "b"), f"{run}/links")
-
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b").join(
+            texts.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a"
+        )
+        common = F.size(F.array_intersect("bag_a", "bag_b"))
+        return both.where(common >= similarity * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b")
+
+    links = write_parquet(similar(pairs), f"{run}/links-0")
     groups = connected_components(links)
+    number = 0
+    while True:
+        number += 1
+        more = write_parquet(similar(_across_groups(members, groups, number)), f"{run}/links-{number}")
+        if more.isEmpty():
+            break
+        links = links.union(more).distinct()
+        groups = connected_components(links)
     n_links = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     grouped = (
         classes.select("id", "c0", "c1")
