@@ -12,9 +12,6 @@ from billfold.sources.files import box_listing, image_paths
 from billfold.sources.labels import LABEL_KEYS, label_table
 from billfold.sources.paths import stem
 
-# Largest mode table that is broadcast to every receipt.
-MAX_MODES = 64
-
 
 def null_truth() -> Column:
     return F.struct(*[F.lit(None).cast("string").alias(k) for k in LABEL_KEYS]).cast(TRUTH_STRUCT)
@@ -111,18 +108,15 @@ def compare_fields(paired: DataFrame, keys=("image_path",), predicted: str = "pr
 
 
 def mode_table(eval_modes: DataFrame) -> DataFrame:
-    """The evaluation modes, broadcast after checking their number."""
-    n = eval_modes.limit(MAX_MODES + 1).count()
-    if n > MAX_MODES:
-        raise ValueError(f"more than {MAX_MODES} evaluation modes")
-    return F.broadcast(eval_modes.select("mode", "position", "ocr_backend", "use_model"))
+    """The columns of the evaluation modes that plans need."""
+    return eval_modes.select("mode", "position", "ocr_backend", "use_model")
 
 
 def expand_modes(records: DataFrame, eval_modes: DataFrame, backends=BACKENDS) -> DataFrame:
     """Every record under every mode whose OCR backend is available.
 
-    Records fan out over the available backends and meet the broadcast mode
-    table in an equi-join on the backend.
+    Records fan out over the available backends and meet the mode table
+    in an equi-join on the backend.
     """
     modes = mode_table(eval_modes).where(F.col("ocr_backend").isin(*backends))
     fanned = records.select("receipt_id", F.explode(F.array(*[F.lit(b) for b in backends])).alias("ocr_backend"))

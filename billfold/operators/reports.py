@@ -144,3 +144,21 @@ def mode_disagreement(details: DataFrame) -> DataFrame:
         F.max(F.col("exact_match")).alias("any_exact"),
     )
     return agg.where((F.col("modes") >= 2) & (F.col("distinct_values") > 1))
+
+
+def field_mismatch_examples(details: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent wrong predictions per mode and field, with an example receipt.
+
+    A missed field is a null prediction.  Fields without a label don't count.
+    ``share`` is the pair's part of all mismatches of its mode and field.
+    """
+    wrong = details.where("not exact_match and ground_truth is not null")
+    key = ["mode", "field"]
+    pairs = wrong.groupBy(*key, "predicted", "ground_truth").agg(
+        F.count("*").alias("receipts"), F.min("image_path").alias("example_path")
+    )
+    order = [F.desc("receipts"), F.asc_nulls_first("predicted"), F.asc("ground_truth")]
+    top = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order))).where(F.col("rank") <= k)
+    return top.join(wrong.groupBy(*key).agg(F.count("*").alias("total")), key).select(
+        *key, "rank", "predicted", "ground_truth", "receipts", (F.col("receipts") / F.col("total")).alias("share"), "example_path"
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from billfold.operators.evaluate import compare_fields, first_records, mode_table, pair_dataset
 from billfold.operators.extract import extract_entities
 from billfold.plans.receipts import process_entities
-from billfold.schemas import BACKENDS, DETAIL_SCHEMA
+from billfold.schemas import DETAIL_SCHEMA
 from billfold.sources.model_log import usable_replies
 from billfold.sources.ocr_log import ocr_outcomes
 
@@ -31,8 +31,17 @@ class Evaluation:
     errors: DataFrame
 
 
-def mode_runs(records: DataFrame, outcomes: DataFrame, eval_modes: DataFrame, backends=BACKENDS) -> DataFrame:
-    """Records fanned out over backends and joined to their final OCR outcome."""
+def backends_of(eval_modes: DataFrame) -> list[str]:
+    """The OCR backends that the evaluation modes name."""
+    return sorted(r[0] for r in eval_modes.select("ocr_backend").distinct().collect())
+
+
+def mode_runs(records: DataFrame, outcomes: DataFrame, eval_modes: DataFrame, backends=None) -> DataFrame:
+    """Records fanned out over the modes' backends and joined to their final OCR outcome.
+
+    ``backends`` narrows the evaluation to some of them.
+    """
+    backends = backends or backends_of(eval_modes)
     fanned = records.select(
         "receipt_id", "image_path", "ground_truth", F.explode(F.array(*[F.lit(b) for b in backends])).alias("backend")
     )
@@ -75,7 +84,7 @@ def evaluate_modes(
     eval_modes: DataFrame,
     split: str = "test",
     limit: int | None = None,
-    backends=BACKENDS,
+    backends=None,
     keep_runs=None,
 ) -> Evaluation:
     """Details and errors of every mode for the records of a split.

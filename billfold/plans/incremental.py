@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from billfold.operators.evaluate import first_records, mode_table, pair_dataset
 from billfold.plans import evaluation as ev
-from billfold.schemas import BACKENDS, DETAIL_SCHEMA, ERROR_SCHEMA
+from billfold.schemas import DETAIL_SCHEMA, ERROR_SCHEMA
 from billfold.sinks.outputs import _exists
 from billfold.sources.files import image_paths, label_listing
 from billfold.sources.ocr_log import ocr_outcomes
@@ -41,6 +41,13 @@ def _staged(spark: SparkSession, df: DataFrame, path: str, chunks: int) -> DataF
     return spark.read.parquet(path)
 
 
+def _planned_chunks(spark: SparkSession, path: str, chunks: int) -> int:
+    """The number of chunks that the run started with, whatever a restart asks for."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        spark.range(chunks).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def resume_evaluation(
     spark: SparkSession,
     tables,
@@ -57,6 +64,7 @@ def resume_evaluation(
     ``stop_after`` ends the run after that many newly written chunks, as an
     interruption would.  Returns what ``run_dir`` holds.
     """
+    chunks = _planned_chunks(spark, f"{run_dir}/stage/plan", chunks)
     records = pair_dataset(tables.image_files, tables.label_files, tables.box_files, split)
     if limit is not None:
         records = records.join(first_records(records, limit).select("receipt_id"), "receipt_id", "left_semi")
@@ -89,7 +97,7 @@ def read_chunks(spark: SparkSession, run_dir: str) -> ev.Evaluation:
     return ev.Evaluation(details.select(*DETAIL_SCHEMA.fieldNames()), errors.select(*ERROR_SCHEMA.fieldNames()))
 
 
-def fingerprints(tables, split: str = "test", backends=BACKENDS) -> DataFrame:
+def fingerprints(tables, split: str = "test", backends=None) -> DataFrame:
     """One row per (mode, image_path) with a hash of everything its result depends on.
 
     The label an image pairs with is the greatest label path of its stem,
@@ -108,6 +116,7 @@ def fingerprints(tables, split: str = "test", backends=BACKENDS) -> DataFrame:
     log = tables.ocr_responses
     slim = log.withColumn("blocks", F.lit(None).cast(log.schema["blocks"].dataType))
     outcomes = ocr_outcomes(slim).select("image_path", F.col("backend").alias("ocr_backend"), "response_id", "status")
+    backends = backends or ev.backends_of(tables.eval_modes)
     modes = mode_table(tables.eval_modes).where(F.col("ocr_backend").isin(*backends))
     replies = usable_replies_ids(tables.model_replies)
     fanned = rec.select("*", F.explode(F.array(*[F.lit(b) for b in backends])).alias("ocr_backend")).join(

@@ -9,6 +9,8 @@ the session's shared checkpoint folder (see :mod:`billfold.storage`).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,9 +142,7 @@ def _details(t: Tables, split: str = "test", limit: int | None = None) -> DataFr
 
 
 def _mode_names(t: Tables) -> list[str]:
-    rows = t.eval_modes.select("mode", "position").limit(_evaluate.MAX_MODES + 1).collect()
-    if len(rows) > _evaluate.MAX_MODES:
-        raise ValueError("too many evaluation modes")
+    rows = t.eval_modes.select("mode", "position").collect()
     return [r["mode"] for r in sorted(rows, key=lambda r: (r["position"], r["mode"]))]
 
 
@@ -736,16 +736,17 @@ def box_evaluation(t: Tables, split: str = "test") -> tuple[DataFrame, DataFrame
     return details.select(F.lit("box").alias("mode"), *details.columns), errors
 
 
+def field_mismatch_examples(spark: SparkSession, tables_dir: str, split: str = "test", k: int = 10) -> DataFrame:
+    """What the rules get wrong most often, per mode and field."""
+    return _reports.field_mismatch_examples(_details(Tables(spark, tables_dir), split), k)
+
+
 # ---------------------------------------------------------------- model stages
 
 
-def recognize_images(spark: SparkSession, tables_dir: str, factory, split: str = "test") -> DataFrame:
-    """Run a caller's recognizer over the images of a split."""
-    images = _files.ingest_images(Tables(spark, tables_dir).image_files, split).select("image_path", "format")
-    with_content = images.join(
-        Tables(spark, tables_dir).image_files.select("image_path", "content"), "image_path"
-    )
-    return _inference.recognize_images(with_content, factory)
+def recognize_images(spark: SparkSession, tables_dir: str, factory) -> DataFrame:
+    """Run a caller's recognizer over every image of every split."""
+    return _inference.recognize_images(_files.image_contents(Tables(spark, tables_dir).image_files), factory)
 
 
 def complete_requests(spark: SparkSession, tables_dir: str, factory, split: str = "test") -> DataFrame:
@@ -755,7 +756,6 @@ def complete_requests(spark: SparkSession, tables_dir: str, factory, split: str
 
 
 __all__ = [name for name in dir() if not name.startswith("_")]
-_ = (entity_struct, ENTITY_COLUMNS, stem)
 
 
 # ---------------------------------------------------------------- restartable and incremental runs
@@ -803,7 +803,8 @@ def incremental_evaluation(spark: SparkSession, tables_dir: str, split: str = "t
     t = Tables(spark, tables_dir)
     if cutoff is None:
         span = t.ocr_responses.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).collect()[0]
-        cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2
+        # An empty log means that nothing has arrived yet.
+        cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2 if span["lo"] else datetime(1970, 1, 1)
     run = new_run_dir(spark, "incremental_evaluation")
     early = CutoffTables(t, cutoff)
     first = _evaluation_of(early, split)

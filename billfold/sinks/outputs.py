@@ -37,7 +37,8 @@ def _csv_reader(spark: SparkSession, schema: T.StructType):
 
 
 def _csv_writer(df: DataFrame):
-    return df.write.mode("overwrite").option("header", "true").option("escape", '"')
+    keep_blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return df.write.mode("overwrite").option("header", "true").option("escape", '"').options(**keep_blanks)
 
 
 def write_results(results: DataFrame, out_dir: str) -> DataFrame:

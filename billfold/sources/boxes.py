@@ -25,7 +25,7 @@ def box_lines_array(text: Column, keep_blank: bool = False) -> Column:
         parts = F.transform(F.split(line, ",", -1), strip_ws)
         coords = F.slice(parts, 1, 8)
         ok = (F.size(parts) >= 9) & F.forall(coords, lambda p: p.rlike(NUMBER))
-        text_part = strip_ws(F.array_join(F.slice(parts, 9, 1_000_000_000), ","))
+        text_part = strip_ws(F.array_join(F.slice(parts, F.lit(9), F.size(parts)), ","))
         xy = [F.when(ok, parts.getItem(i).try_cast("double")) for i in range(8)]
         bbox = F.array(*[F.array(xy[2 * i], xy[2 * i + 1]) for i in range(4)])
         return F.struct(

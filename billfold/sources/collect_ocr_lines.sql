@@ -28,9 +28,9 @@ checked AS (
     SELECT *,
            CASE WHEN error IS NOT NULL THEN error
                 WHEN backend = 'multimodal' AND span IS NULL
-                    THEN 'No JSON object found in multimodal OCR response'
+                    THEN 'transcript reply holds no JSON object'
                 WHEN backend = 'multimodal' AND coalesce(json_type(valid_span) <> 'OBJECT', true)
-                    THEN 'Invalid JSON in multimodal OCR response'
+                    THEN 'transcript reply holds malformed JSON'
            END AS failure
     FROM valid
 ),

@@ -78,13 +78,20 @@ def ingest_images(image_files: DataFrame, split: str = "test", check_split: bool
         stem("image_path").alias("stem"),
         F.when(ext == "jpg", F.lit("jpeg")).otherwise(ext).alias("format"),
         F.col("length").cast("bigint").alias("length"),
-        (F.coalesce(F.octet_length("content"), F.lit(0)) > 0).alias("readable"),
+        (F.coalesce("length", F.lit(0)) > 0).alias("readable"),
     )
     if check_split and not _has_rows(image_files.where(F.col("image_path").startswith(f"{split}/"))):
         raise SplitNotFound(f"split not found: {split}")
     return images
 
 
+def image_contents(image_files: DataFrame) -> DataFrame:
+    """Path, format and bytes of the receipt images of all splits, in one scan."""
+    ext = extension("image_path")
+    images = image_files.where(F.col("image_path").rlike("^[^/]+/img/") & ext.isin(*IMAGE_EXTENSIONS))
+    return images.select("image_path", F.when(ext == "jpg", F.lit("jpeg")).otherwise(ext).alias("format"), "content")
+
+
 def image_paths(image_files: DataFrame, split: str = "test") -> DataFrame:
     """Just the keys of :func:`ingest_images`, without touching content."""
     ext = extension("image_path")

@@ -18,9 +18,9 @@ from billfold.schemas import LINES
 
 PAIR = ("image_path", "backend")
 
-NO_JSON_ERROR = "No JSON object found in multimodal OCR response"
-BAD_JSON_ERROR = "Invalid JSON in multimodal OCR response"
-TRANSCRIPT_SCHEMA = "struct<lines: array<struct<text: string>>>"
+NO_JSON_ERROR = "transcript reply holds no JSON object"
+BAD_JSON_ERROR = "transcript reply holds malformed JSON"
+TRANSCRIPT_SCHEMA = "struct<lines: array<string>>"
 
 
 def _winner_order() -> Column:
@@ -42,11 +42,14 @@ def detector_lines(blocks: Column) -> Column:
 
 
 def transcript_lines(json_text: Column) -> Column:
-    """Lines of a `{"lines": [{"text": ...}]}` transcript: trimmed, blanks dropped."""
+    """Lines of a `{"lines": [{"text": ...}]}` transcript: trimmed, blanks dropped.
+
+    Each element is read on its own; one without a text counts as blank.
+    """
     parsed = F.from_json(json_text, TRANSCRIPT_SCHEMA, {"allowSingleQuotes": "false"})
     texts = F.transform(
         F.coalesce(parsed["lines"], F.array()),
-        lambda e: strip_ws(F.coalesce(e["text"], F.lit(""))),
+        lambda e: strip_ws(F.coalesce(F.get_json_object(e, "$.text"), F.lit(""))),
     )
     return F.transform(
         F.filter(texts, lambda t: t != ""),

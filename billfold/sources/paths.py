@@ -40,5 +40,7 @@ def split_of(path) -> Column:
 
 def decode_text(content) -> Column:
     """UTF-8 text of raw bytes with every invalid byte sequence removed."""
-    repaired = F.make_valid_utf8(_col(content).cast("string"))
-    return F.coalesce(F.replace(repaired, F.lit("\ufffd"), F.lit("")), F.lit(""))
+    # U+FFFD marks what was invalid; characters that were U+FFFD all along sit out as a noncharacter.
+    kept = F.replace(_col(content).cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    repaired = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
+    return F.coalesce(F.replace(repaired, F.lit("\ufdd0"), F.lit("\ufffd")), F.lit(""))

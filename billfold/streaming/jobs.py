@@ -26,10 +26,15 @@ from billfold.streaming.changelog import Changelog
 
 
 def _read_stream(spark: SparkSession, source_dir: str, file_name: str, schema: T.StructType, max_files: int | None):
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+    """Stream a table, stored as one file or as a folder of part files.
+
+    A streaming source wants a folder or a pattern; the last letter in
+    brackets makes the table's own path a pattern that matches only itself.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{file_name[:-1]}[{file_name[-1]}]")
 
 
 def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
@@ -103,7 +108,7 @@ def stream_ocr_health(
     """
     schema = schema or spark.read.parquet(f"{source_dir}/{file_name}").schema
     stream = _read_stream(spark, source_dir, file_name, schema, max_files_per_trigger).select(
-        "response_id", "image_path", "backend", F.date_trunc("hour", "received_at").alias("hour"), "error"
+        "response_id", "image_path", "backend", F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600).alias("hour"), "error"
     )
     attempts = stream.dropDuplicates(["response_id"]).groupBy("hour", "backend").agg(
         F.count(F.lit(1)).alias("attempts"), F.count("error").alias("failures")
