@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm.rows import carried
+from billfold.llm.sketch import filter_of, passes
 from billfold.llm.textarrays import (
     U64,
     fold_case,
@@ -34,7 +35,6 @@ MASKS = ("110110110110", "101101101101", "011011011011")
 SPAN = len(MASKS[0])
 #: Words that a stretch must have to count as an overlap.
 MIN_WORDS = 15
-_FILTER_BITS = 1 << 26
 _REPLACED = -4  # against +1 for an equal word: at most one in five
 
 
@@ -56,12 +56,12 @@ def _seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(seeds), np.tile(starts, len(MASKS))
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], key: str, passes=lambda seeds: slice(None)) -> Iterator[pa.RecordBatch]:
+def _seed_rows(batches: Iterator[pa.RecordBatch], key: str, chosen=lambda seeds: slice(None)) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, bounds in text_chunks(batch, "text"):
             words, of_text = _words(data, bounds)
             seeds, starts = _seeds(words, of_text)
-            kept = passes(seeds)
+            kept = chosen(seeds)
             seeds, starts = seeds[kept], starts[kept]
             text = np.searchsorted(of_text, starts, side="right") - 1
             keys = batch.column(key).take(pa.array(row + text))
@@ -85,16 +85,10 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: in
 
     item_seeds = items.mapInArrow(lambda b: _seed_rows(b, "item_id"), f"seed long, item_id {types['item_id']}, at long")
     item_seeds = item_seeds.withColumnRenamed("at", "item_at").distinct()
-    bit = F.pmod("seed", F.lit(_FILTER_BITS))
-    filled = item_seeds.groupBy(F.floor(bit / 8).alias("byte")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(seed, {_FILTER_BITS}) % 8 as int))")).alias("bits"))
-    known = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
-    for row in filled.toLocalIterator():
-        known[row.byte] = row.bits
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared = filter_of(item_seeds.select(F.col("seed").alias("key")))
 
     def listed(seeds: np.ndarray) -> np.ndarray:
-        bits = seeds % U64(_FILTER_BITS)
-        return (shared.value[bits >> U64(3)] >> (bits & U64(7)).astype(np.uint8)) & 1 == 1
+        return passes(shared.value, seeds.view(np.int64))
 
     hits = docs.mapInArrow(lambda b: _seed_rows(b, "doc_id", listed), f"seed long, doc_id {types['doc_id']}, at long")
     aligned = hits.join(item_seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

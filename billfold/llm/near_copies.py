@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm.components import connected_components
+from billfold.llm.sketch import filter_of, passes
 from billfold.llm.textarrays import (
     U64,
     mix,
@@ -164,8 +165,12 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     pairs = with_hub.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     pairs = write_parquet(pairs.distinct(), f"{run}/pairs")
 
+    # A filter of the compared ids spares the texts a shuffle; the few others that it passes do no harm.
+    compared = filter_of(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("key")).distinct())
+
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(compared.value, batch.column("key").to_numpy())))
             for row, end, data, bounds in text_chunks(batch, "text", _CHUNK_BYTES):
                 text, shingles, counts = shingle_bags(data, bounds)
                 # The n-th occurrence of a shingle is an element of its own, so bags compare as sets.
@@ -177,8 +182,8 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
                     ["id", "bag"],
                 )
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(compared, "doc_id", "left_semi").mapInArrow(bags, "id long, bag array<int>")
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    texts = hashed.mapInArrow(bags, "id long, bag array<int>")
     texts = write_parquet(texts.dropDuplicates(["id"]), f"{run}/bags")
     def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b").join(

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billfold.llm.textarrays import U64, text_chunks
 
@@ -37,6 +38,22 @@ def occurs_twice(sketch: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (next(bits) & next(bits) & 1).astype(bool)
 
 
+def filter_of(keys: DataFrame, n_bytes: int = 8 << 20) -> Broadcast:
+    """Broadcast a filter of fixed size that passes every hash in ``keys`` (column key) and few others."""
+    bit = F.pmod("key", F.lit(8 * n_bytes))
+    filled = keys.select(F.floor(bit / 8).alias("byte"), F.expr(f"shiftleft(1, cast(pmod(key, {8 * n_bytes}) % 8 as int))").alias("bit"))
+    bits = np.zeros(n_bytes, dtype=np.uint8)
+    for row in filled.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
+        bits[row.byte] = row.bits
+    return keys.sparkSession.sparkContext.broadcast(bits)
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which signed 64-bit hashes the filter passes."""
+    place = keys % np.int64(8 * len(bits))
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def sketch_repeats(
     docs: DataFrame,
     column: str,
