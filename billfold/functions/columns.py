@@ -139,9 +139,34 @@ def is_single_json_value(c) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(c), F.lit("]"))) == 1, F.lit(False))
 
 
+# Everything up to the next number outside strings, then that number.
+BARE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*)'
+
+
+def quote_numbers(c) -> Column:
+    """JSON text with every number in quotes, so that parsing keeps its digits as written."""
+    return F.regexp_replace(_col(c), BARE_NUMBER, '$1"$2"')
+
+
+def last_entry(entries: Column, key: str) -> Column:
+    """Value of the last map entry under ``key``, or null."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
+def _last_of_repeated_keys(c: Column) -> Column:
+    """A JSON object as a variant, each repeated key with its last value."""
+    entries = F.map_entries(F.from_json(c, "map<string,variant>", {"allowSingleQuotes": "false"}))
+    keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"])
+    return F.to_variant_object(F.map_from_arrays(keys, last))
+
+
 def json_object_variant(c) -> Column:
-    """The text as a variant when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(_col(c))
+    """The text as a variant when it is exactly one JSON object, else null.
+
+    The variant parser refuses objects with repeated keys; those are read entry by entry.
+    """
+    v = F.coalesce(F.try_parse_json(_col(c)), _last_of_repeated_keys(_col(c)))
     return F.when(F.schema_of_variant(v).startswith("OBJECT<") & is_single_json_value(c), v)
 
 

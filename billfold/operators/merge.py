@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.columns import json_object_variant, normalize_whitespace, salvage_json
+from billfold.functions.columns import json_object_variant, last_entry, normalize_whitespace, quote_numbers, salvage_json
+from billfold.operators.correct import correct_entities
 from billfold.schemas import FIELDS, NOTES
 
 FILL_FIELDS = ("vendor_name", "receipt_number", "address")
@@ -35,20 +36,24 @@ def _falsy(v: Column, path: str) -> Column:
     kind = _kind(v, path)
     as_text = F.try_variant_get(v, F.lit(path), "string")
     as_num = F.try_variant_get(v, F.lit(path), "double")
+    value = F.to_json(F.try_variant_get(v, F.lit(path), "variant"))
     return (
         kind.isNull()
         | (kind == "VOID")
         | ((kind == "STRING") & (as_text == ""))
         | ((kind == "BOOLEAN") & (as_text == "false"))
         | (kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)") & (as_num == 0))
-        | kind.isin("ARRAY<VOID>", "OBJECT<>")
+        | (value == "[]")
+        | (value == "{}")
     )
 
 
-def _as_text(v: Column, path: str) -> Column:
-    kind = _kind(v, path)
-    value = F.try_variant_get(v, F.lit(path), "variant")
-    return F.when(kind == "STRING", F.try_variant_get(v, F.lit(path), "string")).otherwise(F.to_json(value))
+def _as_text(v: Column, written: Column, field: str) -> Column:
+    """A reply value as text; numbers as the reply wrote them."""
+    kind = _kind(v, f"$.{field}")
+    value = F.try_variant_get(v, F.lit(f"$.{field}"), "variant")
+    nested = kind.startswith("ARRAY<") | kind.startswith("OBJECT<")
+    return F.when(nested, F.to_json(value)).otherwise(last_entry(written, field))
 
 
 def fill_missing_fields(entities: DataFrame, reply_col: str = "fill_reply") -> DataFrame:
@@ -61,16 +66,17 @@ def fill_missing_fields(entities: DataFrame, reply_col: str = "fill_reply") -> D
     The parsed reply and each field's JSON type are computed once, in their
     own projection, and only then compared.
     """
-    parsed = entities.withColumn("_fv", reply_variant(F.col(reply_col)))
+    written = F.map_entries(F.from_json(quote_numbers(salvage_json(F.col(reply_col))), "map<string,string>"))
+    parsed = entities.withColumns({"_fv": reply_variant(F.col(reply_col)), "_fw": written})
     staged = parsed.withColumns(
         {f"_fk_{f}": _falsy(F.col("_fv"), f"$.{f}") for f in FILL_FIELDS}
-        | {f"_ft_{f}": _as_text(F.col("_fv"), f"$.{f}") for f in FILL_FIELDS}
+        | {f"_ft_{f}": _as_text(F.col("_fv"), F.col("_fw"), f) for f in FILL_FIELDS}
     )
     updates = {}
     for f in FILL_FIELDS:
         take = F.col("_fv").isNotNull() & (F.col(f).isNull() | (F.col(f) == "")) & ~F.col(f"_fk_{f}")
         updates[f] = F.when(take, normalize_whitespace(F.col(f"_ft_{f}"))).otherwise(F.col(f))
-    temp = ["_fv", reply_col] + [f"_fk_{f}" for f in FILL_FIELDS] + [f"_ft_{f}" for f in FILL_FIELDS]
+    temp = ["_fv", "_fw", reply_col] + [f"_fk_{f}" for f in FILL_FIELDS] + [f"_ft_{f}" for f in FILL_FIELDS]
     return staged.withColumns(updates).drop(*temp)
 
 
@@ -149,3 +155,28 @@ def with_reply_outcome(df: DataFrame, task_col: str = "task", reply_col: str = "
         .otherwise("usable")
     )
     return staged.withColumn("outcome", outcome).drop("_rv", "_rok")
+
+
+def _words(text: Column) -> Column:
+    """Runs of letters and runs of digits, lower-cased; commas inside numbers don't part them."""
+    joined = F.regexp_replace(text, r"(?<=\p{Nd}),(?=\p{Nd})", "")
+    return F.regexp_extract_all(F.lower(joined), F.lit(r"(\p{L}+|\p{Nd}+)"), F.lit(1))
+
+
+def unsupported_model_values(entities: DataFrame) -> DataFrame:
+    """Values that model replies put into receipts although the receipt's text lacks some of their words.
+
+    ``entities`` has the rule fields, raw_text, fill_reply and correction_reply
+    per image_path and mode.  Dates and times aren't judged, since models may
+    write them in another form.
+    """
+    fields = [f for f in FIELDS if f not in ("date", "time")]
+    found = entities.withColumn("found", F.struct(*FIELDS))
+    ruled = correct_entities(found).withColumn("ruled", F.struct(*FIELDS)).withColumns({f: F.col(f"found.{f}") for f in FIELDS})
+    final = apply_corrections(correct_entities(fill_missing_fields(ruled, "fill_reply")), "correction_reply")
+    values = F.array(
+        *[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), F.col(f"ruled.{f}").alias("by_rule")) for f in fields]
+    )
+    changed = final.select("image_path", "mode", "raw_text", F.inline(values)).where("value <> '' and not (value <=> by_rule)")
+    missing = F.array_sort(F.array_except(_words(F.col("value")), _words(F.coalesce("raw_text", F.lit("")))))
+    return changed.select("image_path", "mode", "field", "value", missing.alias("missing_words")).where(F.size("missing_words") > 0)

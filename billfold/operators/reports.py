@@ -146,6 +146,93 @@ def mode_disagreement(details: DataFrame) -> DataFrame:
     return agg.where((F.col("modes") >= 2) & (F.col("distinct_values") > 1))
 
 
+def confidence_calibration(details: DataFrame, confidences: DataFrame) -> DataFrame:
+    """Exact accuracy per mode and percent of OCR confidence.
+
+    ``confidences`` holds one mean_confidence per (mode, image_path).  Receipts
+    without lines have none and form a band of their own.
+    """
+    percent = F.floor(F.col("mean_confidence").cast("decimal(12,6)") * 100).cast("int")
+    return (
+        details.join(confidences.select("mode", "image_path", percent.alias("confidence_percent")), ["mode", "image_path"])
+        .groupBy("mode", "confidence_percent")
+        .agg(
+            F.count_distinct("image_path").alias("num_records_evaluated"),
+            F.count("*").alias("num_field_rows"),
+            _rate("exact_match").alias("exact_match_accuracy"),
+        )
+    )
+
+
+def _mode_pairs(eval_modes: DataFrame) -> DataFrame:
+    """Pairs of modes that differ in the OCR backend or in the use of the model, but not in both."""
+    new = eval_modes.select([F.col(c).alias(f"new_{c}") for c in ("mode", "position", "ocr_backend", "use_model")])
+    model = eval_modes.join(new, F.col("ocr_backend") == F.col("new_ocr_backend")).where("not use_model and new_use_model")
+    in_order = F.struct("position", "mode") < F.struct("new_position", "new_mode")
+    ocr = eval_modes.join(new, F.col("use_model") == F.col("new_use_model")).where(in_order & F.expr("ocr_backend <> new_ocr_backend"))
+    names = [F.col("mode").alias("base_mode"), "new_mode"]
+    return model.select(F.lit("model").alias("setting"), *names).union(ocr.select(F.lit("ocr").alias("setting"), *names))
+
+
+def improvement_sources(details: DataFrame, eval_modes: DataFrame) -> DataFrame:
+    """What a better OCR backend and what the model change per field.
+
+    Modes that differ in one setting are compared over the receipts that both evaluated.
+    """
+    roles = F.array(
+        F.struct(F.col("base_mode").alias("mode"), F.lit(False).alias("is_new")),
+        F.struct(F.col("new_mode").alias("mode"), F.lit(True).alias("is_new")),
+    )
+    roles = _mode_pairs(eval_modes).select("*", F.inline(roles))
+    key = ["setting", "base_mode", "new_mode", "field"]
+    is_new = F.col("is_new")
+    both = (
+        details.join(roles, "mode")
+        .groupBy(*key, "image_path")
+        .agg(
+            F.count("*").alias("n"),
+            F.bool_or(~is_new & F.col("exact_match")).alias("base"),
+            F.bool_or(is_new & F.col("exact_match")).alias("new"),
+            F.max(F.when(~is_new, F.col("fuzzy_score"))).alias("base_fuzzy"),
+            F.max(F.when(is_new, F.col("fuzzy_score"))).alias("new_fuzzy"),
+        )
+        .where("n = 2")
+    )
+    return both.groupBy(*key).agg(
+        F.count("*").alias("receipts"),
+        F.count_if(F.expr("new and not base")).alias("fixed"),
+        F.count_if(F.expr("base and not new")).alias("broken"),
+        _rate("base").alias("base_accuracy"),
+        _rate("new").alias("new_accuracy"),
+        F.avg("base_fuzzy").alias("base_fuzzy"),
+        F.avg("new_fuzzy").alias("new_fuzzy"),
+    )
+
+
+def compare_evaluations(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per mode and field, how accuracy changed between the details of two evaluations."""
+    columns = ["mode", "field", "image_path", "exact_match"]
+    runs = before.select(*columns, F.lit(1).alias("old"), F.lit(0).alias("new")).union(
+        after.select(*columns, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    hit = F.col("exact_match").cast("int")
+    receipts = runs.groupBy("mode", "field", "image_path").agg(
+        F.sum("old").alias("old"),
+        F.sum("new").alias("new"),
+        F.sum(F.col("old") * hit).alias("old_hits"),
+        F.sum(F.col("new") * hit).alias("new_hits"),
+    )
+    in_both = F.expr("old > 0 and new > 0")
+    return receipts.groupBy("mode", "field").agg(
+        F.sum("old").alias("receipts_before"),
+        F.sum("new").alias("receipts_after"),
+        F.try_divide(F.sum("old_hits"), F.sum("old")).alias("accuracy_before"),
+        F.try_divide(F.sum("new_hits"), F.sum("new")).alias("accuracy_after"),
+        F.count_if(in_both & F.expr("old_hits = 0 and new_hits > 0")).alias("fixed"),
+        F.count_if(in_both & F.expr("old_hits > 0 and new_hits = 0")).alias("broken"),
+    )
+
+
 def field_mismatch_examples(details: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent wrong predictions per mode and field, with an example receipt.
 

@@ -23,6 +23,7 @@ from billfold.operators import evaluate as _evaluate
 from billfold.operators import extract as _extract
 from billfold.operators import inference as _inference
 from billfold.operators import merge as _merge
+from billfold.operators import ocr_quality as _ocr_quality
 from billfold.operators import reports as _reports
 from billfold.operators import review as _review
 from billfold.plans import evaluation as _evaluation
@@ -506,12 +507,8 @@ def evaluation_reports(spark: SparkSession, tables_dir: str, split: str = "test"
 
 def read_metrics(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
     """Write an evaluation, then reload its details from the CSV files."""
-    t = Tables(spark, tables_dir)
-    run, details, errors = _materialized_evaluation(spark, t, "read_metrics", split, None)
-    summary = _stored_summary(details, run)
-    _outputs.write_mode_tables(details, summary, run)
-    _outputs.write_errors(errors, run)
-    _outputs.write_reports(_report_tables(details, t, summary), run)
+    run = new_run_dir(spark, "read_metrics")
+    save_evaluation(Tables(spark, tables_dir), run, split)
     return _outputs.read_metrics(spark, run)["details"]
 
 
@@ -741,6 +738,64 @@ def field_mismatch_examples(spark: SparkSession, tables_dir: str, split: str = "
     return _reports.field_mismatch_examples(_details(Tables(spark, tables_dir), split), k)
 
 
+def confidence_calibration(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """How often fields are right at each OCR confidence, to choose the threshold for uncertain fields."""
+    t = Tables(spark, tables_dir)
+    runs = f"{new_run_dir(spark, 'confidence_calibration')}/runs"
+    details = _evaluation_of(t, split, keep_runs=lambda found: write_parquet(found, runs)).details
+    confidences = spark.read.parquet(runs).where("status = 'ok'").select(
+        "image_path", F.col("backend").alias("ocr_backend"), _extract.mean_confidence(F.col("lines")).alias("mean_confidence")
+    )
+    return _reports.confidence_calibration(details, confidences.join(t.eval_modes.select("mode", "ocr_backend"), "ocr_backend"))
+
+
+def improvement_sources(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """What the better OCR and what the model contribute to each field."""
+    t = Tables(spark, tables_dir)
+    return _reports.improvement_sources(_details(t, split), t.eval_modes)
+
+
+def unsupported_model_values(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """Values from model replies that the recognized text doesn't support."""
+    return _merge.unsupported_model_values(_model_entities(Tables(spark, tables_dir), split, None))
+
+
+def ocr_retry_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long images take from their first recognition attempt to their last success."""
+    return _ocr_quality.retry_latency(Tables(spark, tables_dir).ocr_responses)
+
+
+def ocr_text_accuracy(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+    """How well each backend reads receipts that have a box file; totals per backend are written beside it."""
+    t = Tables(spark, tables_dir)
+    boxes = _boxes.read_box_receipts(t.box_files, split).select("box_path", F.col("lines").alias("reference"))
+    recognized = _log_receipts(t).withColumnRenamed("lines", "recognized")
+    receipts = _records(t, split).select("image_path", "box_path").join(boxes, "box_path").join(recognized, "image_path")
+    run = new_run_dir(spark, "ocr_text_accuracy")
+    accuracy = write_parquet(_ocr_quality.text_accuracy(receipts), f"{run}/receipts")
+    write_parquet(_ocr_quality.text_accuracy_totals(accuracy), f"{run}/totals")
+    return accuracy
+
+
+def save_evaluation(t: Tables, out_dir: str, split: str = "test") -> None:
+    """Evaluate all modes and save details, errors and reports as CSV in ``out_dir``."""
+    spark = t.spark
+    run, details, errors = _materialized_evaluation(spark, t, "save_evaluation", split, None)
+    summary = _stored_summary(details, run)
+    _outputs.write_mode_tables(details, summary, out_dir)
+    _outputs.write_errors(errors, out_dir)
+    _outputs.write_reports(_report_tables(details, t, summary), out_dir)
+
+
+def compare_saved_evaluations(spark: SparkSession, before_dir: str, after_dir: str) -> DataFrame:
+    """What improved or broke between two saved evaluations; reads their files only.
+
+    A folder without a saved evaluation counts as an empty one.
+    """
+    before, after = (_outputs.read_metrics(spark, folder)["details"] for folder in (before_dir, after_dir))
+    return _reports.compare_evaluations(before, after)
+
+
 # ---------------------------------------------------------------- model stages
 
 
@@ -766,6 +821,7 @@ class CutoffTables:
 
     def __init__(self, tables: Tables, cutoff):
         self._t = tables
+        self.spark = tables.spark
         self._cutoff = cutoff
 
     def __getattr__(self, name: str) -> DataFrame:

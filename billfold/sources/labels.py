@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.columns import NOT_AFTER_WORD, NOT_BEFORE_WORD, is_single_json_value, split_lines, strip_ws
+from billfold.functions.columns import NOT_AFTER_WORD, NOT_BEFORE_WORD, is_single_json_value, quote_numbers, split_lines, strip_ws
 from billfold.schemas import FIELDS
 from billfold.sources.files import label_listing
 from billfold.sources.paths import decode_text, extension, split_of, stem
@@ -64,13 +64,21 @@ def parse_json_map(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", JSON_MAP_OPTIONS)
 
 
-def json_pairs(parsed: Column) -> Column:
+def json_pairs(parsed: Column, text: Column) -> Column:
     """Top-level key/value pairs of a parsed JSON object in document order.
 
     Strings are kept as they are, numbers and booleans in JSON form, nested
-    values as compact JSON.  Repeated keys are not yet resolved.
+    values as compact JSON.  A number whose shortest form would need an
+    exponent stays as written.  Repeated keys are not yet resolved.
     """
-    return F.transform(F.map_entries(parsed), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    written = F.map_entries(parse_json_map(quote_numbers(text)))
+
+    def pair(entry: Column, as_written: Column) -> Column:
+        exponent = entry["value"].rlike(r"^-?[0-9.]+E-?[0-9]+$")
+        value = F.when(exponent, as_written["value"]).otherwise(entry["value"])
+        return F.struct(entry["key"].alias("key"), value.alias("value"))
+
+    return F.zip_with(F.map_entries(parsed), written, pair)
 
 
 def is_object_text(stripped: Column, parsed: Column) -> Column:
@@ -155,7 +163,7 @@ def parsed_labels(label_files: DataFrame) -> DataFrame:
         "modified_at",
         "text",
         "label_format",
-        F.when(F.col("label_format") == "json_object", json_pairs(F.col("_json")))
+        F.when(F.col("label_format") == "json_object", json_pairs(F.col("_json"), F.col("text")))
         .when(F.col("label_format") == "key_value", kv_pairs(F.col("_stripped")))
         .alias("_raw_pairs"),
         F.when(F.col("label_format") == "free_text", free_text_lines(F.col("_stripped"))).alias("free_lines"),

@@ -67,3 +67,18 @@ def test_reply_outcomes(spark):
     df = spark.createDataFrame([(str(i), t, r) for i, (t, r) in enumerate(rows)], "k string, task string, reply string")
     got = [r["outcome"] for r in with_reply_outcome(df).orderBy("k").collect()]
     assert got == ["failed_call", "no_json", "usable", "rejected", "usable", "no_json", "no_json"]
+
+
+def test_replies_with_repeated_keys_and_long_numbers(spark):
+    # Made-up model replies for the test.
+    replies = [
+        '{"address": "x", "address": "y", "receipt_number": 100200.10}',
+        'so: {"receipt_number": 1e3, "address": [null]} done',
+        '{"address": "no. \\"5\\" 1.50", "receipt_number": -12345678.50}',
+    ]
+    out = _by_k(fill_missing_fields(_entities(spark, replies), "reply"))
+    assert [(r["receipt_number"], r["address"]) for r in out] == [
+        ("100200.10", "y"), ("1e3", "[null]"), ("-12345678.50", 'no. "5" 1.50')
+    ]
+    repeated = '{"total": "1", "total": "2", "tax": null}'
+    assert _by_k(apply_corrections(_entities(spark, [repeated]), "reply"))[0]["total"] == "2"

@@ -151,3 +151,12 @@ def test_latest_model_replies(spark):
     got = {r["image_path"]: r for r in latest_model_replies(df).collect()}
     assert got["i1"]["reply_id"] == 1 and got["i1"]["calls"] == 2 and got["i1"]["failed"] == 1
     assert got["i2"]["reply_id"] is None and got["i2"]["reply"] is None and got["i2"]["calls"] == 1
+
+
+def test_json_labels_keep_long_numbers_as_written(spark):
+    # A made-up label file.
+    text = b'{"total": 12345678.50, "Tax": 1.5, "no 7": "8.10", "items": [1, {"a": 2}], "paid": true}'
+    found = read_json_labels(_files(spark, "label_path", [("test/entities/a.json", text)])).orderBy("pos").collect()
+    assert [(r["key"], r["value"]) for r in found] == [
+        ("total", "12345678.50"), ("Tax", "1.5"), ("no 7", "8.10"), ("items", '[1,{"a":2}]'), ("paid", "true")
+    ]
