@@ -12,9 +12,9 @@ too late to matter and are never drawn.
 Bands of the signature put similar texts into common buckets.  A bucket's texts
 are compared with its hub, the text that meets most others over all buckets,
 and with its smallest id, so a group of n texts costs n comparisons per bucket
-and not n squared.  Where a bucket still holds several groups, random small
-parts of it are compared across groups, again and again until that finds no
-more links.  Exact copies are grouped beforehand.  Compared texts are linked if
+and not n squared.  Where a bucket still holds several groups, its texts are
+compared across groups: all of them if that takes few comparisons for each text,
+else random parts, again and again until that finds no more links.  Exact copies are grouped beforehand.  Compared texts are linked if
 the overlap of their multisets, counted in full, is large enough.
 """
 
@@ -46,7 +46,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 _CHUNK_BYTES = 1 << 19
 _TEXT_BITS = 20
-_PART = 8
+_PAIRS = 4
+_SLICE = 1000
 
 
 def shingle_bags(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,20 +111,42 @@ def band_prints(times: np.ndarray) -> np.ndarray:
     return prints
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, number: int) -> DataFrame:
-    """Pairs of different groups that share a bucket, from random parts of about ``_PART`` texts."""
-    parts = F.ceil(F.col("n") / _PART)
-    placed = members.join(groups, "id", "left").select(
-        "bucket",
-        "id",
-        F.coalesce("component", "id").alias("component"),
-        F.pmod(F.xxhash64("id", "bucket", F.lit(number)), parts).alias("part"),
+def _across_groups(members: DataFrame, groups: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different groups that share a bucket, and the mixed buckets with their number of parts.
+
+    A bucket whose groups make at most ``_PAIRS`` pairs for each of its texts is
+    one part: all its pairs across groups are returned.  Others are dealt at
+    random into as many parts as keep them to that number.
+    """
+    placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    size = F.col("size").cast("double")
+    mixed = sizes.groupBy("bucket").agg(
+        F.sum(size).alias("n"), F.sum(size * size).alias("squares"), F.max_by("component", "size").alias("largest"), F.count("*").alias("n_groups")
+    ).where("n_groups > 1")
+    parts = F.ceil((F.col("n") * F.col("n") - F.col("squares")) / 2 / (F.col("n") * _PAIRS))
+    mixed = mixed.select("bucket", "largest", parts.alias("parts"), F.ceil(F.col("n") / parts / _SLICE).alias("slices"))
+    part = F.pmod(F.xxhash64("id", "bucket", F.lit(number)), "parts").alias("part")
+    placed = placed.join(mixed, "bucket").select("*", part)
+    # Of two groups at least one isn't the bucket's largest: its texts go to every slice of the part.
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")
+    few = placed.where("component <> largest").select("bucket", "part", every, F.col("id").alias("x"), F.col("component").alias("one"))
+    other = placed.select(
+        "bucket", "part", F.pmod(F.xxhash64("id"), "slices").alias("slice"), F.col("id").alias("y"), F.col("component").alias("other")
     )
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("bucket"), "bucket")
-    other = placed.select("bucket", "part", F.col("id").alias("b"), F.col("component").alias("other"))
-    pairs = placed.withColumnRenamed("id", "a").join(other, ["bucket", "part"]).where("a < b and component <> other")
-    return pairs.select("a", "b").distinct()
+    pairs = few.join(other, ["bucket", "part", "slice"]).where("one <> other")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), mixed
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect."""
+    ends = links
+    for end in ("a", "b"):
+        of_end = groups.select(F.col("id").alias(end), F.col("component").alias("of"))
+        ends = ends.join(of_end, end, "left").withColumn(end, F.coalesce("of", end)).select("a", "b")
+    joined = connected_components(ends)
+    moved = groups.join(joined.select(F.col("id").alias("component"), F.col("component").alias("into")), "component", "left")
+    return moved.select("id", F.coalesce("into", "component").alias("component")).union(joined)
 
 
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -185,6 +208,7 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     hashed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
     texts = hashed.mapInArrow(bags, "id long, bag array<int>")
     texts = write_parquet(texts.dropDuplicates(["id"]), f"{run}/bags")
+
     def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("id").alias("b"), F.col("bag").alias("bag_b")), "b").join(
             texts.select(F.col("id").alias("a"), F.col("bag").alias("bag_a")), "a"
@@ -194,14 +218,18 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     links = write_parquet(similar(pairs), f"{run}/links-0")
     groups = connected_components(links)
-    number = 0
+    number, undone = 0, members
     while True:
         number += 1
-        more = write_parquet(similar(_across_groups(members, groups, number)), f"{run}/links-{number}")
+        across, mixed = _across_groups(undone, groups, number)
+        across = write_parquet(across, f"{run}/pairs-{number}")
+        more = write_parquet(similar(across), f"{run}/links-{number}")
         if more.isEmpty():
             break
         links = links.union(more).distinct()
-        groups = connected_components(links)
+        groups = write_parquet(_merged(groups, more), f"{run}/groups-{number}")
+        # Buckets of one part are done; only divided ones can hold further links.
+        undone = write_parquet(undone.join(mixed.where("parts > 1").select("bucket"), "bucket", "left_semi"), f"{run}/undone-{number}")
     n_links = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     grouped = (
         classes.select("id", "c0", "c1")
