@@ -18,7 +18,7 @@ from billfold.operators.extract import extract_entities
 from billfold.plans.receipts import process_entities
 from billfold.schemas import DETAIL_SCHEMA
 from billfold.sources.model_log import usable_replies
-from billfold.sources.ocr_log import ocr_outcomes
+from billfold.sources.ocr_log import ocr_outcomes, responses_of
 
 NO_RESPONSE = "no OCR response"
 
@@ -97,6 +97,7 @@ def evaluate_modes(
     if limit is not None:
         chosen = first_records(records, limit).select("receipt_id")
         records = records.join(chosen, "receipt_id", "left_semi")
+        ocr_responses = responses_of(ocr_responses, records)
     runs = mode_runs(records, ocr_outcomes(ocr_responses), eval_modes, backends)
     if keep_runs is not None:
         runs = keep_runs(runs)

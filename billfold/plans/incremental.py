@@ -5,7 +5,7 @@ writes each chunk's details and errors as its own committed folder; a
 restart skips every chunk whose folder is committed, so finished work is
 never redone and no row is written twice.
 
-``incremental_evaluation`` keeps, next to the details, a fingerprint of
+``update_evaluation`` keeps, next to the details, a fingerprint of
 each (mode, image) input: the image file's time, the chosen label file and
 its time, the final OCR response of the mode's backend and the usable model
 replies.  A later run recomputes only receipts whose fingerprint changed
@@ -16,14 +16,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from billfold.operators.evaluate import first_records, mode_table, pair_dataset
 from billfold.plans import evaluation as ev
 from billfold.schemas import DETAIL_SCHEMA, ERROR_SCHEMA
 from billfold.sinks.outputs import _exists
 from billfold.sources.files import image_paths, label_listing
-from billfold.sources.ocr_log import ocr_outcomes
+from billfold.sources.ocr_log import ocr_outcomes, responses_of
 from billfold.sources.paths import stem
+from billfold.storage import new_run_dir, write_parquet
+from billfold.streaming.changelog import Changelog
+
+FINGERPRINT_SCHEMA = T.StructType(
+    [
+        T.StructField("mode", T.StringType()),
+        T.StructField("image_path", T.StringType()),
+        T.StructField("fingerprint", T.LongType()),
+    ]
+)
 
 
 def _chunk(col: str, chunks: int):
@@ -59,8 +70,8 @@ def resume_evaluation(
 ) -> ev.Evaluation:
     """Evaluate chunk by chunk into ``run_dir``, skipping committed chunks.
 
-    Records and final OCR outcomes are staged once, partitioned by chunk,
-    so the OCR log is reduced once however many chunks there are.
+    Records, their final OCR outcomes and the model replies are staged once,
+    partitioned by chunk, so each log is read once however many chunks there are.
     ``stop_after`` ends the run after that many newly written chunks, as an
     interruption would.  Returns what ``run_dir`` holds.
     """
@@ -69,7 +80,9 @@ def resume_evaluation(
     if limit is not None:
         records = records.join(first_records(records, limit).select("receipt_id"), "receipt_id", "left_semi")
     staged_records = _staged(spark, records, f"{run_dir}/stage/records", chunks)
-    staged_outcomes = _staged(spark, ocr_outcomes(tables.ocr_responses), f"{run_dir}/stage/outcomes", chunks)
+    outcomes = ocr_outcomes(responses_of(tables.ocr_responses, staged_records))
+    staged_outcomes = _staged(spark, outcomes, f"{run_dir}/stage/outcomes", chunks)
+    staged_replies = _staged(spark, tables.model_replies, f"{run_dir}/stage/replies", chunks)
     written = 0
     for k in range(chunks):
         target = f"{run_dir}/chunks/chunk={k}"
@@ -81,7 +94,7 @@ def resume_evaluation(
         outcomes = staged_outcomes.where(F.col("chunk") == k).drop("chunk")
         runs = ev.mode_runs(part, outcomes, tables.eval_modes)
         ok, errors = ev.quarantine_errors(runs, tables.eval_modes)
-        details = ev.score_runs(ok, tables.eval_modes, tables.model_replies)
+        details = ev.score_runs(ok, tables.eval_modes, staged_replies.where(F.col("chunk") == k).drop("chunk"))
         errors.write.mode("overwrite").parquet(f"{target}/errors")
         details.write.mode("overwrite").parquet(f"{target}/details")
         written += 1
@@ -140,7 +153,7 @@ def usable_replies_ids(model_replies: DataFrame) -> DataFrame:
     return ok.groupBy("image_path", "mode").agg(pick("fill").alias("fill_id"), pick("correction").alias("correction_id"))
 
 
-def evaluate_changed(tables, images: DataFrame, split: str = "test") -> ev.Evaluation:
+def evaluate_changed(tables, images: DataFrame, split: str, keep_runs) -> ev.Evaluation:
     """Details and errors for the given images only.
 
     Pairing is by stem and outcomes are per image, so the image, label and
@@ -152,24 +165,33 @@ def evaluate_changed(tables, images: DataFrame, split: str = "test") -> ev.Evalu
     labels = tables.label_files.join(stems, stem("label_path") == F.col("_stem"), "left_semi")
     boxes = tables.box_files.join(stems, stem("box_path") == F.col("_stem"), "left_semi")
     records = pair_dataset(changed, labels, boxes, split)
-    log = tables.ocr_responses.join(images, "image_path", "left_semi")
-    runs = ev.mode_runs(records, ocr_outcomes(log), tables.eval_modes)
+    log = responses_of(tables.ocr_responses, images)
+    runs = keep_runs(ev.mode_runs(records, ocr_outcomes(log), tables.eval_modes))
     ok, errors = ev.quarantine_errors(runs, tables.eval_modes)
     return ev.Evaluation(ev.score_runs(ok, tables.eval_modes, tables.model_replies), errors)
 
 
-def merge_evaluation(
-    stored: ev.Evaluation, stored_fp: DataFrame, tables, split: str = "test"
-) -> tuple[ev.Evaluation, DataFrame]:
-    """Recompute receipts whose fingerprint changed and merge them by key."""
-    new_fp = fingerprints(tables, split)
-    joined = new_fp.alias("n").join(stored_fp.alias("o"), ["mode", "image_path"], "full")
-    changed = joined.where(~F.col("n.fingerprint").eqNullSafe(F.col("o.fingerprint"))).select("mode", "image_path")
-    changed_images = changed.select("image_path").distinct()
-    fresh = evaluate_changed(tables, changed_images, split)
-    keep_details = stored.details.join(changed_images, "image_path", "left_anti").select(*DETAIL_SCHEMA.fieldNames())
-    keep_errors = stored.errors.join(changed_images, "image_path", "left_anti").select(*ERROR_SCHEMA.fieldNames())
-    return (
-        ev.Evaluation(keep_details.unionByName(fresh.details), keep_errors.unionByName(fresh.errors)),
-        new_fp,
+def update_evaluation(tables, state_dir: str, split: str = "test") -> ev.Evaluation:
+    """Bring the evaluation kept in ``state_dir`` up to date and return it.
+
+    Only receipts whose fingerprint changed are evaluated, and only their rows
+    are written.  The fingerprints come last, so an update that was cut short
+    is done again in full.
+    """
+    spark, receipt = tables.spark, ("mode", "image_path")
+    details = Changelog(f"{state_dir}/details", DETAIL_SCHEMA, (*receipt, "field"))
+    errors = Changelog(f"{state_dir}/errors", ERROR_SCHEMA, receipt)
+    known = Changelog(f"{state_dir}/fingerprints", FINGERPRINT_SCHEMA, receipt)
+    batch = known.next_batch(spark)
+    before = known.current(spark, batch).withColumnRenamed("fingerprint", "before")
+    both = fingerprints(tables, split).join(before, list(receipt), "full")
+    run = new_run_dir(spark, "changed_receipts")
+    changed = write_parquet(both.where(~F.col("fingerprint").eqNullSafe(F.col("before"))), f"{run}/fingerprints")
+    images = changed.select("image_path").distinct()
+    fresh = evaluate_changed(tables, images, split, keep_runs=lambda runs: write_parquet(runs, f"{run}/runs"))
+    details.replace(fresh.details, images, batch)
+    errors.replace(fresh.errors, images, batch)
+    known.write(changed.withColumn("deleted", F.col("fingerprint").isNull()), batch)
+    return ev.Evaluation(
+        details.current(spark).select(*DETAIL_SCHEMA.fieldNames()), errors.current(spark).select(*ERROR_SCHEMA.fieldNames())
     )

@@ -94,11 +94,12 @@ def _log_clean(t: Tables) -> DataFrame:
 def _assembled(
     t: Tables, split: str, backends=BACKENDS, all_splits: bool = False, only: DataFrame | None = None
 ) -> DataFrame:
-    """OCR lines and raw text per (image, backend); ``only`` limits the images by a semi-join."""
+    """OCR lines and raw text per (image, backend); ``only`` limits the images before the log is reduced."""
     images = _all_images(t.image_files) if all_splits else _files.image_paths(t.image_files, split)
     if only is not None:
         images = images.join(only.select("image_path"), "image_path", "left_semi")
-    ok = _ocr_log.ocr_outcomes(t.ocr_responses).where(
+    log = t.ocr_responses if only is None else _ocr_log.responses_of(t.ocr_responses, only)
+    ok = _ocr_log.ocr_outcomes(log).where(
         (F.col("status") == "ok") & F.col("backend").isin(*backends)
     )
     return images.select("image_path").join(ok.select("image_path", "backend", "lines"), "image_path").select(
@@ -249,8 +250,12 @@ def collect_ocr_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ocr_log.collect_ocr_lines(Tables(spark, tables_dir).ocr_responses)
 
 
-def latest_ocr_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ocr_log.latest_ocr_responses(Tables(spark, tables_dir).ocr_responses)
+def latest_ocr_responses(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Current outcome per image and backend; a later call with the same ``state_dir`` merges in new files only."""
+    from billfold.streaming import jobs as streams
+
+    state_dir = state_dir or new_run_dir(spark, "latest_ocr_responses")
+    return streams.stream_latest_responses(spark, tables_dir, state_dir, file_name="ocr_responses.parquet")
 
 
 def latest_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,16 +440,20 @@ def answer_questions(
     return _review.answer_questions(t.questions, results, threshold)
 
 
-def write_results(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    """Save full results as JSON per backend and return them read back."""
+def write_results(spark: SparkSession, tables_dir: str, split: str = "test", out_dir: str | None = None) -> DataFrame:
+    """Save full results as JSON per backend and return them read back.
+
+    Results written to the same ``out_dir`` again take the place of the earlier ones.
+    """
     results = _results(Tables(spark, tables_dir), split)
-    back = _outputs.write_results(results, new_run_dir(spark, "write_results"))
+    back = _outputs.write_results(results, out_dir or new_run_dir(spark, "write_results"))
     return back.select("stem", "ocr_backend", "image_path", "raw_text")
 
 
-def write_entities(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
+def write_entities(spark: SparkSession, tables_dir: str, split: str = "test", out_dir: str | None = None) -> DataFrame:
+    """Save the corrected fields as JSON per backend and return them read back; reruns as in ``write_results``."""
     results = _results(Tables(spark, tables_dir), split)
-    return _outputs.write_entities(results, new_run_dir(spark, "write_entities"))
+    return _outputs.write_entities(results, out_dir or new_run_dir(spark, "write_entities"))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -715,9 +724,11 @@ def ocr_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def process_box_receipts(spark: SparkSession, tables_dir: str, split: str = "test") -> DataFrame:
-    """Score rule extraction on annotation box files, mode 'box'."""
-    t = Tables(spark, tables_dir)
-    return box_evaluation(t, split)[0]
+    """Score rule extraction on annotation box files, mode 'box'; receipts without one are written as errors."""
+    run = new_run_dir(spark, "process_box_receipts")
+    details, errors = box_evaluation(Tables(spark, tables_dir), split)
+    _outputs.write_errors(errors, run)
+    return write_parquet(details, f"{run}/details")
 
 
 def box_evaluation(t: Tables, split: str = "test") -> tuple[DataFrame, DataFrame]:
@@ -862,16 +873,8 @@ def incremental_evaluation(spark: SparkSession, tables_dir: str, split: str = "t
         # An empty log means that nothing has arrived yet.
         cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2 if span["lo"] else datetime(1970, 1, 1)
     run = new_run_dir(spark, "incremental_evaluation")
-    early = CutoffTables(t, cutoff)
-    first = _evaluation_of(early, split)
-    stored = _evaluation.Evaluation(
-        write_parquet(first.details, f"{run}/v1/details"), write_parquet(first.errors, f"{run}/v1/errors")
-    )
-    stored_fp = write_parquet(incremental.fingerprints(early, split), f"{run}/v1/fingerprints")
-    merged, fp = incremental.merge_evaluation(stored, stored_fp, t, split)
-    details = write_parquet(merged.details, f"{run}/v2/details")
-    write_parquet(merged.errors, f"{run}/v2/errors")
-    write_parquet(fp, f"{run}/v2/fingerprints")
+    incremental.update_evaluation(CutoffTables(t, cutoff), f"{run}/state", split)
+    details = incremental.update_evaluation(t, f"{run}/state", split).details
     _outputs.write_reports(_report_tables(details, t, _stored_summary(details, run)), run)
     return details
 
@@ -916,7 +919,7 @@ def stream_question_answers(spark: SparkSession, tables_dir: str, backend: str =
     from billfold.streaming import jobs as streams
 
     t = Tables(spark, tables_dir)
-    results = _results(t, backends=(backend,), all_splits=True)
+    results = _results(t, backends=(backend,), all_splits=True, only=t.questions)
     return streams.stream_question_answers(
         spark, tables_dir, new_run_dir(spark, "stream_question_answers"), results, file_name="questions.parquet"
     )

@@ -3,8 +3,9 @@
 Results and entities are JSON Lines partitioned by OCR backend (null fields
 written explicitly); details, summaries and errors are CSV partitioned by
 mode; the five combined reports are single CSV files, since each holds at
-most modes x fields rows.  Writes use Spark's overwrite mode, so writing a
-table again replaces it.
+most modes x fields rows.  Every write of a table goes to a new folder
+``version-<n>`` inside the table's own, and readers take the last one written to
+the end.  So a rerun replaces what readers see, and nothing is removed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from billfold.schemas import DETAIL_SCHEMA, ERROR_SCHEMA, FIELDS, OVERALL_SCHEMA, SUMMARY_SCHEMA
 from billfold.sources.paths import stem
+from billfold.storage import numbered
 
 REPORT_FILES = (
     "field_summary",
@@ -32,13 +34,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    return f"{path}/version-{max(numbered(spark, path, 'version-', finished=False), default=0) + 1}"
+
+
+def _last_version(spark: SparkSession, path: str) -> str | None:
+    found = numbered(spark, path, "version-")
+    return f"{path}/version-{max(found)}" if found else None
+
+
 def _csv_reader(spark: SparkSession, schema: T.StructType):
     return spark.read.schema(schema).option("header", "true").option("multiLine", "true").option("escape", '"')
 
 
 def _csv_writer(df: DataFrame):
     keep_blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return df.write.mode("overwrite").option("header", "true").option("escape", '"').options(**keep_blanks)
+    return df.write.option("header", "true").option("escape", '"').options(**keep_blanks)
 
 
 def write_results(results: DataFrame, out_dir: str) -> DataFrame:
@@ -46,18 +57,18 @@ def write_results(results: DataFrame, out_dir: str) -> DataFrame:
 
     Returns the records read back.
     """
-    path = f"{out_dir}/raw_ocr"
+    path = _next_version(results.sparkSession, f"{out_dir}/raw_ocr")
     with_stem = results.withColumn("stem", stem("image_path"))
-    with_stem.write.mode("overwrite").partitionBy("ocr_backend").option("ignoreNullFields", "false").json(path)
+    with_stem.write.partitionBy("ocr_backend").option("ignoreNullFields", "false").json(path)
     schema = T.StructType([f for f in with_stem.schema.fields if f.name != "ocr_backend"])
     return results.sparkSession.read.schema(schema).json(path)
 
 
 def write_entities(results: DataFrame, out_dir: str) -> DataFrame:
     """Save the corrected entities, flattened, under `corrected_entities/`."""
-    path = f"{out_dir}/corrected_entities"
+    path = _next_version(results.sparkSession, f"{out_dir}/corrected_entities")
     flat = results.select("image_path", "ocr_backend", *[F.col("corrected_entities")[f].alias(f) for f in FIELDS])
-    flat.write.mode("overwrite").partitionBy("ocr_backend").option("ignoreNullFields", "false").json(path)
+    flat.write.partitionBy("ocr_backend").option("ignoreNullFields", "false").json(path)
     schema = T.StructType([f for f in flat.schema.fields if f.name != "ocr_backend"])
     return results.sparkSession.read.schema(schema).json(path).select(
         "image_path", "ocr_backend", *FIELDS
@@ -66,9 +77,9 @@ def write_entities(results: DataFrame, out_dir: str) -> DataFrame:
 
 def write_mode_tables(details: DataFrame, summary: DataFrame, out_dir: str) -> DataFrame:
     """Details and field summary as CSV per mode; returns rows written per mode."""
-    _csv_writer(details).partitionBy("mode").csv(f"{out_dir}/details")
-    _csv_writer(summary).partitionBy("mode").csv(f"{out_dir}/summary")
     spark = details.sparkSession
+    _csv_writer(details).partitionBy("mode").csv(_next_version(spark, f"{out_dir}/details"))
+    _csv_writer(summary).partitionBy("mode").csv(_next_version(spark, f"{out_dir}/summary"))
     d = read_details(spark, out_dir).groupBy("mode").agg(F.count(F.lit(1)).cast("bigint").alias("detail_rows"))
     s = read_summary(spark, out_dir).groupBy("mode").agg(F.count(F.lit(1)).cast("bigint").alias("summary_rows"))
     return d.join(s, "mode", "full").select(
@@ -80,7 +91,9 @@ def write_mode_tables(details: DataFrame, summary: DataFrame, out_dir: str) -> D
 
 def write_errors(errors: DataFrame, out_dir: str) -> DataFrame:
     """An error CSV per mode that had failures; returns the rows read back."""
-    _csv_writer(errors.select("mode", "image_path", "error")).partitionBy("mode").csv(f"{out_dir}/errors")
+    _csv_writer(errors.select("mode", "image_path", "error")).partitionBy("mode").csv(
+        _next_version(errors.sparkSession, f"{out_dir}/errors")
+    )
     return read_errors(errors.sparkSession, out_dir)
 
 
@@ -95,7 +108,7 @@ def write_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "report string, rows bigint")
     counts = []
     for name in REPORT_FILES:
-        path = f"{out_dir}/reports/{name}"
+        path = _next_version(spark, f"{out_dir}/reports/{name}")
         df = reports[name]
         _csv_writer(df.coalesce(1)).csv(path)
         back = _csv_reader(spark, df.schema).csv(path)
@@ -109,7 +122,8 @@ def write_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
 
 def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A mode-partitioned CSV table, or an empty one with ``schema``."""
-    if not _exists(spark, path):
+    path = _last_version(spark, path)
+    if path is None:
         return spark.createDataFrame([], schema)
     body = T.StructType([f for f in schema.fields if f.name != "mode"] + [T.StructField("mode", T.StringType())])
     return _csv_reader(spark, body).csv(path).select(*[f.name for f in schema.fields])
@@ -128,8 +142,8 @@ def read_errors(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    path = f"{out_dir}/reports/{name}"
-    if not _exists(spark, path):
+    path = _last_version(spark, f"{out_dir}/reports/{name}")
+    if path is None:
         return spark.createDataFrame([], schema)
     return _csv_reader(spark, schema).csv(path)
 

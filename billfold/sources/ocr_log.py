@@ -77,6 +77,17 @@ def winner_order() -> Column:
     return _winner_order()
 
 
+def responses_of(ocr_responses: DataFrame, images: DataFrame, salts: int = 32) -> DataFrame:
+    """Attempts on the given images.
+
+    The images are repeated once per salt, so an image with very many attempts
+    is spread over several tasks when the join has to shuffle.
+    """
+    salted = images.select("image_path").distinct().select("image_path", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    log = ocr_responses.withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
+    return log.join(salted, ["image_path", "salt"], "left_semi").select(*ocr_responses.columns)
+
+
 def final_responses(ocr_responses: DataFrame) -> DataFrame:
     """The final response per (image_path, backend), payload included."""
     return winners_to_columns(ocr_responses.groupBy(*PAIR).agg(F.max_by(final_payload(), _winner_order()).alias("r")))

@@ -24,6 +24,16 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def numbered(spark: SparkSession, folder: str, prefix: str, finished: bool = True) -> list[int]:
+    """Numbers of the tables ``<prefix><number>`` in ``folder``; only those written to the end if ``finished``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return []
+    found = [s.getPath() for s in fs.listStatus(path(folder)) if s.getPath().getName().startswith(prefix)]
+    return [int(p.getName()[len(prefix):]) for p in found if not finished or fs.exists(path(p, "_SUCCESS"))]
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{shared_dir(spark)}/billfold/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,8 @@
 
 Each micro-batch writes its rows into its own folder ``batch=<id>``; a
 replayed batch rewrites the same folder, so output is exactly once together
-with the query's checkpoint.  The current table is the latest row per key.
+with the query's checkpoint.  The current table is the latest row per key,
+without keys whose latest row is marked as deleted.
 
 Every ``compact_every`` batches the current table is also written as a
 snapshot ``upto=<k>`` (the current rows of batches below ``k``, each with
@@ -17,26 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billfold.sinks.outputs import _exists
+from billfold.storage import numbered
 
 COMPACT_EVERY = 16
 
 
-def _complete_snapshots(spark: SparkSession, folder: str) -> list[int]:
-    """Batch bounds of the snapshots under ``folder`` whose write finished."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    bounds = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            bounds.append(int(name.split("=", 1)[1]))
-    return bounds
-
-
 class Changelog:
     def __init__(self, path: str, schema: T.StructType, keys: tuple[str, ...], compact_every: int | None = None):
         self.path = path.rstrip("/")
@@ -44,15 +30,31 @@ class Changelog:
         self.schema = schema
         self.keys = keys
         self.compact_every = COMPACT_EVERY if compact_every is None else compact_every
-        self._full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+        self._full = T.StructType(
+            schema.fields + [T.StructField("deleted", T.BooleanType()), T.StructField("batch", T.LongType())]
+        )
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+        """Log ``df``; rows may carry a boolean column ``deleted``."""
+        if "deleted" not in df.columns:
+            df = df.withColumn("deleted", F.lit(False))
+        df.select(*[f.name for f in self.schema.fields], "deleted").write.mode("overwrite").parquet(
             f"{self.path}/batch={batch_id}"
         )
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(df.sparkSession, batch_id + 1)
 
+    def replace(self, df: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Log ``df`` as all that now exists for the values in ``touched``; their other keys are deleted."""
+        keys = list(self.keys)
+        before = self.current(df.sparkSession, batch_id).join(touched, touched.columns, "left_semi").select(*keys)
+        both = before.join(df.withColumn("deleted", F.lit(False)), keys, "full")
+        self.write(both.withColumn("deleted", F.coalesce("deleted", F.lit(True))), batch_id)
+
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number after the last batch that was written to the end."""
+        return max(numbered(spark, self.path, "batch="), default=-1) + 1
+
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the current rows of batches below ``upto`` as a snapshot."""
         rows = self.rows(spark, upto)
@@ -64,9 +66,9 @@ class Changelog:
 
         Rows already superseded inside the latest snapshot are left out.
         """
-        bounds = [k for k in _complete_snapshots(spark, self.snapshots) if before is None or k <= before]
+        bounds = [k for k in numbered(spark, self.snapshots, "upto=") if before is None or k <= before]
         start = max(bounds) if bounds else None
-        if _exists(spark, self.path):
+        if numbered(spark, self.path, "batch="):
             tail = spark.read.schema(self._full).parquet(self.path)
             if start is not None:
                 tail = tail.where(F.col("batch") >= start)
@@ -80,7 +82,7 @@ class Changelog:
         return snapshot.unionByName(tail)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        others = [f.name for f in self.schema.fields if f.name not in self.keys]
+        others = [f.name for f in self.schema.fields if f.name not in self.keys] + ["deleted"]
         value = F.struct(*[F.col(c) for c in others], F.col("batch"))
         return rows.groupBy(*self.keys).agg(F.max_by(value, F.col("batch")).alias("_v")).select(
             *self.keys, *[F.col("_v")[c].alias(c) for c in others + ["batch"]]
@@ -89,4 +91,4 @@ class Changelog:
     def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The latest row per key (written by the highest batch)."""
         others = [f.name for f in self.schema.fields if f.name not in self.keys]
-        return self._latest(self.rows(spark, before)).select(*self.keys, *others)
+        return self._latest(self.rows(spark, before)).where("deleted is not true").select(*self.keys, *others)

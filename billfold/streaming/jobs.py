@@ -88,6 +88,24 @@ def stream_ocr_lines(
     return ocr_log.lines_of_outcomes(ocr_log.outcomes_from_final(log.current(spark)))
 
 
+def stream_latest_responses(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str,
+    file_name: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep one current outcome with attempt counts per image and backend.
+
+    Each micro-batch logs only the pairs that it changed.
+    """
+    schema = spark.read.parquet(f"{source_dir}/{file_name}").schema
+    latest = ocr_log.latest_ocr_responses(_read_stream(spark, source_dir, file_name, schema, max_files_per_trigger))
+    log = Changelog(f"{state_dir}/latest_responses", latest.schema, ocr_log.PAIR)
+    _run(latest, lambda df, bid: log.write(df, bid), f"{state_dir}/checkpoints/latest_responses")
+    return log.current(spark)
+
+
 # ------------------------------------------------------------ OCR health
 
 
@@ -204,7 +222,8 @@ def stream_entity_upserts(
 
     Both logs are read as one stream.  Each micro-batch merges its rows into
     the OCR and reply winner logs, then recomputes the entities of the images
-    it touched and logs them keyed by (image_path, mode).
+    it touched and logs them keyed by (image_path, mode).  A receipt that now
+    fails loses its earlier entities.
     """
     r_schema = spark.read.parquet(f"{responses_dir}/{responses_file}").schema
     m_schema = spark.read.parquet(f"{replies_dir}/{replies_file}").schema
@@ -263,7 +282,8 @@ def stream_entity_upserts(
         touched = batch.select("image_path").distinct()
         ocr_now = ocr_winners.current(spark, batch_id + 1).join(touched, "image_path", "left_semi")
         replies_now = reply_winners.current(spark, batch_id + 1).join(touched, "image_path", "left_semi")
-        entities.write(entities_for(images.join(touched, "image_path", "left_semi"), ocr_now, replies_now, eval_modes), batch_id)
+        now = entities_for(images.join(touched, "image_path", "left_semi"), ocr_now, replies_now, eval_modes)
+        entities.replace(now, touched, batch_id)
         batch.unpersist()
 
     _run(both, upsert, f"{state_dir}/checkpoints/entities", mode="append")
@@ -298,6 +318,7 @@ __all__ = [
     "entities_for",
     "entity_struct",
     "stream_entity_upserts",
+    "stream_latest_responses",
     "stream_ocr_health",
     "stream_ocr_lines",
     "stream_question_answers",

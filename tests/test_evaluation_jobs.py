@@ -1,6 +1,7 @@
 """Evaluation, streaming and report jobs on small tables made up for the tests."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from billfold.operators import reports
 from billfold.operators.evaluate import mode_table
 from billfold.plans import evaluation, incremental, jobs
 from billfold.schemas import DETAIL_SCHEMA
-from billfold.sources.ocr_log import transcript_lines
+from billfold.sources.ocr_log import latest_ocr_responses, transcript_lines
 from billfold.sources.paths import decode_text
+from billfold.streaming import jobs as streams
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,56 @@ def test_health_counts_utc_hours_in_any_time_zone(spark, sf001):
         assert hours() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.fixture(scope="module")
+def small(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+def test_a_receipt_that_later_fails_loses_its_entities(spark, small, tmp_path):
+    """Two responses made up for the test: a readable one, then one without JSON."""
+    t = jobs.Tables(spark, small)
+    path, schema = "test/img/a.jpg", t.ocr_responses.select("response_id", "image_path", "backend", "received_at", "blocks", "reply", "error").schema
+    t.model_replies.limit(0).coalesce(1).write.parquet(f"{tmp_path}/model_replies.parquet")
+    images = spark.createDataFrame([(path,)], "image_path string")
+    counts = []
+    for number, reply in enumerate(['{"lines": [{"text": "SHOP A"}]}', "sorry"]):
+        row = (number, path, "multimodal", datetime(2026, 3, 1 + number), None, reply, None)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/ocr_responses.parquet")
+        found = streams.stream_entity_upserts(
+            spark, str(tmp_path), str(tmp_path), f"{tmp_path}/state", images, t.eval_modes,
+            responses_file="ocr_responses.parquet", replies_file="model_replies.parquet",
+        )
+        counts.append(found.count())
+    assert counts == [t.eval_modes.where("ocr_backend = 'multimodal'").count(), 0]
+
+
+def test_an_update_writes_changed_receipts_only(spark, small, tmp_path):
+    t = jobs.Tables(spark, small)
+    first = sorted(map(str, incremental.update_evaluation(t, str(tmp_path)).details.collect()))
+    again = sorted(map(str, incremental.update_evaluation(t, str(tmp_path)).details.collect()))
+    assert first == again == sorted(map(str, jobs._details(t).collect()))
+    assert spark.read.parquet(f"{tmp_path}/details/batch=1").count() == 0
+
+
+def test_latest_responses_merge_new_files(spark, small, tmp_path):
+    log = jobs.Tables(spark, small).ocr_responses
+    for part in (0, 1):
+        log.where(F.col("response_id") % 2 == part).write.mode("append").parquet(f"{tmp_path}/ocr_responses.parquet")
+        found = jobs.latest_ocr_responses(spark, str(tmp_path), f"{tmp_path}/state")
+    assert sorted(map(str, found.collect())) == sorted(map(str, latest_ocr_responses(log).collect()))
+
+
+def test_a_rerun_replaces_saved_entities(spark, small, tmp_path):
+    jobs.write_entities(spark, small, "test", str(tmp_path))
+    found = jobs.write_entities(spark, small, "train", str(tmp_path))
+    assert {r[0].split("/")[0] for r in found.select("image_path").collect()} == {"train"}
+
+
+def test_receipts_without_a_box_file_are_errors(spark, small):
+    t = jobs.Tables(spark, small)
+    details, errors = jobs.box_evaluation(t)
+    without = {r[0] for r in jobs._records(t).where("box_path is null").select("image_path").collect()}
+    assert {r["image_path"] for r in errors.collect()} == without
+    assert not without & {r["image_path"] for r in details.collect()}
