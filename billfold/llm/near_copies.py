@@ -12,10 +12,10 @@ too late to matter and are never drawn.
 Bands of the signature put similar texts into common buckets.  A bucket's texts
 are compared with its hub, the text that meets most others over all buckets,
 and with its smallest id, so a group of n texts costs n comparisons per bucket
-and not n squared.  Where a bucket still holds several groups, its texts are
-compared across groups: all of them if that takes few comparisons for each text,
-else random parts, again and again until that finds no more links.  Exact copies are grouped beforehand.  Compared texts are linked if
-the overlap of their multisets, counted in full, is large enough.
+and not n squared.  Where a bucket still holds several groups, all its texts are
+compared across groups, block by block, so every link between groups that share
+a bucket is found.  Exact copies are grouped beforehand.  Compared texts are
+linked if the overlap of their multisets, counted in full, is large enough.
 """
 
 from __future__ import annotations
@@ -46,7 +46,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 _CHUNK_BYTES = 1 << 19
 _TEXT_BITS = 20
-_PAIRS = 4
 _SLICE = 1000
 
 
@@ -111,31 +110,56 @@ def band_prints(times: np.ndarray) -> np.ndarray:
     return prints
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of different groups that share a bucket, and the mixed buckets with their number of parts.
+def _blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal the texts of each bucket that holds several groups into blocks in which all pairs across groups meet.
 
-    A bucket whose groups make at most ``_PAIRS`` pairs for each of its texts is
-    one part: all its pairs across groups are returned.  Others are dealt at
-    random into as many parts as keep them to that number.
+    Of two groups at least one isn't the bucket's largest.  The texts outside the
+    largest group (``row`` isn't null) meet all texts of the bucket (``column``),
+    at most ``_SLICE`` of either kind in a block on average.
     """
     placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    size = F.col("size").cast("double")
     mixed = sizes.groupBy("bucket").agg(
-        F.sum(size).alias("n"), F.sum(size * size).alias("squares"), F.max_by("component", "size").alias("largest"), F.count("*").alias("n_groups")
+        F.sum("size").alias("n"), F.max("size").alias("most"), F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("n_groups")
     ).where("n_groups > 1")
-    parts = F.ceil((F.col("n") * F.col("n") - F.col("squares")) / 2 / (F.col("n") * _PAIRS))
-    mixed = mixed.select("bucket", "largest", parts.alias("parts"), F.ceil(F.col("n") / parts / _SLICE).alias("slices"))
-    part = F.pmod(F.xxhash64("id", "bucket", F.lit(number)), "parts").alias("part")
-    placed = placed.join(mixed, "bucket").select("*", part)
-    # Of two groups at least one isn't the bucket's largest: its texts go to every slice of the part.
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")
-    few = placed.where("component <> largest").select("bucket", "part", every, F.col("id").alias("x"), F.col("component").alias("one"))
-    other = placed.select(
-        "bucket", "part", F.pmod(F.xxhash64("id"), "slices").alias("slice"), F.col("id").alias("y"), F.col("component").alias("other")
+    mixed = mixed.select("bucket", "largest", F.ceil((F.col("n") - F.col("most")) / _SLICE).alias("rows"), F.ceil(F.col("n") / _SLICE).alias("columns"))
+    placed = placed.join(mixed, "bucket").select(
+        "*", F.when(F.col("component") != F.col("largest"), F.pmod(F.xxhash64("id"), "rows")).alias("row"), F.pmod(F.xxhash64("id"), "columns").alias("column")
     )
-    pairs = few.join(other, ["bucket", "part", "slice"]).where("one <> other")
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), mixed
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    down = F.transform(up_to("rows"), lambda i: F.struct(i.alias("i"), F.col("column").alias("j")))
+    along = F.transform(up_to("columns"), lambda j: F.struct(F.col("row").alias("i"), j.alias("j")))
+    block = F.explode(F.when(F.col("row").isNull(), down).otherwise(F.array_union(down, along))).alias("block")
+    return placed.select("bucket", "id", "component", "row", "column", block).select("bucket", "block.*", "id", "component", "row", "column")
+
+
+def _links_of_block(block: pa.Table, similarity: float) -> pa.Table:
+    """Similar texts of different groups (a, b) in one block (i, j, id, component, row, column, bag)."""
+    bags = block.column("bag").combine_chunks()
+    sizes = bags.value_lengths().to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    bags, sizes = bags.take(pa.array(order)), sizes[order]
+    ids, groups, columns = (block.column(c).to_numpy()[order] for c in ("id", "component", "column"))
+    rows = block.column("row").fill_null(-1).to_numpy()[order]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    distinct, elements = np.unique(bags.flatten().to_numpy(), return_inverse=True)
+    own = np.zeros(len(distinct), dtype=bool)
+    # Sizes that differ too much rule out a link.
+    first = np.searchsorted(sizes, similarity * sizes - 1e-6)
+    until = np.searchsorted(sizes, sizes / similarity + 1e-6, side="right")
+    meets = columns == block.column("j")[0].as_py()
+    found = []
+    for x in np.flatnonzero(rows == block.column("i")[0].as_py()):
+        others = slice(first[x], until[x])
+        mine = elements[bounds[x] : bounds[x + 1]]
+        own[mine] = True
+        shared = own[elements[bounds[first[x]] : bounds[until[x]]]]
+        common = np.add.reduceat(shared, bounds[others] - bounds[first[x]], dtype=np.int64)
+        own[mine] = False
+        alike = (common >= similarity * (sizes[x] + sizes[others] - common)) & meets[others] & (groups[others] != groups[x])
+        found.append(np.stack([np.full(alike.sum(), ids[x]), ids[others][alike]]))
+    pairs = np.sort(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=0)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -218,18 +242,12 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     links = write_parquet(similar(pairs), f"{run}/links-0")
     groups = connected_components(links)
-    number, undone = 0, members
-    while True:
-        number += 1
-        across, mixed = _across_groups(undone, groups, number)
-        across = write_parquet(across, f"{run}/pairs-{number}")
-        more = write_parquet(similar(across), f"{run}/links-{number}")
-        if more.isEmpty():
-            break
-        links = links.union(more).distinct()
-        groups = write_parquet(_merged(groups, more), f"{run}/groups-{number}")
-        # Buckets of one part are done; only divided ones can hold further links.
-        undone = write_parquet(undone.join(mixed.where("parts > 1").select("bucket"), "bucket", "left_semi"), f"{run}/undone-{number}")
+    # The first links leave most buckets with one group.  In the others, all pairs across groups are compared.
+    blocks = _blocks(members, groups).join(texts, "id")
+    more = blocks.groupBy("bucket", "i", "j").applyInArrow(lambda block: _links_of_block(block, similarity), "a long, b long")
+    more = write_parquet(more.distinct(), f"{run}/links-1")
+    links = links.union(more)
+    groups = _merged(groups, more)
     n_links = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     grouped = (
         classes.select("id", "c0", "c1")

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from billfold.llm import near_copies
 from billfold.llm.contamination import find_benchmark_overlaps
 from billfold.llm.languages import fit_on_sample as fit_languages
 from billfold.llm.languages import identify_languages
@@ -118,6 +119,22 @@ def test_near_copies_match_brute_force(spark):
     assert all(r.kept == (r.class_id == r.doc_id) for r in found.values())
 
 
+@pytest.mark.parametrize("block", [1_000, 70])
+def test_near_copies_among_texts_that_share_most_words(spark, monkeypatch, block):
+    """Common words bring all made-up texts together, but only some partners are alike enough (0.83, others 0.77)."""
+    monkeypatch.setattr(near_copies, "_SLICE", block)
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    common, texts, expected = words(174), {}, {}
+    for i in range(0, 300, 2):
+        shared = words(0 if i % 10 else 8)
+        for k in (i, i + 1):
+            texts[k] = " ".join(common + shared + words(26 - len(shared)))
+            expected[k] = i if shared else k
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {k: r.class_id for k, r in by_id(group_near_copies(docs)).items()} == expected
+
+
 def test_licenses_and_word_places(spark):
     texts = {
         1: "Released under the MIT License. x, under the mit-license",
