@@ -1,7 +1,7 @@
 """Tell the language of texts by weighing several kinds of evidence.
 
 * The text itself: frequencies of three-byte strings in each language, fitted
-  on a bounded sample of texts with a declared language.
+  on a bounded sample of the texts that declare it.
 * The language that the page's markup, or its metadata, declares.  Often right,
   sometimes a template's default.
 * The address suffix and the host.  What the texts below a host say on their own
@@ -19,13 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.llm.textarrays import between, fold_case, text_chunks
 from billfold.storage import new_run_dir, write_parquet
 
-TRAINING_TEXTS = 4_000
+#: For each language.
+TRAINING_TEXTS = 1_000
 UNDETERMINED = "und"
 #: Strings overlap and repeat, so a text counts as this share of its strings.
 INDEPENDENT_SHARE = 0.1
@@ -64,36 +65,32 @@ class LanguageModel:
 
 
 def fit_on_sample(texts: DataFrame, n_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit on at most ``n_texts`` texts (text, declared), chosen by a hash of the text's id.
+    """Fit each declared language on at most ``n_texts`` of its texts (text, declared), chosen by a hash of the text's id.
 
-    Languages that fewer than one in two hundred of them declare are left out.
+    However rare a language is in the corpus, it gets a model of its own.
     """
-    ids = texts.where(F.col("declared").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_texts)
-    sample = texts.join(F.broadcast(ids.distinct()), "doc_id").select("text", "declared")
+    named = texts.where(F.col("declared") != UNDETERMINED).select("doc_id", "declared")
+    place = F.row_number().over(Window.partitionBy("declared").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    ids = named.withColumn("place", place).where(F.col("place") <= n_texts).select("doc_id", "declared")
+    sample = texts.join(F.broadcast(ids.distinct()), ["doc_id", "declared"]).select("text", "declared")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        sizes: dict[str, int] = {}
         for batch in batches:
             declared = batch.column("declared").to_pylist()
             for row, end, data, bounds in text_chunks(batch, "text"):
                 strings = _strings(data)
                 for i, name in enumerate(declared[row:end]):
                     if name is not None:
-                        sizes[name] = sizes.get(name, 0) + 1
                         counts.setdefault(name, np.zeros(_BUCKETS, np.int64))
                         counts[name] += np.bincount(strings[bounds[i] : bounds[i + 1]], minlength=_BUCKETS)
         for name, count in counts.items():
-            yield pa.record_batch(
-                [pa.array([name]), pa.array([sizes[name]]), pa.array([count.tobytes()], pa.binary())], ["declared", "n", "counts"]
-            )
+            yield pa.record_batch([pa.array([name]), pa.array([count.tobytes()], pa.binary())], ["declared", "counts"])
 
     counts: dict[str, np.ndarray] = {}
-    sizes: dict[str, int] = {}
-    for row in sample.mapInArrow(counted, "declared string, n long, counts binary").toLocalIterator():
-        sizes[row.declared] = sizes.get(row.declared, 0) + row.n
+    for row in sample.mapInArrow(counted, "declared string, counts binary").toLocalIterator():
         counts[row.declared] = counts.get(row.declared, np.zeros(_BUCKETS, np.int64)) + np.frombuffer(row.counts, np.int64)
-    languages = sorted(k for k, n in sizes.items() if 200 * n >= sum(sizes.values()) and k != UNDETERMINED)
+    languages = sorted(counts)
     for k in languages:
         counts[k][0] = 0
     shares = [(counts[k] + 0.5) / (counts[k].sum() + 0.5 * _BUCKETS) for k in languages]

@@ -187,6 +187,16 @@ def test_languages_by_text_and_other_evidence(spark):
     assert not found[101].accepted and found[103].accepted
 
 
+def test_rare_languages_are_known(spark):
+    """One made-up text in 300 is Greek."""
+    rng = random.Random(7)
+    speak = {"en": ["the", "and", "that", "with", "thing"], "el": ["και", "το", "είναι", "που", "λόγος"]}
+    rows = [(i, " ".join(rng.choices(speak[lang], k=30)), lang, "host") for i in range(900) for lang in ["en" if i % 300 else "el"]]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
+    found = by_id(identify_languages(texts, fit_languages(texts)))
+    assert all((found[i].lang, found[i].accepted) == (lang, True) for i, _, lang, _ in rows)
+
+
 @pytest.mark.parametrize(
     "apply",
     [
