@@ -3,10 +3,13 @@
 A seed is the fingerprint of twelve consecutive words of which a fixed mask
 skips four.  Three masks skip different places, so any single replaced word,
 and any two or more that lie three apart, leave at least one seed unharmed.
+Items of under 23 words have shorter seeds of five words.  Their masks are chosen
+so that any replaced words, up to one in five, leave a seed.
 Seeds of benchmark items and of texts are joined; a small filter of the
 benchmark's seeds keeps nearly all other seeds of the corpus out of the join.
 Each hit fixes how item and text line up.  Around it, the longest stretch with
-at most one replaced word in five is measured.
+at most one replaced word in five is measured.  An item also counts if it is there
+as a whole, however short that stretch is.
 """
 
 from __future__ import annotations
@@ -32,8 +35,12 @@ from billfold.llm.textarrays import (
 )
 
 MASKS = ("110110110110", "101101101101", "011011011011")
-SPAN = len(MASKS[0])
-#: Words that a stretch must have to count as an overlap.
+SHORT_MASKS = ("11111", "111011", "110100011")
+#: Items of fewer words have the short masks.
+LONG_ITEM = 23
+#: Shorter items must be copied without any change: one other word may turn their meaning.
+EXACT_BELOW = 10
+#: Words that a stretch must have to count as an overlap, unless it is a whole item.
 MIN_WORDS = 15
 _REPLACED = -4  # against +1 for an equal word: at most one in five
 
@@ -44,24 +51,30 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return word_fingerprints(data, starts, ends), words
 
 
-def _seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of all masks, and the word at which each starts."""
-    starts = np.flatnonzero(windows_inside(bounds, len(words), SPAN))
-    seeds = []
-    for number, mask in enumerate(MASKS):
+def _seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of all masks, the word at which each starts, and whether its mask is a short one."""
+    seeds, places = [], []
+    for number, mask in enumerate(MASKS + SHORT_MASKS):
+        starts = np.flatnonzero(windows_inside(bounds, len(words), len(mask)))
         seed = np.zeros(len(starts), dtype=U64)
         for place in (i for i, used in enumerate(mask) if used == "1"):
             seed = (seed + words[starts + place]) * U64(0x9E3779B97F4A7C15)
         seeds.append(mix(seed, number))
-    return np.concatenate(seeds), np.tile(starts, len(MASKS))
+        places.append(starts)
+    short = np.repeat(np.arange(len(seeds)) >= len(MASKS), [len(x) for x in seeds])
+    return np.concatenate(seeds), np.concatenate(places), short
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], key: str, chosen=lambda seeds: slice(None)) -> Iterator[pa.RecordBatch]:
+def _seed_rows(batches: Iterator[pa.RecordBatch], key: str, listed=None) -> Iterator[pa.RecordBatch]:
+    """Seeds of benchmark items, each with the masks for its length, or those of texts that are ``listed``."""
     for batch in batches:
         for row, end, data, bounds in text_chunks(batch, "text"):
             words, of_text = _words(data, bounds)
-            seeds, starts = _seeds(words, of_text)
-            kept = chosen(seeds)
+            seeds, starts, short = _seeds(words, of_text)
+            if listed:
+                kept = listed(seeds)
+            else:
+                kept = short == (np.diff(of_text) < LONG_ITEM)[np.searchsorted(of_text, starts, side="right") - 1]
             seeds, starts = seeds[kept], starts[kept]
             text = np.searchsorted(of_text, starts, side="right") - 1
             keys = batch.column(key).take(pa.array(row + text))
@@ -73,10 +86,11 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: in
 
     ``first_word`` is where the longest overlap starts in the text, ``n_words``
     its length and ``n_equal`` how many of its words are the same.  Words are
-    compared without case and punctuation.
+    compared without case and punctuation.  An overlap has ``min_words`` words or
+    is a whole item.
 
-    Null and empty texts, and items or texts of under twelve words, overlap with
-    nothing.  Null ids are passed over.  Rows that share an id are reported once.
+    Null and empty texts, and items or texts of under five words, overlap with
+    nothing: so few words are common in any text.  Null ids are passed over.  Rows that share an id are reported once.
     An empty table on either side gives an empty table.
     """
     docs = carried(docs, "doc_id", "text").drop("others").where("doc_id is not null")
@@ -113,7 +127,9 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: in
                     for candidate in batch.column("candidates")[row + i]:
                         item = candidate["words"].values.to_numpy().view(U64)
                         overlap = _longest_overlap(text, item, candidate["shift"].as_py())
-                        if overlap[1] >= min_words:
+                        if overlap[1] < min_words:
+                            overlap = _whole_item(text, item, candidate["shift"].as_py())
+                        if overlap:
                             found.append((batch.column("doc_id")[row + i].as_py(), candidate["item_id"].as_py(), *overlap))
             if found:
                 yield pa.record_batch([pa.array(c) for c in zip(*found)], ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
@@ -138,3 +154,11 @@ def _longest_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[in
     end = int((total - lowest).argmax())
     start = int(total[: end + 1].argmin())
     return first + shift + start, end - start, int(equal[start:end].sum())
+
+
+def _whole_item(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+    """The same for all of the item, if enough of its words are in their places."""
+    first, until = max(0, -shift), min(len(item), len(text) - shift)
+    n_equal = int((item[first:until] == text[first + shift : until + shift]).sum())
+    replaced = len(item) // 5 if len(item) >= EXACT_BELOW else 0
+    return (first + shift, until - first, n_equal) if n_equal >= len(item) - replaced else None

@@ -174,6 +174,19 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     assert found == {(1, 10): (50, 40, 40), (2, 10): (6, 34, 30)}
 
 
+def test_short_benchmark_items_are_found_as_a_whole(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"t{rng.randrange(10**6)}" for _ in range(n)]
+    cases = [(5, []), (9, []), (9, [4]), (14, [6, 8]), (16, [2]), (18, [0, 17]), (20, [9, 11]), (22, [3, 8, 13, 18]), (22, [3, 7, 11, 15, 19])]
+    items = [words(n) for n, _ in cases]
+    texts = [words(30) + ["other" if i in replaced else w for i, w in enumerate(item)] + words(8) for item, (_, replaced) in zip(items, cases)]
+    docs, benchmark = (
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", items))
+    )
+    found = find_benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in (0, 1, 3, 4, 5, 6, 7)]
+
+
 def test_languages_by_text_and_other_evidence(spark):
     rng = random.Random(4)
     speak = {"en": ["the", "and", "that", "with", "thing"], "de": ["und", "der", "nicht", "schön", "auch"]}
