@@ -4,7 +4,7 @@ Texts are reduced to lower-case words with single blanks between them, so a
 rule is a plain regular expression over words.  Each license has a name
 pattern, a keyword, and one rule per way of citing it: several hundred rules in
 all.  A rule runs only on texts that contain its keyword, and none runs on
-texts without any license vocabulary.
+texts without any keyword.
 
 Rules overlap: "released under the mit license" also contains "mit license".
 Detections are swept from left to right, and one that lies inside another of
@@ -25,39 +25,53 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword that every citation holds, and a pattern for the name in words.
+#: Label, keyword that every text with the name holds, and a pattern for the name in words.
 LICENSES = (
-    ("mit", "mit", "(?:mit|expat)"),
-    ("mit-0", "mit", "mit (?:no attribution|0)"),
+    ("mit", " mit ", "mit"),
+    ("mit", " expat ", "expat"),
+    ("mit-0", " mit ", "mit (?:no attribution|0)"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("apache-1", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?1(?: [01])?"),
     ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("bsd", "bsd", "(?:bsd|bsd style)"),
-    ("gpl-2", "g", "(?:gpl|gnu general public license|gnu gpl)(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3", "g", "(?:gpl|gnu general public license|gnu gpl)(?: version| v)? ?3(?: 0)?"),
-    ("gpl", "g", "(?:gnu gpl|gpl|gnu general public license)"),
-    ("lgpl-2", "l", "(?:lgpl|gnu (?:lesser|library) general public license)(?: version| v)? ?2(?: [01])?"),
-    ("lgpl-3", "l", "(?:lgpl|gnu lesser general public license)(?: version| v)? ?3(?: 0)?"),
-    ("lgpl", "l", "(?:lgpl|gnu (?:lesser|library) general public license)"),
-    ("agpl-3", "a", "(?:agpl|gnu affero general public license)(?: version| v)? ?3(?: 0)?"),
-    ("agpl", "a", "(?:agpl|gnu affero general public license|affero gpl)"),
-    ("mpl-1", "m", "(?:mpl|mozilla public license)(?: version| v)? ?1(?: [01])?"),
-    ("mpl-2", "m", "(?:mpl|mozilla public license)(?: version| v)? ?2(?: 0)?"),
-    ("epl-1", "e", "(?:epl|eclipse public license)(?: version| v)? ?1(?: 0)?"),
-    ("epl-2", "e", "(?:epl|eclipse public license)(?: version| v)? ?2(?: 0)?"),
+    ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? ?2(?: 0)?"),
+    ("gpl-2", "general public license", "gnu general public license(?: version| v)? ?2(?: 0)?"),
+    ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? ?3(?: 0)?"),
+    ("gpl-3", "general public license", "gnu general public license(?: version| v)? ?3(?: 0)?"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl", "general public license", "gnu general public license"),
+    ("lgpl-2", "lgpl", "(?:gnu )?lgpl(?: version| v)? ?2(?: [01])?"),
+    ("lgpl-2", "general public license", "gnu (?:lesser|library) general public license(?: version| v)? ?2(?: [01])?"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl(?: version| v)? ?3(?: 0)?"),
+    ("lgpl-3", "lesser general public license", "gnu lesser general public license(?: version| v)? ?3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lgpl", "general public license", "gnu (?:lesser|library) general public license"),
+    ("agpl-3", "agpl", "(?:gnu )?agpl(?: version| v)? ?3(?: 0)?"),
+    ("agpl-3", "affero general public license", "gnu affero general public license(?: version| v)? ?3(?: 0)?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("agpl", "affero general public license", "gnu affero general public license"),
+    ("agpl", "affero gpl", "affero gpl"),
+    ("mpl-1", " mpl", "mpl(?: version| v)? ?1(?: [01])?"),
+    ("mpl-1", "mozilla public license", "mozilla public license(?: version| v)? ?1(?: [01])?"),
+    ("mpl-2", " mpl", "mpl(?: version| v)? ?2(?: 0)?"),
+    ("mpl-2", "mozilla public license", "mozilla public license(?: version| v)? ?2(?: 0)?"),
+    ("epl-1", " epl", "epl(?: version| v)? ?1(?: 0)?"),
+    ("epl-1", "eclipse public license", "eclipse public license(?: version| v)? ?1(?: 0)?"),
+    ("epl-2", " epl", "epl(?: version| v)? ?2(?: 0)?"),
+    ("epl-2", "eclipse public license", "eclipse public license(?: version| v)? ?2(?: 0)?"),
     ("cddl", "cddl", "cddl(?: 1 [01])?"),
     ("cddl", "common development", "common development and distribution license"),
     ("eupl", "eupl", "eupl(?: 1 [12])?"),
-    ("isc", "isc", "isc"),
+    ("isc", " isc ", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("boost", "boost", "boost software(?: license)?(?: 1 0)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("artistic-2", "artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
     ("artistic", "artistic", "artistic"),
-    ("python", "psf", "psf"),
+    ("python", " psf ", "psf"),
     ("python", "python software", "python software foundation"),
     ("postgresql", "postgresql", "postgresql"),
     ("ofl", "ofl", "(?:sil )?ofl(?: 1 [01])?"),
@@ -90,8 +104,10 @@ CITATIONS = (
     (3, 0.8, "licen[cs]e(?:d)? (?:is )?(?:the )?{name}"),
     (4, 0.6, "{name} licen[cs]e"),
 )
-VOCABULARY = ("licens", "licenc", "spdx", "cc by", "all rights reserved")
-_DETECTION = "struct<start:int,until:int,priority:int,label:string,score:double>"
+#: Names that are a notice without any words around them.
+ALONE = (5, 0.5, "{name}")
+_STANDS_ALONE = ("public license", "all rights", "creative commons", "public domain", "common development")
+_DETECTION = "struct<start:int,until:int,priority:int,general:int,label:string,score:double>"
 
 
 def _rules() -> Column:
@@ -105,8 +121,9 @@ def _rules() -> Column:
                 F.lit(label).alias("label"),
                 F.lit(score).alias("score"),
             )
-            for priority, score, form in CITATIONS
+            for priority, score, form in (*CITATIONS, ALONE)
             for label, keyword, name in LICENSES
+            if form != ALONE[2] or keyword.endswith(_STANDS_ALONE)
         )
     )
 
@@ -128,6 +145,8 @@ def _matches(words: Column, rule: Column) -> Column:
             # Longer matches come first among those with the same start.
             (-(begin + part["match"])).alias("until"),
             rule["priority"].alias("priority"),
+            # Of equal spans, "gpl-3" says more than "gpl".
+            (-F.length(rule["label"])).alias("general"),
             rule["label"].alias("label"),
             rule["score"].alias("score"),
         )
@@ -191,8 +210,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         lasts.append(F.when(has, n_words - length - _count_words(F.substring_index(words, padded, -1))))
         labels.append(F.when(has, F.lit(label)))
     spotted = F.lit(False)
-    for term in VOCABULARY:
-        spotted = spotted | F.contains(words, F.lit(term))
+    for keyword in sorted({keyword for _, keyword, _ in LICENSES}):
+        spotted = spotted | F.contains(words, F.lit(keyword))
     active = F.filter(_rules(), lambda rule: F.contains(words, rule["keyword"]))
     detections = F.flatten(F.transform(active, lambda rule: _matches(words, rule)))
     scanned = docs.select(

@@ -154,6 +154,19 @@ def test_licenses_and_word_places(spark):
     assert found[1].score == 1.0 and found[4].score == 0.0
 
 
+def test_ordinary_license_notices(spark):
+    notices = {
+        "Licensed under the GNU General Public License, version 3": "gpl-3",
+        "(c) Example. All rights reserved.": "all-rights-reserved",
+        "released under the GPL version 3": "gpl-3",
+        "see the Expat license": "mit",
+        "GNU Lesser General Public License v3": "lgpl-3",
+        "we permit a disc": "",
+    }
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(notices))] == list(notices.values())
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark):
     rng = random.Random(2)
     words = lambda n: [f"t{rng.randrange(900)}" for _ in range(n)]
