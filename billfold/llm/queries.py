@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm import languages
 from billfold.llm.contamination import find_benchmark_overlaps
+from billfold.llm.conversations import digest_conversations, repair_conversations
+from billfold.llm.credentials import STRONG, find_credentials
 from billfold.llm.licenses import scan_licenses
 from billfold.llm.near_copies import group_near_copies
 from billfold.llm.near_vectors import link_near_vectors
 from billfold.llm.packing import pack_documents
 from billfold.llm.repeated_bytes import remove_repeated_bytes
 from billfold.llm.repeated_passages import remove_repeated_passages
+from billfold.llm.repeated_runs import collapse_runs
 from billfold.llm.toxicity import THRESHOLD, fit_on_sample, score_toxicity
 from billfold.llm.url_filter import judge_pages
 
@@ -99,3 +102,56 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     texts = documents.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
     return languages.identify_languages(texts, languages.fit_on_sample(texts))
+
+
+def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of those that count alone, and all spans."""
+    found = find_credentials(_table(spark, tables_dir, "documents"))
+    alone = F.filter("spans", lambda s: s["kind"].isin(list(STRONG)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, STRONG), F.sha2(listed(alone), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def longest_runs(documents: DataFrame) -> DataFrame:
+    """Per document, how many runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(documents)
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return found.withColumn("best", F.array_max(ranked)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cost, audit and a digest of the repaired text for each of ``conversations`` (column conv_id)."""
+    turns = messages.groupBy(F.col("conv_id").alias("same_id")).agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps")
+    )
+    digests = digest_conversations(repair_conversations(messages)).withColumnRenamed("conv_id", "digest_id")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (
+        conversations.join(turns, conversations["conv_id"].eqNullSafe(turns["same_id"]), "left")
+        .join(digests, conversations["conv_id"].eqNullSafe(digests["digest_id"]), "left")
+        .select(
+            "conv_id",
+            *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+        )
+    )
