@@ -2,7 +2,8 @@
 
 Jobs write under the cluster's shared checkpoint folder, read from the
 session (``spark.checkpoint.dir``, or the SparkContext's checkpoint
-directory).  The warehouse folder is the fallback when neither is set.
+directory).  In local mode the warehouse folder is the fallback; on a cluster
+one of the two must be set, as executors don't share local folders.
 Every run writes into a new folder of its own, so nothing earlier is
 replaced or removed.
 """
@@ -21,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return jdir.get().rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
