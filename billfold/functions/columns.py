@@ -171,5 +171,6 @@ def json_object_variant(c) -> Column:
 
 
 def is_json_object(c) -> Column:
-    """True when the text parses strictly as one JSON object."""
-    return json_object_variant(c).isNotNull()
+    """True when the text is one JSON object and nothing else; keys may repeat at any depth."""
+    parsed = F.from_json(_col(c), "map<string,string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(parsed.isNotNull() & F.ltrim(_col(c)).startswith("{") & is_single_json_value(c), F.lit(False))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.columns import normalize_for_field
 from billfold.functions.fuzzy import sorted_similarity, token_sort
-from billfold.schemas import BACKENDS, FIELDS, TEXT_FIELDS, TRUTH_STRUCT
+from billfold.schemas import FIELDS, TEXT_FIELDS, TRUTH_STRUCT
 from billfold.sources.files import box_listing, image_paths
 from billfold.sources.labels import LABEL_KEYS, label_table
-from billfold.sources.paths import stem
+from billfold.sources.paths import FOLDERS, Folders, stem
 
 
 def null_truth() -> Column:
@@ -18,7 +20,11 @@ def null_truth() -> Column:
 
 
 def pair_dataset(
-    image_files: DataFrame, label_files: DataFrame, box_files: DataFrame, split: str = "test"
+    image_files: DataFrame,
+    label_files: DataFrame,
+    box_files: DataFrame,
+    split: str = "test",
+    folders: Folders = FOLDERS,
 ) -> DataFrame:
     """Each image of a split with at most one label and one box file by stem.
 
@@ -27,8 +33,8 @@ def pair_dataset(
     a quarantined or missing label is all null.  Labels and boxes without an
     image are dropped by the left joins.
     """
-    images = image_paths(image_files, split)
-    labels = label_table(label_files, split)
+    images = image_paths(image_files, split, folders.images)
+    labels = label_table(label_files, split, folders.labels)
     chosen_label = labels.groupBy("stem").agg(
         F.max_by(
             F.struct(
@@ -41,7 +47,7 @@ def pair_dataset(
             F.col("label_path"),
         ).alias("l")
     ).select("stem", F.col("l.label_path").alias("label_path"), F.col("l.truth").alias("truth"))
-    chosen_box = box_listing(box_files, split).select(stem("box_path").alias("stem"), "box_path").groupBy(
+    chosen_box = box_listing(box_files, split, folders.boxes).select(stem("box_path").alias("stem"), "box_path").groupBy(
         "stem"
     ).agg(F.max("box_path").alias("box_path"))
     return images.join(chosen_label, "stem", "left").join(chosen_box, "stem", "left").select(
@@ -72,39 +78,29 @@ def attach_truth(results: DataFrame, records: DataFrame, key: str = "receipt_id"
 def compare_fields(paired: DataFrame, keys=("image_path",), predicted: str = "predicted", truth: str = "truth") -> DataFrame:
     """Eight comparison rows per receipt with normalized values and scores.
 
-    Each field is normalized with its own rule before the rows are
-    exploded, so no per-row dispatch on the field name is needed.
+    Each field is normalized with its own rule, and the two that are compared
+    by similarity are scored, before the rows are exploded.  So Python sees a
+    receipt once, and only where those differ.
     """
+    sides = {"p": predicted, "t": truth}
+    columns = {f"_{side}_{f}": normalize_for_field(f, F.col(c)[f]) for f in FIELDS for side, c in sides.items()}
+    staged = paired.select(*keys, *[value.alias(name) for name, value in columns.items()])
+    tokens = {f"{name}_sorted": token_sort(name) for name in columns if name[3:] in TEXT_FIELDS}
+    staged = staged.withColumns(tokens)
     rows = []
     for f in FIELDS:
-        p = normalize_for_field(f, F.col(predicted)[f])
-        t = normalize_for_field(f, F.col(truth)[f])
-        rows.append(F.struct(F.lit(f).alias("field"), p.alias("predicted"), t.alias("ground_truth")))
-    exploded = paired.select(*keys, F.inline_outer(F.array(*rows)))
-    p, t = F.col("predicted"), F.col("ground_truth")
-    is_text = F.col("field").isin(*TEXT_FIELDS)
-    sorted_tokens = exploded.withColumns(
-        {
-            "_a": F.when(is_text & t.isNotNull(), token_sort(p)),
-            "_b": F.when(is_text & p.isNotNull(), token_sort(t)),
-        }
-    )
-    both = p.isNotNull() & t.isNotNull()
-    fuzzy = (
-        F.when(~both, F.lit(0.0))
-        .when(is_text, sorted_similarity(F.col("_a"), F.col("_b")))
-        .when(p == t, F.lit(100.0))
-        .otherwise(F.lit(0.0))
-    )
-    return sorted_tokens.select(
-        *keys,
-        "field",
-        "predicted",
-        "ground_truth",
-        F.coalesce(p == t, F.lit(False)).alias("exact_match"),
-        fuzzy.cast("double").alias("fuzzy_score"),
-        p.isNotNull().alias("extracted"),
-    )
+        p, t = F.col(f"_p_{f}"), F.col(f"_t_{f}")
+        if f in TEXT_FIELDS:
+            both = p.isNotNull() & t.isNotNull()
+            a, b = (F.when(both, F.col(f"_{side}_{f}_sorted")) for side in sides)
+            score = F.when(both, sorted_similarity(a, b)).otherwise(0.0)
+        else:
+            score = F.when(p == t, 100.0).otherwise(0.0)
+        exact = F.coalesce(p == t, F.lit(False))
+        names = ("field", "predicted", "ground_truth", "exact_match", "fuzzy_score", "extracted")
+        values = (F.lit(f), p, t, exact, score.cast("double"), p.isNotNull())
+        rows.append(F.struct(*[value.alias(name) for name, value in zip(names, values)]))
+    return staged.select(*keys, F.inline_outer(F.array(*rows)))
 
 
 def mode_table(eval_modes: DataFrame) -> DataFrame:
@@ -112,7 +108,7 @@ def mode_table(eval_modes: DataFrame) -> DataFrame:
     return eval_modes.select("mode", "position", "ocr_backend", "use_model")
 
 
-def expand_modes(records: DataFrame, eval_modes: DataFrame, backends=BACKENDS) -> DataFrame:
+def expand_modes(records: DataFrame, eval_modes: DataFrame, backends: Iterable[str]) -> DataFrame:
     """Every record under every mode whose OCR backend is available.
 
     Records fan out over the available backends and meet the mode table
@@ -134,8 +130,5 @@ def first_records(records: DataFrame, limit: int | None) -> DataFrame:
     if limit is not None and limit < 0:
         raise ValueError("limit must be None or >= 0")
     order = [F.split(F.col("image_path"), "/")]
-    if limit is None:
-        ranked = global_rank(records.select("receipt_id", "image_path"), order, "rank")
-        return ranked.select("receipt_id", "image_path", "rank")
-    top = records.select("receipt_id", "image_path").orderBy(*order).limit(limit)
-    return global_rank(top, order, "rank").select("receipt_id", "image_path", "rank")
+    ranked = global_rank(records.select("receipt_id", "image_path"), order, "rank")
+    return ranked if limit is None else ranked.where(F.col("rank") <= limit)

@@ -118,24 +118,24 @@ def build_requests(entities: DataFrame, keys=("image_path", "mode")) -> DataFram
     so callers can skip calls that cannot change anything.
     """
     current = F.struct(*[F.col(f) for f in FIELDS])
+    empty = F.filter(
+        F.array(*[F.when(F.coalesce(F.col(f), F.lit("")) == "", f) for f in FILL_TARGETS]), lambda f: f.isNotNull()
+    )
     fill = F.to_json(
         F.struct(
-            F.lit(FILL_INSTRUCTION).alias("task"),
-            clean_lines(F.col("lines")).alias("ocr_lines"),
-            current.alias("current_entities"),
-            F.array(*[F.lit(f) for f in FILL_TARGETS]).alias("expected_fields"),
+            F.lit(FILL_INSTRUCTION).alias("instruction"),
+            empty.alias("wanted"),
+            current.alias("known"),
+            F.array_join(clean_lines(F.col("lines")), "\n").alias("receipt"),
         ),
         {"ignoreNullFields": "false"},
     )
     correction = F.to_json(
-        F.struct(F.lit(CORRECTION_INSTRUCTION).alias("task"), F.col("raw_text"), current.alias("entities")),
+        F.struct(F.lit(CORRECTION_INSTRUCTION).alias("instruction"), current.alias("known"), F.col("raw_text").alias("receipt")),
         {"ignoreNullFields": "false"},
     )
-    needed = F.lit(False)
-    for f in FILL_TARGETS:
-        needed = needed | F.coalesce(F.col(f), F.lit("")).__eq__("")
     rows = F.array(
-        F.struct(F.lit("fill").alias("task"), fill.alias("request"), needed.alias("needed")),
+        F.struct(F.lit("fill").alias("task"), fill.alias("request"), (F.size(empty) > 0).alias("needed")),
         F.struct(F.lit("correction").alias("task"), correction.alias("request"), F.lit(True).alias("needed")),
     )
     out = entities.select(*keys, F.inline_outer(rows))

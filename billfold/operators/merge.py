@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.columns import json_object_variant, last_entry, normalize_whitespace, quote_numbers, salvage_json
+from billfold.functions.columns import is_json_object, json_object_variant, last_entry, normalize_whitespace, quote_numbers, salvage_json
 from billfold.operators.correct import correct_entities
 from billfold.schemas import FIELDS, NOTES
 
@@ -150,7 +150,7 @@ def with_reply_outcome(df: DataFrame, task_col: str = "task", reply_col: str = "
     staged = staged.withColumn("_rok", correction_valid(F.col("_rv")))
     outcome = (
         F.when(F.col(reply_col).isNull(), "failed_call")
-        .when(F.col("_rv").isNull(), "no_json")
+        .when(~is_json_object(salvage_json(F.col(reply_col))), "no_json")
         .when((F.col(task_col) == "correction") & ~F.col("_rok"), "rejected")
         .otherwise("usable")
     )

@@ -19,6 +19,7 @@ from billfold.plans.receipts import process_entities
 from billfold.schemas import DETAIL_SCHEMA
 from billfold.sources.model_log import usable_replies
 from billfold.sources.ocr_log import ocr_outcomes, responses_of
+from billfold.sources.paths import FOLDERS, Folders
 
 NO_RESPONSE = "no OCR response"
 
@@ -86,6 +87,7 @@ def evaluate_modes(
     limit: int | None = None,
     backends=None,
     keep_runs=None,
+    folders: Folders = FOLDERS,
 ) -> Evaluation:
     """Details and errors of every mode for the records of a split.
 
@@ -93,7 +95,7 @@ def evaluate_modes(
     computes both passes ``keep_runs``, a function that stores a DataFrame and
     returns the stored copy, so the OCR log is reduced only once.
     """
-    records = pair_dataset(image_files, label_files, box_files, split)
+    records = pair_dataset(image_files, label_files, box_files, split, folders)
     if limit is not None:
         chosen = first_records(records, limit).select("receipt_id")
         records = records.join(chosen, "receipt_id", "left_semi")

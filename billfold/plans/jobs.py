@@ -28,14 +28,15 @@ from billfold.operators import reports as _reports
 from billfold.operators import review as _review
 from billfold.plans import evaluation as _evaluation
 from billfold.plans.receipts import ENTITY_COLUMNS, entity_struct, process_entities, results_from_receipts
-from billfold.schemas import BACKENDS, DETAIL_SCHEMA, FIELDS, MONEY_FIELDS, SUMMARY_SCHEMA, TEXT_FIELDS
+from billfold.schemas import DETAIL_SCHEMA, FIELDS, MONEY_FIELDS, SUMMARY_SCHEMA, TEXT_FIELDS
 from billfold.sinks import outputs as _outputs
 from billfold.sources import boxes as _boxes
 from billfold.sources import files as _files
+from billfold.sources import folders as _folders
 from billfold.sources import labels as _labels
 from billfold.sources import model_log as _model_log
 from billfold.sources import ocr_log as _ocr_log
-from billfold.sources.paths import IMAGE_EXTENSIONS, extension, stem
+from billfold.sources.paths import FOLDERS, IMAGE_EXTENSIONS, Folders, extension, stem
 from billfold.storage import new_run_dir, write_parquet
 
 INPUT_TABLES = (
@@ -52,6 +53,8 @@ INPUT_TABLES = (
 class Tables:
     """Lazy access to the input tables of a folder by attribute name."""
 
+    folders: Folders = FOLDERS
+
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir.rstrip("/")
@@ -92,16 +95,19 @@ def _log_clean(t: Tables) -> DataFrame:
 
 
 def _assembled(
-    t: Tables, split: str, backends=BACKENDS, all_splits: bool = False, only: DataFrame | None = None
+    t: Tables, split: str, backends=None, all_splits: bool = False, only: DataFrame | None = None
 ) -> DataFrame:
-    """OCR lines and raw text per (image, backend); ``only`` limits the images before the log is reduced."""
+    """OCR lines and raw text per (image, backend), by default for all backends of the log.
+
+    ``only`` limits the images before the log is reduced.
+    """
     images = _all_images(t.image_files) if all_splits else _files.image_paths(t.image_files, split)
     if only is not None:
         images = images.join(only.select("image_path"), "image_path", "left_semi")
     log = t.ocr_responses if only is None else _ocr_log.responses_of(t.ocr_responses, only)
-    ok = _ocr_log.ocr_outcomes(log).where(
-        (F.col("status") == "ok") & F.col("backend").isin(*backends)
-    )
+    ok = _ocr_log.ocr_outcomes(log).where(F.col("status") == "ok")
+    if backends is not None:
+        ok = ok.where(F.col("backend").isin(*backends))
     return images.select("image_path").join(ok.select("image_path", "backend", "lines"), "image_path").select(
         "image_path",
         "backend",
@@ -112,7 +118,7 @@ def _assembled(
 
 
 def _results(
-    t: Tables, split: str = "test", backends=BACKENDS, all_splits: bool = False, only: DataFrame | None = None
+    t: Tables, split: str = "test", backends=None, all_splits: bool = False, only: DataFrame | None = None
 ) -> DataFrame:
     return results_from_receipts(_assembled(t, split, backends, all_splits, only))
 
@@ -135,7 +141,7 @@ def _model_entities(t: Tables, split: str, mode: str | None) -> DataFrame:
 def _evaluation_of(t: Tables, split: str = "test", limit: int | None = None, keep_runs=None) -> _evaluation.Evaluation:
     return _evaluation.evaluate_modes(
         t.image_files, t.label_files, t.box_files, t.ocr_responses, t.model_replies, t.eval_modes, split, limit,
-        keep_runs=keep_runs,
+        keep_runs=keep_runs, folders=t.folders,
     )
 
 
@@ -353,7 +359,7 @@ def fallback_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def assemble_receipts(spark: SparkSession, tables_dir: str, split: str = "test", backends=BACKENDS) -> DataFrame:
+def assemble_receipts(spark: SparkSession, tables_dir: str, split: str = "test", backends=None) -> DataFrame:
     """Successful receipts of a split per backend: ordered lines and raw text."""
     return _assembled(Tables(spark, tables_dir), split, backends)
 
@@ -479,9 +485,10 @@ def fuzzy_score(spark: SparkSession, tables_dir: str, split: str = "test", backe
     return compare_fields(spark, tables_dir, split, backend).select("image_path", "field", "fuzzy_score")
 
 
-def expand_modes(spark: SparkSession, tables_dir: str, split: str = "test", backends=BACKENDS) -> DataFrame:
+def expand_modes(spark: SparkSession, tables_dir: str, split: str = "test", backends=None) -> DataFrame:
+    """Records under every mode; ``backends`` names those available, all by default."""
     t = Tables(spark, tables_dir)
-    return _evaluate.expand_modes(_records(t, split), t.eval_modes, backends)
+    return _evaluate.expand_modes(_records(t, split), t.eval_modes, backends or _evaluation.backends_of(t.eval_modes))
 
 
 def first_records(spark: SparkSession, tables_dir: str, split: str = "test", limit: int | None = None) -> DataFrame:
@@ -788,14 +795,52 @@ def ocr_text_accuracy(spark: SparkSession, tables_dir: str, split: str = "test")
     return accuracy
 
 
-def save_evaluation(t: Tables, out_dir: str, split: str = "test") -> None:
-    """Evaluate all modes and save details, errors and reports as CSV in ``out_dir``."""
+def save_evaluation(t: Tables, out_dir: str, split: str = "test") -> DataFrame:
+    """Evaluate all modes, save details, errors and reports as CSV in ``out_dir``, and return the details."""
     spark = t.spark
     run, details, errors = _materialized_evaluation(spark, t, "save_evaluation", split, None)
     summary = _stored_summary(details, run)
     _outputs.write_mode_tables(details, summary, out_dir)
     _outputs.write_errors(errors, out_dir)
     _outputs.write_reports(_report_tables(details, t, summary), out_dir)
+    return details
+
+
+class FolderTables:
+    """The listings of a dataset folder's split beside the logs of ``tables``.
+
+    The folder holds ``<split>/img``, ``<split>/entities`` and ``<split>/box``.  A kind of file
+    whose folder is missing is sought in the whole split.  Only labels are read, not images.
+    """
+
+    def __init__(self, tables: Tables, root: str, split: str):
+        self.folders = _folders.folders_of(root, split)
+        files = _folders.list_files(tables.spark, f"{root.rstrip('/')}/{split}")
+        files = files.withColumn("path", F.concat(F.lit(f"{split}/"), "path"))
+        labels = _files.label_listing(files.withColumnRenamed("path", "label_path"), split, self.folders.labels)
+        labels = _folders.with_content(labels.withColumnRenamed("label_path", "path"), root)
+        self.image_files = files.withColumnRenamed("path", "image_path")
+        self.box_files = files.withColumnRenamed("path", "box_path")
+        self.label_files = labels.withColumnRenamed("path", "label_path")
+        self._tables = tables
+
+    def __getattr__(self, name: str):
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return getattr(self._tables, name)
+
+
+def evaluate_dataset_folder(
+    spark: SparkSession, root: str, tables_dir: str, split: str = "test", out_dir: str | None = None
+) -> DataFrame:
+    """Evaluate all modes on a folder of image, label and box files.
+
+    Image paths relative to ``root`` find their OCR responses and model replies in the tables.
+    Everything that :func:`save_evaluation` saves goes to ``out_dir`` or a new run folder.
+    Raises SplitNotFound if the folder has no such split.
+    """
+    tables = FolderTables(Tables(spark, tables_dir), root, split)
+    return save_evaluation(tables, out_dir or new_run_dir(spark, "evaluate_dataset_folder"), split)
 
 
 def compare_saved_evaluations(spark: SparkSession, before_dir: str, after_dir: str) -> DataFrame:
@@ -832,7 +877,7 @@ class CutoffTables:
 
     def __init__(self, tables: Tables, cutoff):
         self._t = tables
-        self.spark = tables.spark
+        self.spark, self.folders = tables.spark, tables.folders
         self._cutoff = cutoff
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -107,4 +107,3 @@ DEFAULT_MODES = (
     ("improved_ocr_multimodal_llm_entity_llm", 4, "multimodal", True),
 )
 MODE_NAMES = tuple(m[0] for m in DEFAULT_MODES)
-BACKENDS = ("detector", "multimodal")

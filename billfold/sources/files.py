@@ -2,17 +2,17 @@
 
 A listing is a DataFrame with one row per file: a path relative to the
 dataset root (`<split>/<folder>/<name>`), `modified_at`, and `content`
-bytes.  :func:`list_directory` builds one from a directory tree with
-Spark's ``binaryFile`` source; the rest work on any listing.
+bytes.  :mod:`billfold.sources.folders` builds them from a folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.sources.paths import (
     BOX_EXTENSIONS,
+    FOLDERS,
     IMAGE_EXTENSIONS,
     LABEL_EXTENSIONS,
     decode_text,
@@ -26,27 +26,6 @@ class SplitNotFound(ValueError):
     """Raised when a split has no files at all."""
 
 
-def list_directory(spark: SparkSession, root: str, path_column: str = "path") -> DataFrame:
-    """List every file under ``root`` recursively as a file listing.
-
-    Paths are made relative to ``root``.  Spark's file scan skips empty
-    files and names starting with '_' or '.'.
-    """
-    base = root.rstrip("/") + "/"
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + base.replace(".", r"\.").lstrip("/"), "")
-    return df.select(
-        rel.alias(path_column),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length"),
-        F.col("content"),
-    )
-
-
 def read_text_files(label_files: DataFrame, box_files: DataFrame) -> DataFrame:
     """One row per label and box file: ``path`` and its decoded ``text``.
 
@@ -92,11 +71,11 @@ def image_contents(image_files: DataFrame) -> DataFrame:
     return images.select("image_path", F.when(ext == "jpg", F.lit("jpeg")).otherwise(ext).alias("format"), "content")
 
 
-def image_paths(image_files: DataFrame, split: str = "test") -> DataFrame:
+def image_paths(image_files: DataFrame, split: str = "test", folder: str | None = FOLDERS.images) -> DataFrame:
     """Just the keys of :func:`ingest_images`, without touching content."""
     ext = extension("image_path")
     return image_files.where(
-        in_folder("image_path", split, "img") & ext.isin(*IMAGE_EXTENSIONS)
+        in_folder("image_path", split, folder) & ext.isin(*IMAGE_EXTENSIONS)
     ).select(
         F.col("image_path").alias("receipt_id"),
         "image_path",
@@ -105,14 +84,14 @@ def image_paths(image_files: DataFrame, split: str = "test") -> DataFrame:
     )
 
 
-def label_listing(label_files: DataFrame, split: str) -> DataFrame:
+def label_listing(label_files: DataFrame, split: str, folder: str | None = FOLDERS.labels) -> DataFrame:
     ext = extension("label_path")
-    return label_files.where(in_folder("label_path", split, "entities") & ext.isin(*LABEL_EXTENSIONS))
+    return label_files.where(in_folder("label_path", split, folder) & ext.isin(*LABEL_EXTENSIONS))
 
 
-def box_listing(box_files: DataFrame, split: str) -> DataFrame:
+def box_listing(box_files: DataFrame, split: str, folder: str | None = FOLDERS.boxes) -> DataFrame:
     ext = extension("box_path")
-    return box_files.where(in_folder("box_path", split, "box") & ext.isin(*BOX_EXTENSIONS))
+    return box_files.where(in_folder("box_path", split, folder) & ext.isin(*BOX_EXTENSIONS))
 
 
 def scan_split(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billfold.functions.columns import NOT_AFTER_WORD, NOT_BEFORE_WORD, is_single_json_value, quote_numbers, split_lines, strip_ws
 from billfold.schemas import FIELDS
 from billfold.sources.files import label_listing
-from billfold.sources.paths import decode_text, extension, split_of, stem
+from billfold.sources.paths import FOLDERS, decode_text, extension, split_of, stem
 
 # Label keys that name a canonical field under another name.
 KEY_ALIASES = {
@@ -68,14 +68,14 @@ def json_pairs(parsed: Column, text: Column) -> Column:
     """Top-level key/value pairs of a parsed JSON object in document order.
 
     Strings are kept as they are, numbers and booleans in JSON form, nested
-    values as compact JSON.  A number whose shortest form would need an
-    exponent stays as written.  Repeated keys are not yet resolved.
+    values as compact JSON.  Numbers have no needless zeros and no exponent,
+    unless they are written with one.  Repeated keys are not yet resolved.
     """
     written = F.map_entries(parse_json_map(quote_numbers(text)))
 
     def pair(entry: Column, as_written: Column) -> Column:
         exponent = entry["value"].rlike(r"^-?[0-9.]+E-?[0-9]+$")
-        value = F.when(exponent, as_written["value"]).otherwise(entry["value"])
+        value = F.when(exponent, F.regexp_replace(as_written["value"], r"^(-?[0-9]+\.[0-9]+?)0+$", "$1")).otherwise(entry["value"])
         return F.struct(entry["key"].alias("key"), value.alias("value"))
 
     return F.zip_with(F.map_entries(parsed), written, pair)
@@ -272,9 +272,9 @@ def canonicalize_labels(label_files: DataFrame) -> DataFrame:
     return with_fields(objects, "label_path").drop("label_format")
 
 
-def label_table(label_files: DataFrame, split: str = "test") -> DataFrame:
+def label_table(label_files: DataFrame, split: str = "test", folder: str | None = FOLDERS.labels) -> DataFrame:
     """All label files of a split, classified and parsed, errors included."""
-    parsed = parsed_labels(label_listing(label_files, split))
+    parsed = parsed_labels(label_listing(label_files, split, folder))
     return with_fields(parsed, "label_path", "modified_at").select(
         "label_path",
         F.lit(split).alias("split"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,17 @@ LABEL_EXTENSIONS = ("json", "txt")
 BOX_EXTENSIONS = ("txt",)
 
 
+class Folders(NamedTuple):
+    """Folders of a split, by kind of file; None stands for the whole split."""
+
+    images: str | None = "img"
+    labels: str | None = "entities"
+    boxes: str | None = "box"
+
+
+FOLDERS = Folders()
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,9 +42,9 @@ def extension(path) -> Column:
     return F.lower(F.regexp_extract(file_name(path), r"^.+\.([^.]*)$", 1))
 
 
-def in_folder(path, split: str, folder: str) -> Column:
-    """True for paths under `<split>/<folder>/`, subfolders included."""
-    return _col(path).startswith(f"{split}/{folder}/")
+def in_folder(path, split: str, folder: str | None) -> Column:
+    """True for paths under `<split>/<folder>/`, or in the split if there is no folder, subfolders included."""
+    return _col(path).startswith(f"{split}/{folder}/" if folder else f"{split}/")
 
 
 def split_of(path) -> Column:
@@ -40,7 +53,12 @@ def split_of(path) -> Column:
 
 def decode_text(content) -> Column:
     """UTF-8 text of raw bytes with every invalid byte sequence removed."""
-    # U+FFFD marks what was invalid; characters that were U+FFFD all along sit out as a noncharacter.
-    kept = F.replace(_col(content).cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
-    repaired = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
-    return F.coalesce(F.replace(repaired, F.lit("\ufdd0"), F.lit("\ufffd")), F.lit(""))
+    # U+FFFD marks what was invalid.  Where it stood all along, an escape takes its place meanwhile.
+    def swapped(text: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    kept = swapped(_col(content).cast("string"), ("\x01", "\x01a"), ("\ufffd", "\x01b"))
+    repaired = swapped(F.make_valid_utf8(kept), ("\ufffd", ""), ("\x01b", "\ufffd"), ("\x01a", "\x01"))
+    return F.coalesce(repaired, F.lit(""))
