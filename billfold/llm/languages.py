@@ -28,6 +28,8 @@ from billfold.storage import new_run_dir, write_parquet
 #: For each language.
 TRAINING_TEXTS = 1_000
 UNDETERMINED = "und"
+#: Texts of a language that the others of it must recognize.
+MIN_TEXTS = 3
 #: Strings overlap and repeat, so a text counts as this share of its strings.
 INDEPENDENT_SHARE = 0.1
 #: How often a declared language is the true one.
@@ -35,6 +37,8 @@ DECLARED_RIGHT = 0.9
 #: Texts' worth of trust in the parent when estimating a host's or a suffix's mix.
 PARENT_WEIGHT = 20.0
 _BUCKETS = 1 << 15
+_TELLING = 30  # strings that a text needs for that
+_UNSEEN = 0.1  # occurrences that a string gets on top when texts are tested against each other
 
 
 def _strings(data: np.ndarray) -> np.ndarray:
@@ -64,35 +68,69 @@ class LanguageModel:
         return INDEPENDENT_SHARE * np.diff(np.stack(totals, axis=1), axis=0)
 
 
-def fit_on_sample(texts: DataFrame, n_texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit each declared language on at most ``n_texts`` of its texts (text, declared), chosen by a hash of the text's id.
+def language_code(declared: Column) -> Column:
+    """The two or three letters of a language tag such as ``en-GB``, or null."""
+    code = F.regexp_extract(F.lower(declared), "^([a-z]{2,3})(?:[-_].*)?$", 1)
+    return F.when((code != "") & (code != UNDETERMINED), code)
+
+
+_NO_COUNTS = pa.schema([("language", pa.string()), ("counts", pa.binary())]).empty_table()
 
-    However rare a language is in the corpus, it gets a model of its own.
+
+def _fitted(texts: pa.Table) -> pa.Table:
+    """Counts of one language's strings, if its texts have more in common than their letters.
+
+    Each text is tested against the others.  Strings inside words must be likelier than if letters
+    followed each other as often as the text has them, so neither one text nor meaningless ones make a language.  Only
+    texts that pass are counted.
     """
-    named = texts.where(F.col("declared") != UNDETERMINED).select("doc_id", "declared")
-    place = F.row_number().over(Window.partitionBy("declared").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = named.withColumn("place", place).where(F.col("place") <= n_texts).select("doc_id", "declared")
-    sample = texts.join(F.broadcast(ids.distinct()), ["doc_id", "declared"]).select("text", "declared")
+    counts, letters = np.zeros(_BUCKETS, np.int64), np.zeros(256, bool)
+    found = []
+    for batch in texts.to_batches():
+        for _, _, data, bounds in text_chunks(batch, "text"):
+            strings = _strings(data)
+            folded = np.append(fold_case(data), np.zeros(2, np.uint8))
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                places = start + np.flatnonzero(strings[start:end])
+                three = folded[places[:, None] + np.arange(3)]
+                three = three[(three != 0x20).all(axis=1)]  # inside a word
+                own = np.bincount(three.ravel(), minlength=256)
+                if len(three) >= _TELLING:
+                    exact = np.unique(three @ np.array([1 << 16, 1 << 8, 1]), return_counts=True)
+                    found.append((*exact, own, np.unique(strings[places], return_counts=True)))
+                    letters |= own > 0
+    if not found:
+        return _NO_COUNTS
+    kinds, index = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    totals = np.bincount(index, np.concatenate([f[1] for f in found]), len(kinds))
+    known = 0
+    for own_kinds, times, own, hashed in found:
+        others = totals[np.searchsorted(kinds, own_kinds)] - times + _UNSEEN
+        likely = np.log(others / (totals.sum() - times.sum() + _UNSEEN * np.count_nonzero(letters) ** 3))
+        own = own[own > 0]
+        if (times * likely).sum() > (own * np.log(own / own.sum())).sum():
+            known += 1
+            counts[hashed[0]] += hashed[1]
+    if known < MIN_TEXTS or 2 * known < len(found):
+        return _NO_COUNTS
+    return pa.table([texts.column("language")[:1], pa.array([counts.tobytes()], pa.binary())], schema=_NO_COUNTS.schema)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
-        for batch in batches:
-            declared = batch.column("declared").to_pylist()
-            for row, end, data, bounds in text_chunks(batch, "text"):
-                strings = _strings(data)
-                for i, name in enumerate(declared[row:end]):
-                    if name is not None:
-                        counts.setdefault(name, np.zeros(_BUCKETS, np.int64))
-                        counts[name] += np.bincount(strings[bounds[i] : bounds[i + 1]], minlength=_BUCKETS)
-        for name, count in counts.items():
-            yield pa.record_batch([pa.array([name]), pa.array([count.tobytes()], pa.binary())], ["declared", "counts"])
-
-    counts: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(counted, "declared string, counts binary").toLocalIterator():
-        counts[row.declared] = counts.get(row.declared, np.zeros(_BUCKETS, np.int64)) + np.frombuffer(row.counts, np.int64)
+
+def fit_on_sample(texts: DataFrame, n_texts: int = TRAINING_TEXTS) -> LanguageModel:
+    """Fit each declared language on about ``n_texts`` of its distinct texts (text, declared), chosen by a hash.
+
+    However rare a language is in the corpus, it gets a model of its own, if at least ``MIN_TEXTS``
+    of its texts resemble each other.  Copies count once.  No task sees more of a language than its sample.
+    """
+    hashed = texts.select(language_code(F.col("declared")).alias("language"), "text").where("language is not null and text is not null")
+    hashed = hashed.withColumn("place", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    # One row per code of two or three letters: 18,252 at most.
+    shares = hashed.groupBy("language").agg((n_texts / F.approx_count_distinct("place")).alias("share"))
+    chosen = hashed.join(F.broadcast(shares), "language").where(F.col("place") <= F.col("share") * float(1 << 63))
+    sample = chosen.groupBy("language", "place").agg(F.any_value("text").alias("text"))
+    counts = sample.groupBy("language").applyInArrow(_fitted, "language string, counts binary")
+    counts = {row.language: np.frombuffer(row.counts, np.int64) for row in counts.toLocalIterator()}
     languages = sorted(counts)
-    for k in languages:
-        counts[k][0] = 0
     shares = [(counts[k] + 0.5) / (counts[k].sum() + 0.5 * _BUCKETS) for k in languages]
     odds = np.log(np.array(shares).reshape(len(languages), _BUCKETS) * _BUCKETS)
     odds[:, 0] = 0  # numbers, addresses and the like speak for no language, nor against one
@@ -109,8 +147,8 @@ def _normalized(logs: Column) -> Column:
 def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row of (doc_id, text, declared, host): doc_id, lang, confidence, accepted.
 
-    ``declared`` and ``host`` may be null: then that evidence is missing.  A
-    host's suffix is what follows its last dot.  Texts with no more evidence for
+    ``declared`` and ``host`` may be null: then that evidence is missing.  So is the
+    declared language if it has no model.  A host's suffix is what follows its last dot.  Texts with no more evidence for
     a language than for none get ``und`` and aren't accepted; that includes null
     and empty texts.  Repeated rows get equal results.  An empty table gives an
     empty table.
@@ -128,7 +166,8 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 others = [batch.column(c).slice(row, end - row) for c in ("doc_id", "declared", "host")]
                 yield pa.record_batch([*others, pa.ListArray.from_arrays(offsets, scores.ravel())], ["doc_id", "declared", "host", "evidence"])
 
-    evidence = texts.select("doc_id", "text", "declared", "host").mapInArrow(
+    texts = texts.select("doc_id", "text", language_code(F.col("declared")).alias("declared"), "host")
+    evidence = texts.mapInArrow(
         scored, f"doc_id {kind}, declared string, host string, evidence array<double>"
     )
     evidence = write_parquet(evidence, new_run_dir(texts.sparkSession, "language-evidence"))

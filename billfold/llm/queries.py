@@ -104,6 +104,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return languages.identify_languages(texts, languages.fit_on_sample(texts))
 
 
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page, from its text, its markup, and its host with the address suffix."""
+    html = F.col("html")
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    texts = _table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("doc_id"),
+        text.alias("text"),
+        F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([\w-]+)""", 1).alias("declared"),
+        F.lower(F.regexp_extract("url", r"://([^/?#:]*)", 1)).alias("host"),
+    )
+    found = languages.identify_languages(texts, languages.fit_on_sample(texts))
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
 def leaked_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: counts and a digest of those that count alone, and all spans."""
     found = find_credentials(_table(spark, tables_dir, "documents"))

@@ -13,6 +13,7 @@ from billfold.llm.languages import fit_on_sample as fit_languages
 from billfold.llm.languages import identify_languages
 from billfold.llm.licenses import scan_licenses
 from billfold.llm.near_copies import group_near_copies
+from billfold.llm.queries import page_languages
 from billfold.llm.repeated_bytes import remove_repeated_bytes
 from billfold.llm.repeated_passages import remove_repeated_passages
 
@@ -223,6 +224,36 @@ def test_rare_languages_are_known(spark):
     assert all((found[i].lang, found[i].accepted) == (lang, True) for i, _, lang, _ in rows)
 
 
+def test_meaningless_texts_make_no_language(spark):
+    """Letters drawn by chance, declared as a language of their own or none, beside made-up English."""
+    rng = random.Random(12)
+    noise = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 9))) for _ in range(300))
+    english = [" ".join(rng.choices(["the", "and", "that", "with", "thing"], k=30)) for _ in range(40)]
+    rows = [(i, text, "en-GB", "host") for i, text in enumerate(english)]
+    rows += [(100 + i, noise(), "zz", "host") for i in range(30)] + [(200, noise(), "en", "host"), (201, noise(), None, None)]
+    rows += [(300 + i, rows[-1][1], "yy", "host") for i in range(9)]  # copies count once
+    texts = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
+    found = by_id(identify_languages(texts, fit_languages(texts)))
+    assert {(r.lang, r.accepted) for i, r in found.items() if i < 100} == {("en", True)}
+    assert {(r.lang, r.accepted) for i, r in found.items() if i >= 100} == {("und", False)}
+
+
+def test_the_address_suffix_decides_what_the_text_leaves_open(spark, tmp_path):
+    """Made-up pages.  The words of the last two are as common in one language as in the other."""
+    rng = random.Random(13)
+    speak = {"de": ["land", "hand", "wind", "nicht", "schön"], "en": ["land", "hand", "wind", "that", "with"]}
+    rows = [
+        (i, f"https://site{i}.example.{suffix}/x", f'<html lang="{lang}"><p>{" ".join(rng.choices(speak[lang], k=40))}&amp;</p>')
+        for i in range(120)
+        for lang, suffix in [("de", "de") if i % 2 else ("en", "uk")]
+    ]
+    rows += [(200, "http://new.example.de/", "<p>land hand wind land</p>"), (201, "http://new.example.uk/", "<p>land hand wind land</p>")]
+    spark.createDataFrame([*rows, (202, None, None)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r.lang for r in page_languages(spark, str(tmp_path)).collect()}
+    assert all(found[i] == ("en", "de")[i % 2] for i in range(120))
+    assert (found[200], found[201], found[202]) == ("de", "en", "und")
+
+
 @pytest.mark.parametrize(
     "apply",
     [
