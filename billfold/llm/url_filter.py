@@ -7,6 +7,10 @@ that level 1 lets through, level 3 the listed keys that level 2 catches by
 mistake, and so on until a level makes no error.  The corpus is that complete
 set of keys, so membership is exact although no page is ever joined to a list.
 
+Each level is made precise enough for the keys it will be asked for: it lets about
+a quarter as many wrong ones through as it has keys.  So levels shrink, and all of them
+together grow with the lists and only with the logarithm of the corpus.
+
 A page is judged by its host with all parent domains, each with the beginnings
 of its path that are as long as some listed path.  The longest listed key wins.
 """
@@ -37,43 +41,44 @@ BLOCKED_SITES = tuple(
     for name in ("adult-x", "casino-win", "free-bets", "spam-farm")
     for domain in ("com", "net", "org")
 )
-MAX_FILTER_WORDS = 1 << 17
-_BITS_PER_KEY = 10
-_HASHES = 4
+_MOST_HASHES = 16
 
 
 @dataclass
 class Level:
-    """One Bloom filter: 64-bit words, and a salt for its hashes."""
+    """One Bloom filter: 64-bit words, a salt for its hashes, and how many bits each key has."""
 
     words: list[int]
     salt: int
+    hashes: int
 
     def passes(self, key: Column) -> Column:
         bits = F.lit(self.words).cast("array<bigint>")
         found = F.lit(True)
-        for position in _positions(key, self.salt, 64 * len(self.words)):
+        for position in _positions(key, self.salt, self.hashes, 64 * len(self.words)):
             word = F.get(bits, F.floor(position / 64).cast("int"))
             found = found & (F.getbit(word, (position % 64).cast("int")) == 1)
         return found
 
 
-def _positions(key: Column, salt: int, n_bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(salt), F.lit(i)), F.lit(n_bits)) for i in range(_HASHES)]
+def _positions(key: Column, salt: int, hashes: int, n_bits: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(salt), F.lit(i)), F.lit(n_bits)) for i in range(hashes)]
 
 
-def build_level(keys: DataFrame, n_keys: int, salt: int) -> Level:
-    n_words = math.ceil(n_keys * _BITS_PER_KEY / 64)
-    if n_words > MAX_FILTER_WORDS:
-        raise ValueError(f"{n_keys} keys need {n_words} words; a filter may have {MAX_FILTER_WORDS}")
-    position = F.explode(F.array(*_positions(F.col("key"), salt, 64 * n_words))).alias("position")
+def build_level(keys: DataFrame, n_keys: int, n_others: int, salt: int) -> Level:
+    """A filter of ``keys`` that ``n_others`` other keys will meet."""
+    errors = min(n_keys / (4 * max(n_others, 1)), 0.25)
+    hashes = min(math.ceil(-math.log2(errors)), _MOST_HASHES)
+    bits_per_key = -hashes / math.log1p(-(errors ** (1 / hashes)))
+    n_words = math.ceil(n_keys * bits_per_key / 64)
+    position = F.explode(F.array(*_positions(F.col("key"), salt, hashes, 64 * n_words))).alias("position")
     words = (
         keys.select(position)
         .groupBy(F.floor(F.col("position") / 64).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(position % 64 as int))")).alias("bits"))
     )
     filled = dict(words.toLocalIterator())
-    return Level([filled.get(i, 0) for i in range(n_words)], salt)
+    return Level([filled.get(i, 0) for i in range(n_words)], salt, hashes)
 
 
 def build_cascade(listed: Iterable[str], universe: DataFrame) -> list[Level]:
@@ -83,9 +88,11 @@ def build_cascade(listed: Iterable[str], universe: DataFrame) -> list[Level]:
     negative = universe.where(~F.col("key").isin(listed))
     levels: list[Level] = []
     encoded, other = positive, negative
-    while n_keys := encoded.count():
-        levels.append(build_level(encoded, n_keys, len(levels)))
+    n_keys, n_others = encoded.count(), other.count()
+    while n_keys:
+        levels.append(build_level(encoded, n_keys, n_others, len(levels)))
         encoded, other = other.where(levels[-1].passes(F.col("key"))), encoded
+        n_keys, n_others = encoded.count(), n_keys
     return levels
 
 

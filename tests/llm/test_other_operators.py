@@ -112,6 +112,15 @@ def test_cascade_is_exact(spark):
     assert {int(r.key) for r in keys.where(is_listed(keys.key, levels)).collect()} == set(range(0, 5_000, 7))
 
 
+@pytest.mark.parametrize("n_listed", [3, 4_000])
+def test_cascades_grow_with_the_list_and_not_with_the_corpus(spark, n_listed):
+    keys = spark.range(400_000).selectExpr("cast(id as string) as key")
+    listed = range(0, 400_000, 400_000 // n_listed)
+    levels = build_cascade(map(str, listed), keys)
+    assert sum(len(level.words) for level in levels) <= n_listed
+    assert {int(r.key) for r in keys.where(is_listed(keys.key, levels)).collect()} == set(listed)
+
+
 def test_page_verdicts(spark):
     urls = {
         1: ("https://A.Example.org/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
