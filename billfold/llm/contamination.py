@@ -5,11 +5,16 @@ skips four.  Three masks skip different places, so any single replaced word,
 and any two or more that lie three apart, leave at least one seed unharmed.
 Items of under 23 words have shorter seeds of five words.  Their masks are chosen
 so that any replaced words, up to one in five, leave a seed.
-Seeds of benchmark items and of texts are joined; a small filter of the
-benchmark's seeds keeps nearly all other seeds of the corpus out of the join.
-Each hit fixes how item and text line up.  Around it, the longest stretch with
-at most one replaced word in five is measured.  An item also counts if it is there
-as a whole, however short that stretch is.
+Items of under five words have one seed, and so has a text that short: all of it.
+
+A small filter of the benchmark's seeds passes over the corpus.  Texts that hold any
+are kept as word fingerprints; nothing else is read or moved again.  Joining the seeds
+tells how items and texts line up.  There, the longest stretch with at most one replaced word in
+five is measured.  An item also counts if it is there as a whole, however short that is.
+
+Items often share passages, such as instructions.  A seed is first compared for one of its items
+only.  All others follow just where that finds no overlap.  So texts that share one
+passage with many items don't meet every one of them.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from billfold.llm.textarrays import (
     windows_inside,
     word_fingerprints,
 )
+from billfold.storage import new_run_dir, write_parquet
 
 MASKS = ("110110110110", "101101101101", "011011011011")
 SHORT_MASKS = ("11111", "111011", "110100011")
@@ -65,83 +71,121 @@ def _seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(seeds), np.concatenate(places), short
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], key: str, listed=None) -> Iterator[pa.RecordBatch]:
-    """Seeds of benchmark items, each with the masks for its length, or those of texts that are ``listed``."""
+def _whole_texts(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One seed for each text that is too short for a mask, and where it starts."""
+    short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < len(SHORT_MASKS[0])))
+    seeds = [mix(np.array([hash(tuple(words[bounds[i] : bounds[i + 1]].tolist())) % 2**64], dtype=U64), 99)[0] for i in short]
+    return np.array(seeds, dtype=U64), bounds[short]
+
+
+def _all_seeds(words: np.ndarray, bounds: np.ndarray, kept) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds for which ``kept(seeds, texts, short)`` is true, with their text and place in it, by text."""
+    seeds, starts, short = _seeds(words, bounds)
+    whole, whole_starts = _whole_texts(words, bounds)
+    seeds, starts = np.concatenate([seeds, whole]), np.concatenate([starts, whole_starts]).astype(np.int64)
+    short = np.concatenate([short, np.ones(len(whole), bool)])
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    chosen = np.flatnonzero(kept(seeds, text, short))
+    chosen = chosen[np.argsort(text[chosen], kind="stable")]
+    return seeds[chosen].view(np.int64), text[chosen], starts[chosen] - bounds[text[chosen]]
+
+
+def _with_words(batches: Iterator[pa.RecordBatch], key: str, listed=None) -> Iterator[pa.RecordBatch]:
+    """Word fingerprints and seeds of benchmark items, or of those texts that hold ``listed`` seeds."""
     for batch in batches:
         for row, end, data, bounds in text_chunks(batch, "text"):
             words, of_text = _words(data, bounds)
-            seeds, starts, short = _seeds(words, of_text)
             if listed:
-                kept = listed(seeds)
+                kept = lambda seeds, text, short: listed(seeds)
             else:
-                kept = short == (np.diff(of_text) < LONG_ITEM)[np.searchsorted(of_text, starts, side="right") - 1]
-            seeds, starts = seeds[kept], starts[kept]
-            text = np.searchsorted(of_text, starts, side="right") - 1
-            keys = batch.column(key).take(pa.array(row + text))
-            yield pa.record_batch([pa.array(seeds.view(np.int64)), keys, pa.array(starts - of_text[text])], ["seed", key, "at"])
+                kept = lambda seeds, text, short: short == (np.diff(of_text) < LONG_ITEM)[text]
+            seeds, text, at = _all_seeds(words, of_text, kept)
+            rows, sizes = np.unique(text, return_counts=True)
+            if not len(rows):
+                continue
+            held = [words[of_text[i] : of_text[i + 1]].view(np.int64) for i in rows]
+            lengths = np.concatenate([[0], np.cumsum([len(w) for w in held])]).astype(np.int32)
+            cuts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            fields = pa.StructArray.from_arrays([pa.array(seeds), pa.array(at)], ["seed", "at"])
+            columns = [
+                batch.column(key).take(pa.array(row + rows)),
+                pa.ListArray.from_arrays(lengths, np.concatenate(held)),
+                pa.ListArray.from_arrays(cuts, fields),
+            ]
+            yield pa.record_batch(columns, [key, "words", "seeds"])
+
+
+def _verified(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Overlaps of each text with its candidates; one that lies inside another isn't listed."""
+    for batch in batches:
+        found = []
+        for i in range(batch.num_rows):
+            text = batch.column("words")[i].values.to_numpy().view(U64)
+            overlaps = []
+            for candidate in batch.column("candidates")[i]:
+                item, shift = candidate["words"].values.to_numpy().view(U64), candidate["shift"].as_py()
+                overlap = _longest_overlap(text, item, shift)
+                if overlap[1] < min_words:
+                    overlap = _whole_item(text, item, shift)
+                if overlap:
+                    overlaps.append((overlap[0], -overlap[1], -overlap[2], candidate["item_id"].as_py()))
+            until = 0
+            for first, length, equal, item_id in sorted(overlaps):
+                if first - length > until:
+                    until = first - length
+                    found.append((batch.column("row")[i].as_py(), batch.column("doc_id")[i].as_py(), item_id, first, -length, -equal))
+        if found:
+            yield pa.record_batch([pa.array(c) for c in zip(*found)], ["row", "doc_id", "item_id", "first_word", "n_words", "n_equal"])
 
 
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per text and benchmark item that overlap: doc_id, item_id, first_word, n_words, n_equal.
+    """The passages of each text that are in the benchmark: doc_id, item_id, first_word, n_words, n_equal.
 
-    ``first_word`` is where the longest overlap starts in the text, ``n_words``
-    its length and ``n_equal`` how many of its words are the same.  Words are
-    compared without case and punctuation.  An overlap has ``min_words`` words or
-    is a whole item.
+    ``first_word`` is where an overlap starts in the text, ``n_words`` its length and
+    ``n_equal`` how many of its words are the same.  Words are compared without case and
+    punctuation.  An overlap has ``min_words`` words or is a whole item.  Items of under five
+    words must be the whole text.  Where several items share a passage, one of them is named.
 
-    Null and empty texts, and items or texts of under five words, overlap with
-    nothing: so few words are common in any text.  Null ids are passed over.  Rows that share an id are reported once.
-    An empty table on either side gives an empty table.
+    Null and empty texts and items overlap with nothing.  Null ids are passed over.  Rows that
+    share an id are reported once for each passage.  An empty table on either side gives an empty table.
     """
     docs = carried(docs, "doc_id", "text").drop("others").where("doc_id is not null")
     items = carried(benchmark, "item_id", "text").drop("others").where("item_id is not null")
     types = dict(docs.dtypes) | dict(items.dtypes)
+    run = new_run_dir(docs.sparkSession, "benchmark-overlaps")
+    lists = "words array<long>, seeds array<struct<seed: long, at: long>>"
 
-    item_seeds = items.mapInArrow(lambda b: _seed_rows(b, "item_id"), f"seed long, item_id {types['item_id']}, at long")
-    item_seeds = item_seeds.withColumnRenamed("at", "item_at").distinct()
-    shared = filter_of(item_seeds.select(F.col("seed").alias("key")))
+    items = items.mapInArrow(lambda b: _with_words(b, "item_id"), f"item_id {types['item_id']}, {lists}")
+    items = write_parquet(items.withColumn("item", F.monotonically_increasing_id()), f"{run}/items")
+    places = items.select("item", F.inline("seeds")).withColumnRenamed("at", "item_at").distinct()
+    shared = filter_of(places.select(F.col("seed").alias("key")))
 
     def listed(seeds: np.ndarray) -> np.ndarray:
         return passes(shared.value, seeds.view(np.int64))
 
-    hits = docs.mapInArrow(lambda b: _seed_rows(b, "doc_id", listed), f"seed long, doc_id {types['doc_id']}, at long")
-    aligned = hits.join(item_seeds, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-
-    def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, bounds in text_chunks(batch, "text"):
-                words, of_text = _words(data, bounds)
-                lists = pa.ListArray.from_arrays(of_text.astype(np.int32), words.view(np.int64))
-                yield pa.record_batch([batch.column("item_id").slice(row, end - row), lists], ["item_id", "words"])
-
-    worded = items.mapInArrow(item_words, f"item_id {types['item_id']}, words array<long>")
-    candidates = aligned.join(worded, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("candidates"))
-
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row, end, data, bounds in text_chunks(batch, "text"):
-                words, of_text = _words(data, bounds)
-                for i in range(end - row):
-                    text = words[of_text[i] : of_text[i + 1]]
-                    for candidate in batch.column("candidates")[row + i]:
-                        item = candidate["words"].values.to_numpy().view(U64)
-                        overlap = _longest_overlap(text, item, candidate["shift"].as_py())
-                        if overlap[1] < min_words:
-                            overlap = _whole_item(text, item, candidate["shift"].as_py())
-                        if overlap:
-                            found.append((batch.column("doc_id")[row + i].as_py(), candidate["item_id"].as_py(), *overlap))
-            if found:
-                yield pa.record_batch([pa.array(c) for c in zip(*found)], ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
-
-    schema = f"doc_id {types['doc_id']}, item_id {types['item_id']}, first_word long, n_words long, n_equal long"
-    best = F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("before"))).alias("best")
+    texts = docs.mapInArrow(lambda b: _with_words(b, "doc_id", listed), f"doc_id {types['doc_id']}, {lists}")
+    texts = write_parquet(texts.withColumn("row", F.monotonically_increasing_id()), f"{run}/texts")
+    hits = texts.select("row", F.inline("seeds"))
+
+    def overlaps(hits: DataFrame, places: DataFrame) -> DataFrame:
+        aligned = hits.join(places, "seed").select("row", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+        candidate = F.struct("item_id", "shift", "words")
+        candidates = aligned.join(items, "item").groupBy("row").agg(F.collect_list(candidate).alias("candidates"))
+        schema = f"row long, doc_id {types['doc_id']}, item_id {types['item_id']}, first_word long, n_words long, n_equal long"
+        return texts.select("row", "doc_id", "words").join(candidates, "row").mapInArrow(lambda b: _verified(b, min_words), schema)
+
+    one = places.groupBy("seed").agg(F.min(F.struct("item", "item_at")).alias("one"), F.count("*").alias("n"))
+    one = write_parquet(one, f"{run}/seeds")
+    first = write_parquet(overlaps(hits, one.select("seed", "one.*")), f"{run}/first")
+    inside = (hits["at"] >= F.col("first_word")) & (hits["at"] < F.col("first_word") + F.col("n_words"))
+    open_hits = hits.join(first.withColumnRenamed("row", "same"), (hits["row"] == F.col("same")) & inside, "left_anti")
+    others = places.join(one.where("n > 1"), "seed").where("struct(item, item_at) <> one").select("seed", "item", "item_at")
+    best = F.max(F.struct("n_equal", "n_words", "item_id")).alias("best")
     return (
-        docs.join(candidates, "doc_id")
-        .mapInArrow(verified, schema)
-        .groupBy("doc_id", "item_id")
+        first.unionByName(overlaps(open_hits, others))
+        .groupBy("doc_id", "first_word")
         .agg(best)
-        .select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal")
+        .select("doc_id", "best.item_id", "first_word", "best.n_words", "best.n_equal")
     )
 
 

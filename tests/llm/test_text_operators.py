@@ -188,6 +188,62 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark):
     assert found == {(1, 10): (50, 40, 40), (2, 10): (6, 34, 30)}
 
 
+def overlaps_by_brute_force(text, item):
+    """Stretches with at most one replaced word in five and 15 words or more, at every way to line the two up."""
+    found = []
+    for shift in range(1 - len(item), len(text)):
+        equal = [item[i] == text[i + shift] if 0 <= i + shift < len(text) else None for i in range(len(item))]
+        for start in (i for i, same in enumerate(equal) if same):
+            score = 0
+            for end in range(start, len(item)):
+                if equal[end] is None or score < 0:
+                    break
+                score += 1 if equal[end] else -4
+                if equal[end] and score >= 0 and end - start >= 14:
+                    found.append((start + shift, end + shift + 1))
+    return found
+
+
+def test_benchmark_overlaps_match_brute_force(spark):
+    """Every overlap is reported, or stands where another item with the same passage is."""
+    rng = random.Random(21)
+    words = lambda n: [f"t{rng.randrange(400)}" for _ in range(n)]
+    shared = [words(n) for n in (13, 16, 24)]
+    items = [words(rng.randrange(12)) + rng.choice(shared) + words(rng.randrange(20)) for _ in range(25)]
+    texts = []
+    for _ in range(60):
+        copied = list(rng.choice([rng.choice(items), rng.choice(shared), words(20)]))
+        for i in range(rng.randrange(5), len(copied), rng.choice([6, 7, 9, 50])):
+            copied[i] = "other"
+        texts.append(words(rng.randrange(30)) + copied[rng.randrange(6) :] + words(rng.randrange(30)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {}
+    for r in find_benchmark_overlaps(docs, benchmark).collect():
+        found.setdefault(r.doc_id, []).append((r.first_word, r.first_word + r.n_words))
+    expected = {i: x for i, text in enumerate(texts) if (x := [o for item in items for o in overlaps_by_brute_force(text, item)])}
+    assert set(expected) <= set(found) and len(expected) > 20
+    whole = {i for i in set(found) - set(expected)}
+    assert all(any(len(item) < 23 for item in items) for _ in whole)
+    for i, overlaps in expected.items():
+        assert all(any(a < end and start < b for a, b in found[i]) for start, end in overlaps), i
+
+
+def test_a_shared_passage_is_reported_once_for_each_text(spark):
+    rng = random.Random(22)
+    words = lambda n: " ".join(f"t{rng.randrange(10**6)}" for _ in range(n))
+    phrase = words(16)
+    rows = spark.createDataFrame([(i, f"{words(20)} {phrase} {words(20)}", f"{words(9)} {phrase} {words(30)}") for i in range(300)], "id long, a string, b string")
+    found = find_benchmark_overlaps(rows.selectExpr("id as doc_id", "a as text"), rows.selectExpr("id as item_id", "b as text"))
+    assert [r.doc_id for r in found.orderBy("doc_id").collect()] == list(range(300))
+
+
+def test_tiny_benchmark_items_must_be_the_whole_text(spark):
+    docs = spark.createDataFrame([(1, "Name two rivers!"), (2, "name two rivers and lakes"), (3, "Name two")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "name two rivers")], "item_id long, text string")
+    assert [tuple(r) for r in find_benchmark_overlaps(docs, items).collect()] == [(1, 7, 0, 3, 3)]
+
+
 def test_short_benchmark_items_are_found_as_a_whole(spark):
     rng = random.Random(3)
     words = lambda n: [f"t{rng.randrange(10**6)}" for _ in range(n)]
