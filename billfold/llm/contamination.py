@@ -158,10 +158,12 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: in
     items = items.mapInArrow(lambda b: _with_words(b, "item_id"), f"item_id {types['item_id']}, {lists}")
     items = write_parquet(items.withColumn("item", F.monotonically_increasing_id()), f"{run}/items")
     places = items.select("item", F.inline("seeds")).withColumnRenamed("at", "item_at").distinct()
-    shared = filter_of(places.select(F.col("seed").alias("key")))
+    # A long text has thousands of seeds, and any that pass by mistake keep it: two filters make that rare.
+    filters = [filter_of(places.select(F.shiftright("seed", shift).alias("key"))) for shift in (0, 24)]
 
     def listed(seeds: np.ndarray) -> np.ndarray:
-        return passes(shared.value, seeds.view(np.int64))
+        seeds = seeds.view(np.int64)
+        return passes(filters[0].value, seeds) & passes(filters[1].value, seeds >> 24)
 
     texts = docs.mapInArrow(lambda b: _with_words(b, "doc_id", listed), f"doc_id {types['doc_id']}, {lists}")
     texts = write_parquet(texts.withColumn("row", F.monotonically_increasing_id()), f"{run}/texts")
