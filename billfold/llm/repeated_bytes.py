@@ -19,11 +19,17 @@ sketch first drops anchors that occur once.
    each window.  A string that stands in a third of all documents costs one
    record per run.
 3. Owners are joined back by document.  Whatever repeats and isn't owned goes.
+
+There are as many key ranges as the corpus needs, so a merge stays the same size.  Amid different
+text, a frequent 16-byte string makes records that no range could hold.  The windows of such
+records are reduced to their smallest owners by fingerprint instead: first in each run,
+then spread over as many groups as there are ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +55,8 @@ _GRAM = 16
 _PAD = 0xFF  # never part of UTF-8
 _RUN_RECORDS = 200_000
 _SPLITTER_TEXTS = 2_000
+#: Bytes of text for each key range.
+_RANGE_BYTES = 16 << 20
 _LAST_ID = 2**63 - 1
 
 
@@ -98,6 +106,19 @@ def _weights(n: int, salt: int) -> np.ndarray:
     return mix(np.arange(n, dtype=U64), salt) | U64(1)
 
 
+def _heads(rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rows[:, :_GRAM]).view(f"S{_GRAM}").ravel()
+
+
+@dataclass
+class _Ranges:
+    """Where to cut sorted records, and the heads that are too frequent for any range."""
+
+    splitters: np.ndarray
+    frequent: np.ndarray
+    number: int
+
+
 def _record_keys(rows: np.ndarray) -> np.ndarray:
     weights = _weights(rows.shape[1], 5)
     key = np.zeros(len(rows), dtype=U64)
@@ -125,7 +146,7 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH, sketch_bytes: int
         return _Anchored(data, bounds, match).prints()
 
     sketch = sketch_repeats(docs, "text", anchors, sketch_bytes)
-    splitters = spark.sparkContext.broadcast(_splitters(docs, match))
+    ranges = spark.sparkContext.broadcast(_ranges(docs, match))
 
     def candidates(data: np.ndarray, bounds: np.ndarray) -> _Anchored:
         found = _Anchored(data, bounds, match)
@@ -142,14 +163,19 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH, sketch_bytes: int
                 owners.append(keys[row + np.searchsorted(bounds, found.anchor, side="right") - 1])
                 held += len(rows[-1])
                 if held >= _RUN_RECORDS:
-                    yield _run(np.concatenate(rows), np.concatenate(owners), splitters.value)
+                    yield from _run(np.concatenate(rows), np.concatenate(owners), ranges.value, match)
                     rows, owners, held = [], [], 0
         if held:
-            yield _run(np.concatenate(rows), np.concatenate(owners), splitters.value)
+            yield from _run(np.concatenate(rows), np.concatenate(owners), ranges.value, match)
 
     width = 2 * match - _GRAM
 
     def merged(key: tuple, runs: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            prints = np.concatenate([np.frombuffer(x.as_buffer(), U64).reshape(-1, 2) for x in runs.column("rest")])
+            owners = np.concatenate([np.frombuffer(o.as_buffer(), np.int64) for o in runs.column("owners")])
+            prints, owners = _least_owners(prints, owners)
+            return pa.table([*(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in prints.T), owners], ["record", "windows", "key"])
         decoded = []
         for shared, rest in zip(runs.column("shared"), runs.column("rest")):
             shared = np.frombuffer(shared.as_buffer(), np.uint8)
@@ -183,7 +209,7 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH, sketch_bytes: int
                 found = candidates(data, bounds)
                 owner = np.repeat(np.arange(end - row, dtype=U64), sizes[row:end])
                 keys = mix(records[upto[row] : upto[end]]) ^ mix(owner, 1)
-                gone = _covered_by_others(found, keys, windows[upto[row] : upto[end]])
+                gone = _covered_by_others(found, keys, windows[upto[row] : upto[end]], ranges.value.frequent)
                 parts.append(_without(data, bounds, gone))
             columns = [pa.concat_arrays([p[i] for p in parts]) for i in range(4)]
             yield pa.record_batch(
@@ -198,13 +224,15 @@ def remove_repeated_bytes(docs: DataFrame, match: int = MATCH, sketch_bytes: int
     )
 
 
-def _splitters(docs: DataFrame, match: int) -> np.ndarray:
-    """Anchors of a few sampled texts that cut the key space evenly.
+def _ranges(docs: DataFrame, match: int) -> _Ranges:
+    """Cut the key space evenly at anchors of a few sampled texts.
 
-    They only balance the merge: results don't depend on the sample.
+    That only balances the merge: results don't depend on the sample.  What the driver gathers is a
+    few bytes for each range.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, _SPLITTER_TEXTS / max(docs.count(), 1))
+    size = docs.agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    number = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(size.bytes or 0) // _RANGE_BYTES))
+    share = min(1.0, max(_SPLITTER_TEXTS, 4 * number) / max(size.texts, 1))
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,10 +244,62 @@ def _splitters(docs: DataFrame, match: int) -> np.ndarray:
 
     heads = docs.select("text").sample(share, seed=1).mapInArrow(sampled, "head binary").toPandas()["head"]
     heads = np.sort(np.array([bytes(h) for h in heads], dtype=f"S{_GRAM}"))
-    return np.unique(heads[np.linspace(0, len(heads) - 1, buckets + 1)[1:-1].astype(int)]) if len(heads) else heads
+    if not len(heads):
+        return _Ranges(heads, heads, number)
+    cuts, times = np.unique(heads[np.linspace(0, len(heads) - 1, number + 1)[1:-1].astype(int)], return_counts=True)
+    return _Ranges(cuts, cuts[times > 1], number)
 
 
-def _run(rows: np.ndarray, owners: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
+def _least_owners(prints: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows (two fingerprints each) with their smallest owner."""
+    order = np.lexsort((prints[:, 1], prints[:, 0]))
+    prints = prints[order]
+    new = np.ones(len(prints), dtype=bool)
+    new[1:] = (prints[1:] != prints[:-1]).any(axis=1)
+    new = np.flatnonzero(new)
+    return prints[new], np.minimum.reduceat(owners[order], new)
+
+
+def _window_prints(rows: np.ndarray, match: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of some records: the record, the bytes before the anchor, and two fingerprints."""
+    after, before = rows[:, :match], rows[:, match:]
+    n_right, n_left = (after != _PAD).sum(axis=1), (before != _PAD).sum(axis=1)
+    sums = [
+        [np.cumsum((x + U64(1)) * _weights(x.shape[1], salt + side), axis=1, dtype=U64) for side, x in enumerate((after, before))]
+        for salt in (8, 10)
+    ]
+    record, backs, prints = [], [], []
+    for back in range(match - _GRAM + 1):
+        has = np.flatnonzero((back <= n_left) & (match - back <= n_right))
+        record.append(has)
+        backs.append(np.full(len(has), back))
+        found = [right[has, match - back - 1] + (mix(left[has, back - 1], 1) if back else U64(0)) for right, left in sums]
+        prints.append(np.stack([mix(x) for x in found], axis=1))
+    return np.concatenate(record), np.concatenate(backs), np.concatenate(prints)
+
+
+def _run(rows: np.ndarray, owners: np.ndarray, ranges: _Ranges, match: int) -> Iterator[pa.RecordBatch]:
+    """Reduce one run: records in order, and the windows of those with a frequent head."""
+    frequent = np.isin(_heads(rows), ranges.frequent)
+    if not frequent.all():
+        yield _sorted_run(rows[~frequent], owners[~frequent], ranges.splitters)
+    if frequent.any():
+        record, _, prints = _window_prints(rows[frequent], match)
+        prints, owners = _least_owners(prints, owners[frequent][record])
+        group = (prints[:, 1] % U64(ranges.number)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        groups, first = np.unique(group[order], return_index=True)
+        parts = np.split(order, first[1:])
+        columns = [
+            pa.array(-1 - groups, pa.int32()),
+            pa.array([b""] * len(parts), pa.binary()),
+            pa.array([prints[p].tobytes() for p in parts], pa.binary()),
+            pa.array([owners[p].tobytes() for p in parts], pa.binary()),
+        ]
+        yield pa.record_batch(columns, ["bucket", "shared", "rest", "owners"])
+
+
+def _sorted_run(rows: np.ndarray, owners: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
     """Sort records, keep the smallest owner of equal ones, and cut the run at the splitters."""
     order = np.argsort(rows.view(f"S{rows.shape[1]}").ravel(), kind="stable")
     rows = rows[order]
@@ -227,8 +307,7 @@ def _run(rows: np.ndarray, owners: np.ndarray, splitters: np.ndarray) -> pa.Reco
     new = np.flatnonzero((shared < rows.shape[1]) | (np.arange(len(rows)) == 0))
     owners = np.minimum.reduceat(owners[order], new)
     rows, shared = rows[new], shared[new]
-    heads = np.ascontiguousarray(rows[:, :_GRAM]).view(f"S{_GRAM}").ravel()
-    cuts = np.concatenate([[0], np.searchsorted(heads, splitters), [len(rows)]])
+    cuts = np.concatenate([[0], np.searchsorted(_heads(rows), splitters), [len(rows)]])
     parts = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if i < j]
     shared[[p.start for _, p in parts]] = 0
     return pa.record_batch(
@@ -279,15 +358,27 @@ def _owned_windows(rows: np.ndarray, shared: np.ndarray, owners: np.ndarray, mat
     return owned
 
 
-def _covered_by_others(found: _Anchored, keys: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def _covered_by_others(found: _Anchored, keys: np.ndarray, windows: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Which bytes lie in a candidate window that the document doesn't own."""
     doc = np.searchsorted(found.bounds, found.anchor, side="right") - 1
     own = np.zeros(len(doc), dtype=U64)
     if len(keys) and len(doc):
-        order = np.argsort(keys)
-        here = mix(_record_keys(found.records())) ^ mix(doc.astype(U64), 1)
-        place = np.minimum(np.searchsorted(keys, here, sorter=order), len(keys) - 1)
-        own = np.where(keys[order[place]] == here, windows[order[place]], U64(0))
+        order, rows = np.argsort(keys), found.records()
+
+        def owned(prints: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            here = mix(prints) ^ mix(doc.astype(U64), 1)
+            place = order[np.minimum(np.searchsorted(keys, here, sorter=order), len(keys) - 1)]
+            return keys[place] == here, windows[place]
+
+        known, bits = owned(_record_keys(rows), doc)
+        own = np.where(known, bits, U64(0))
+        often = np.flatnonzero(np.isin(_heads(rows), frequent))
+        if len(often):
+            own[often] = 0
+            record, back, prints = _window_prints(rows[often], found.match)
+            known, second = owned(prints[:, 0], doc[often][record])
+            known &= second == prints[:, 1]
+            np.bitwise_or.at(own, often[record[known]], U64(1) << back[known].astype(U64))
     count = found.most - found.least + 1
     back = np.repeat(found.most, count) - (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
     lost = (np.repeat(own, count) >> back.astype(U64)) & U64(1) == 0

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from billfold.llm import near_copies
+from billfold.llm import near_copies, repeated_bytes
 from billfold.llm.contamination import find_benchmark_overlaps
 from billfold.llm.languages import fit_on_sample as fit_languages
 from billfold.llm.languages import identify_languages
@@ -75,7 +75,10 @@ def test_a_saturated_sketch_loses_nothing(docs):
     assert small == large
 
 
-def test_repeated_bytes_match_brute_force(docs, rows):
+@pytest.mark.parametrize("range_bytes", [1 << 24, 2_000, 40])
+def test_repeated_bytes_match_brute_force(docs, rows, monkeypatch, range_bytes):
+    """The smaller the key ranges, the more strings are too frequent for one."""
+    monkeypatch.setattr(repeated_bytes, "_RANGE_BYTES", range_bytes)
     found = by_id(remove_repeated_bytes(docs, sketch_bytes=1 << 20))
     order = sorted(((LAST if r[0] is None else r[0], r[0], (r[1] or "").encode()) for r in rows), key=lambda r: r[0])
     first = {}
