@@ -1,10 +1,10 @@
-"""Find license notices by ordered signature rules, with built-in functions only.
+"""Find license notices and license texts by ordered signature rules, with built-in functions only.
 
 Texts are reduced to lower-case words with single blanks between them, so a
-rule is a plain regular expression over words.  Each license has a name
-pattern, a keyword, and one rule per way of citing it: several hundred rules in
-all.  A rule runs only on texts that contain its keyword, and none runs on
-texts without any keyword.
+rule is a plain regular expression over words.  Rules come from three lists:
+passages of license texts, the names of licenses in each way of citing them, and
+names that say enough alone.  Several hundred rules arise.  A rule runs only on
+texts that hold its keywords, and none runs on texts without any keyword.
 
 Rules overlap: "released under the mit license" also contains "mit license".
 Detections are swept from left to right, and one that lies inside another of
@@ -13,6 +13,8 @@ the same or a better priority is dropped.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,74 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword that every text with the name holds, and a pattern for the name in words.
+_REDISTRIBUTION = "redistribution and use in source and binary forms(?: with or without modification)?(?: are| is)? permitted"
+_PERMISSION = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_CREDIT = "you must give appropriate credit provide a link to the licen[cs]e and indicate if changes were made"
+_NO_SALE = ".{0,400}? you may not use the material for commercial purposes"
+_SAME_TERMS = ".{0,600}? you must distribute your contributions under the same licen[cs]e"
+_UNCHANGED = ".{0,600}? you may not distribute the modified material"
+_REDISTRIBUTE = "you can redistribute (?:it|this \\w+) and or modify it under the terms of (?:version [23](?: [01])? of )?the gnu"
+_PUBLISHED = "general public license(?: version [23](?: [01])?)? as published by the free software foundation(?: either)?"
+
+#: Label, keyword and pattern of passages that only one license text has.  Where texts begin alike,
+#: the one with more conditions reaches further, and so contains the detection of the other.
+TEXTS = (
+    ("mit", "permission is hereby granted", _PERMISSION),
+    ("mit-0", "permission is hereby granted", _PERMISSION + ".{0,500}? furnished to do so the software is provided"),
+    ("boost", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("bsd", "redistribution", "redistributions of source code must retain the above copyright notice"),
+    ("bsd-2-clause", "redistribution", _REDISTRIBUTION + "(?:.{0,700}? redistributions in binary form must reproduce)?"),
+    ("bsd-3-clause", "redistribution", _REDISTRIBUTION + ".{0,1200}? (?:neither the names?|may not be used to endorse)"),
+    ("bsd-4-clause", "redistribution", _REDISTRIBUTION + ".{0,1200}? all advertising materials mentioning features"
+                                       "(?:.{0,900}? neither the names? of)?"),
+    ("isc", "is hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("hpnd", "is hereby granted", "permission to use copy modify(?: and)? distribute (?:and sell )?this software and its documentation"
+                                  " for any purpose (?:and )?(?:is hereby granted )?without fee"),
+    ("postgresql", "is hereby granted", "permission to use copy modify and distribute this software and its documentation"
+                                        " for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2", "unless required by applicable law", "unless required by applicable law or agreed to in writing software distributed under the license"
+                                                     " is distributed on an as is basis"),
+    ("apache-1", "apache software foundation", "this product includes software developed by the apache software foundation"),
+    ("gpl", "free software foundation", f"{_REDISTRIBUTE} {_PUBLISHED}"),
+    ("gpl-2", "free software foundation", f"{_REDISTRIBUTE} {_PUBLISHED} version 2"),
+    ("gpl-3", "free software foundation", f"{_REDISTRIBUTE} {_PUBLISHED} version 3"),
+    ("lgpl", "free software foundation", f"{_REDISTRIBUTE} (?:lesser|library) {_PUBLISHED}"),
+    ("lgpl-2", "free software foundation", f"{_REDISTRIBUTE} (?:lesser|library) {_PUBLISHED} version 2(?: 1)?"),
+    ("lgpl-3", "free software foundation", f"{_REDISTRIBUTE} lesser {_PUBLISHED} version 3"),
+    ("agpl-3", "free software foundation", f"{_REDISTRIBUTE} affero {_PUBLISHED} version 3"),
+    ("gpl-2", "take away your freedom", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3", "free copyleft license", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("agpl-3", "free copyleft license", "the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public license"),
+    ("zlib", "altered source versions", "altered source versions must be plainly marked as such and must not be misrepresented"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", "you just do what the fuck you want to"),
+    ("beerware", "buy me a beer", "you think this stuff is worth it you can buy me a beer"),
+    ("json", "good not evil", "the software shall be used for good not evil"),
+    ("openssl", "openssl", "this product includes software developed by the openssl project"),
+    ("python", "licensee", "psf hereby grants licensee a nonexclusive royalty free world ?wide license"),
+    ("cc0", "neighboring rights", "waiv(?:ed|es|ing) all (?:of (?:his or her|their|its) rights to the work worldwide under copyright law including all related and"
+                                  "|copyright and related or) neighboring rights"),
+    ("cc-by", "appropriate credit", _CREDIT),
+    ("cc-by-sa", "appropriate credit", _CREDIT + _SAME_TERMS),
+    ("cc-by-nd", "appropriate credit", _CREDIT + _UNCHANGED),
+    ("cc-by-nc", "appropriate credit", _CREDIT + _NO_SALE),
+    ("cc-by-nc-sa", "appropriate credit", _CREDIT + _NO_SALE + _SAME_TERMS),
+    ("cc-by-nc-nd", "appropriate credit", _CREDIT + _NO_SALE + _UNCHANGED),
+    ("all-rights-reserved", "may be reproduced", "no part of this \\w+ may be reproduced(?: stored| distributed| transmitted| in any form)"),
+    ("proprietary", "strictly prohibited", "unauthori[sz]ed copying of this \\w+ via any medium is strictly prohibited"),
+)
+
+#: Label, keyword that every text with the name holds at the start of a word, and a pattern for the name in words.
 LICENSES = (
     ("mit", " mit ", "mit"),
     ("mit", " expat ", "expat"),
     ("mit-0", " mit ", "mit (?:no attribution|0)"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
     ("apache-1", "apache", "apache(?: software)?(?: license)?(?: version| v)? ?1(?: [01])?"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("bsd", "bsd", "(?:bsd|bsd style)"),
@@ -67,10 +129,13 @@ LICENSES = (
     ("isc", " isc ", "isc"),
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("boost", "boost", "boost software(?: license)?(?: 1 0)?"),
+    ("boost", " bsl 1 0 ", "bsl 1 0"),
+    ("busl", "business source", "business source(?: license)?(?: 1 1)?"),
+    ("busl", " busl ", "busl(?: 1 1)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("artistic-2", "artistic", "artistic(?: license)?(?: version)? 2(?: 0)?"),
-    ("artistic", "artistic", "artistic"),
+    ("artistic", "artistic", "(?:(?:perl|clarified|original) )?artistic"),
     ("python", " psf ", "psf"),
     ("python", "python software", "python software foundation"),
     ("postgresql", "postgresql", "postgresql"),
@@ -95,81 +160,122 @@ LICENSES = (
     ("proprietary", "proprietary", "proprietary(?: and confidential)?"),
 )
 
-#: Ways of citing a license, best first: priority, how sure it is, and the pattern around the name.
+_TERMS = "(?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
+#: Ways of citing a license, best first: priority, how sure it is, a keyword, and the pattern around the name.
 CITATIONS = (
-    (0, 1.0, "spdx license identifier {name}"),
-    (1, 1.0, "(?:licensed|released|distributed|published|available|provided|covered)(?: \\w+)? (?:under|by) (?:the )?"
-             "(?:terms of )?(?:the )?{name}(?: licen[cs]e)?(?: version [0-9](?: [0-9])?)?"),
-    (2, 0.9, "(?:subject to|under) (?:the )?(?:terms of )?(?:the )?{name} licen[cs]e"),
-    (3, 0.8, "licen[cs]e(?:d)? (?:is )?(?:the )?{name}"),
-    (4, 0.6, "{name} licen[cs]e"),
+    (0, 1.0, "spdx license identifier", "spdx license identifier {name}"),
+    # The further parts of an expression, such as "(MIT OR Apache-2.0)".
+    (0, 1.0, "spdx license identifier", "(?<= (?:or|and) )(?<= spdx license identifier [a-z0-9 ]{1,60} (?:or|and) ){name}"),
+    (1, 1.0, " under ", "(?:licensed|released|distributed|published|available|provided|covered)(?: \\w+)? under "
+                        f"{_TERMS}{{name}}(?: licen[cs]e)?(?: version [0-9](?: [0-9])?)?"),
+    (1, 1.0, " by ", f"(?:licensed|covered|governed)(?: \\w+)? by {_TERMS}{{name}}(?: licen[cs]e)?(?: version [0-9](?: [0-9])?)?"),
+    (2, 0.9, " licen", f"(?:subject to|under) {_TERMS}{{name}} licen[cs]e"),
+    (3, 0.8, " licen", "licen[cs]e(?:d)? (?:is )?(?:the )?{name}"),
+    (4, 0.6, " licen", "{name} licen[cs]e"),
 )
+#: Names that are ordinary words as well: they need more than "license" beside them.
+_ORDINARY = ("artistic",)
+_SURE = 2
 #: Names that are a notice without any words around them.
 ALONE = (5, 0.5, "{name}")
 _STANDS_ALONE = ("public license", "all rights", "creative commons", "public domain", "common development")
+
+_MARK = "\x01"
 _DETECTION = "struct<start:int,until:int,priority:int,general:int,label:string,score:double>"
 
 
-def _rules() -> Column:
-    """Every license in every citation, as one constant array."""
-    return F.array(
-        *(
-            F.struct(
-                F.lit(keyword).alias("keyword"),
-                F.lit(f"(?<= ){form.format(name=name)}(?= )").alias("pattern"),
-                F.lit(priority).alias("priority"),
-                F.lit(label).alias("label"),
-                F.lit(score).alias("score"),
+def _rules() -> list[tuple[str, str, str, int, str, float]]:
+    """Keyword of the license, keyword of the citation, pattern, priority, label and score of every rule."""
+    texts = [(keyword, "", pattern, 0, label, 1.0) for label, keyword, pattern in TEXTS]
+    cited = [
+        (keyword, hint, form.replace("{name}", name), priority, label, score)
+        for priority, score, hint, form in CITATIONS
+        for label, keyword, name in LICENSES
+        if priority <= _SURE or label not in _ORDINARY
+    ]
+    priority, score, form = ALONE
+    alone = [
+        (keyword, "", form.replace("{name}", name), priority, label, score)
+        for label, keyword, name in LICENSES
+        if keyword.endswith(_STANDS_ALONE)
+    ]
+    return sorted(texts + cited + alone, key=lambda rule: rule[:2])
+
+
+def _marked(words: Column) -> Column:
+    """For each rule that matches: its priority, label and score, and the text with marks around the matches.
+
+    Patterns are constants of their own, so each is compiled once per task.
+    """
+
+    def when_has(keyword: str, found: Column) -> Column:
+        return F.when(F.contains(words, F.lit(keyword)), found) if keyword else found
+
+    by_keyword = []
+    for keyword, rules in groupby(_rules(), key=lambda rule: rule[0]):
+        by_hint = [
+            when_has(
+                hint,
+                F.array(
+                    *(
+                        F.struct(
+                            F.regexp_replace(words, F.lit(f" (?:{pattern})(?= )"), F.lit(f"{_MARK}$0{_MARK}")).alias("marked"),
+                            F.lit(priority).alias("priority"),
+                            F.lit(label).alias("label"),
+                            F.lit(score).alias("score"),
+                        )
+                        for _, _, pattern, priority, label, score in cited
+                    )
+                ),
             )
-            for priority, score, form in (*CITATIONS, ALONE)
-            for label, keyword, name in LICENSES
-            if form != ALONE[2] or keyword.endswith(_STANDS_ALONE)
-        )
-    )
+            for hint, cited in groupby(rules, key=lambda rule: rule[1])
+        ]
+        by_keyword.append(when_has(keyword, F.flatten(F.array_compact(F.array(*by_hint)))))
+    every = F.flatten(F.array_compact(F.array(*by_keyword)))
+    return F.filter(every, lambda rule: F.contains(rule["marked"], F.lit(_MARK)))
 
 
-def _matches(words: Column, rule: Column) -> Column:
-    """All detections of a rule: the lengths of matches and of the text between them give the positions."""
-    between, found = F.split(words, rule["pattern"], -1), F.regexp_extract_all(words, rule["pattern"], F.lit(0))
-    lengths = F.zip_with(
-        F.slice(between, F.lit(1), F.size(found)),
-        found,
-        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("match")),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_DETECTION}>").alias("found"))
+def _places(rule: Column) -> Column:
+    """All detections of a rule.  Between marks, every second part is a match; the lengths give the positions."""
+    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("matched"), F.array().cast(f"array<{_DETECTION}>").alias("found"))
 
     def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + part["gap"]
+        until = state["at"] + F.length(part)
         detection = F.struct(
-            begin.alias("start"),
+            state["at"].alias("start"),
             # Longer matches come first among those with the same start.
-            (-(begin + part["match"])).alias("until"),
+            (-until).alias("until"),
             rule["priority"].alias("priority"),
             # Of equal spans, "gpl-3" says more than "gpl".
             (-F.length(rule["label"])).alias("general"),
             rule["label"].alias("label"),
             rule["score"].alias("score"),
         )
-        return F.struct((begin + part["match"]).alias("at"), F.array_append(state["found"], detection).alias("found"))
+        found = F.when(state["matched"], F.array_append(state["found"], detection)).otherwise(state["found"])
+        return F.struct(until.alias("at"), (~state["matched"]).alias("matched"), found.alias("found"))
 
-    return F.aggregate(lengths, start, step, lambda state: state["found"])
+    return F.aggregate(F.split(rule["marked"], _MARK, -1), start, step, lambda state: state["found"])
 
 
 def _resolve(detections: Column) -> Column:
-    """Labels and best score of the detections that no better one contains."""
+    """Labels and best score of the detections that no other of the same or a better priority contains.
+
+    Detections come by their start, so one is contained if an earlier one of such
+    a priority reaches as far.  For each priority, the furthest end so far is kept.
+    """
     start = F.struct(
-        F.lit(0).alias("until"),
-        F.lit(0).alias("priority"),
+        F.array_repeat(F.lit(0), ALONE[0] + 1).alias("reached"),
         F.array().cast("array<string>").alias("labels"),
         F.lit(0.0).alias("score"),
     )
 
     def step(state: Column, found: Column) -> Column:
-        inside = (-found["until"] <= state["until"]) & (state["priority"] <= found["priority"])
-        longer = -found["until"] > state["until"]
+        until = -found["until"]
+        inside = F.exists(F.slice(state["reached"], F.lit(1), found["priority"] + 1), lambda end: end >= until)
         return F.struct(
-            F.when(longer, -found["until"]).otherwise(state["until"]).alias("until"),
-            F.when(longer, found["priority"]).otherwise(state["priority"]).alias("priority"),
+            F.transform(
+                state["reached"], lambda end, priority: F.when(priority == found["priority"], F.greatest(end, until)).otherwise(end)
+            ).alias("reached"),
             F.when(inside, state["labels"]).otherwise(F.array_union(state["labels"], F.array(found["label"]))).alias("labels"),
             F.when(inside, state["score"]).otherwise(F.greatest(state["score"], found["score"])).alias("score"),
         )
@@ -205,15 +311,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         padded = f" {phrase} "
         has = F.contains(words, F.lit(padded))
         length = phrase.count(" ") + 1
-        counts.append(F.when(has, F.regexp_count(words, F.lit(f"(?<= ){phrase}(?= )"))).otherwise(0))
+        counts.append(F.when(has, F.regexp_count(words, F.lit(f" {phrase}(?= )"))).otherwise(0))
         firsts.append(F.when(has, _count_words(F.substring_index(words, padded, 1))))
         lasts.append(F.when(has, n_words - length - _count_words(F.substring_index(words, padded, -1))))
         labels.append(F.when(has, F.lit(label)))
-    spotted = F.lit(False)
-    for keyword in sorted({keyword for _, keyword, _ in LICENSES}):
-        spotted = spotted | F.contains(words, F.lit(keyword))
-    active = F.filter(_rules(), lambda rule: F.contains(words, rule["keyword"]))
-    detections = F.flatten(F.transform(active, lambda rule: _matches(words, rule)))
+    # One pass over the text for all keywords, which costs less than a search for each.
+    keywords = sorted({keyword.lstrip() for _, keyword, _ in (*TEXTS, *LICENSES)})
+    spotted = F.rlike(words, F.lit(f" (?:{'|'.join(keywords)})"))
+    detections = F.flatten(F.transform(_marked(words), _places))
     scanned = docs.select(
         "doc_id",
         n_words.alias("n_words"),

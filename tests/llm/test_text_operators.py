@@ -11,7 +11,7 @@ from billfold.llm import near_copies, repeated_bytes
 from billfold.llm.contamination import find_benchmark_overlaps
 from billfold.llm.languages import fit_on_sample as fit_languages
 from billfold.llm.languages import identify_languages
-from billfold.llm.licenses import scan_licenses
+from billfold.llm.licenses import PHRASES, _resolve, scan_licenses
 from billfold.llm.near_copies import group_near_copies
 from billfold.llm.queries import page_languages
 from billfold.llm.repeated_bytes import remove_repeated_bytes
@@ -171,6 +171,64 @@ def test_ordinary_license_notices(spark):
     assert [found[i].labels for i in range(len(notices))] == list(notices.values())
 
 
+def test_license_texts_and_expressions(spark):
+    redistribution = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    source = "Redistributions of source code must retain the above copyright notice"
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its files": "mit",
+        f"{redistribution}: 1. keep this. 2. keep that.": "bsd-2-clause",
+        f"{redistribution}: 1. keep this. 3. Neither the name of the holder nor": "bsd-3-clause",
+        f"{redistribution}: 3. All advertising materials mentioning features must say so. 4. Neither the name of": "bsd-4-clause",
+        f"{source}.": "bsd",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "apache-2,mit",
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR BSD-3-Clause": "bsd-3-clause,gpl-2",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by"
+        " the Free Software Foundation; either version 2.1 of the License": "lgpl-2",
+        "You must give appropriate credit, provide a link to the license, and indicate if changes were made."
+        " NonCommercial: You may not use the material for commercial purposes.": "cc-by-nc",
+        "took some artistic license": "",
+        "under the Artistic License": "artistic",
+        "wir kommen mit Lizenz": "",
+    }
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {text: found[i].labels for i, text in enumerate(texts)} == texts
+
+
+def test_license_detections_inside_any_better_one_are_dropped(spark):
+    """Compared with a check of all pairs; a worse detection that reaches further must not hide a better one."""
+    rng = random.Random(5)
+    rows = [[(0, 10, 1, "a"), (2, 15, 4, "b"), (5, 8, 3, "c")], []]
+    for _ in range(60):
+        starts = [rng.randrange(30) for _ in range(8)]
+        rows.append([(start, start + rng.randrange(1, 15), rng.randrange(6), f"l{i}") for i, start in enumerate(starts)])
+    order = lambda d: (d[0], -d[1], d[2], d[3])
+    inside = lambda d, o: o[0] <= d[0] and d[1] <= o[1] and o[2] <= d[2] and order(o) < order(d)
+    expected = [{d[3] for d in row if not any(inside(d, other) for other in row)} for row in rows]
+    made = [(i, [(start, -until, priority, 0, label, 0.5) for start, until, priority, label in row]) for i, row in enumerate(rows)]
+    kind = "array<struct<start:int,until:int,priority:int,general:int,label:string,score:double>>"
+    frame = spark.createDataFrame(made, f"i int, found {kind}")
+    labels = dict(frame.select("i", _resolve(F.col("found"))["labels"]).collect())
+    assert [set(labels[i]) for i in range(len(rows))] == expected
+
+
+def test_license_phrases_against_a_plain_count(spark):
+    rng = random.Random(9)
+    pool = ["under", "the", "mit", "license", "apache", "version", "2", "cc", "by", "nc", "é", "x_y", "--"]
+    phrases = [phrase.split() for phrase in PHRASES]
+    texts = {}
+    for i in range(200):
+        parts = [rng.choice(phrases) if rng.random() < 0.3 else [rng.choice(pool)] for _ in range(rng.randrange(25))]
+        texts[i] = rng.choice([" ", ", ", "\n"]).join(word.upper() if i % 2 else word for part in parts for word in part)
+    found = by_id(scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    for i, text in texts.items():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), text))
+        places = [(at, name) for at in range(len(words)) for name in PHRASES if words[at : at + len(name.split())] == name.split()]
+        ends = (places[0][0], places[-1][0]) if places else (None, None)
+        labels = ",".join(sorted({PHRASES[name] for _, name in places}))
+        row = found[i]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (len(words), len(places), *ends, labels), text
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark):
     rng = random.Random(2)
     words = lambda n: [f"t{rng.randrange(900)}" for _ in range(n)]
