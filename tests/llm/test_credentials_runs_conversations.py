@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from billfold.llm import audits, conversations, queries
+from billfold.llm import audits, conversations, queries, repeated_runs
 from billfold.llm.credentials import find_credentials, running_sums
 from billfold.llm.repeated_runs import collapse_runs, find_runs
+from billfold.llm.textarrays import split_words
 
 
 # Periodic runs
@@ -68,6 +69,25 @@ def test_collapsed_texts(spark):
     assert longest[7][1:6] == (2, 15, 20_000, 1, 20_000_000) and longest[8][1:6] == (0, None, None, None, None)
 
 
+def test_collapsed_texts_keep_broken_utf8(spark):
+    """The texts are made up for the test, some cut within a character."""
+    texts = [b"a cut  caf\xc3", b"x " + b"caf\xc3 \xff " * 9, "née\tà".encode(), b" \n" * 9, b""]
+    words = [b"a cut caf\xc3", b"x caf\xc3 \xff", "née à".encode(), b"", b""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    found = collapse_runs(docs.coalesce(1)).selectExpr("doc_id", "binary(text) AS text", "runs").collect()
+    assert {r.doc_id: bytes(r.text) for r in found} == dict(enumerate(words))
+    assert [[tuple(x) for x in r.runs] for r in sorted(found)] == [[], [(1, 18, 2)], [], [], []]
+
+
+def test_words_are_named_alike_in_all_blocks(monkeypatch):
+    data = np.frombuffer(b"one  two one a-very-long-word two", np.uint8)
+    starts, ends, _ = split_words(data, np.array([0, len(data)]))
+    whole = repeated_runs._fingerprints(data, starts, ends)
+    monkeypatch.setattr(repeated_runs, "_BLOCK", 7)
+    assert repeated_runs._fingerprints(data, starts, ends).tolist() == whole.tolist()
+    assert len(set(whole.tolist())) == 3
+
+
 # Conversations
 
 
