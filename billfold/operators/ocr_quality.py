ocr_text_accuracy: split each text into words once

Symptom: Comparing recognized text with box files took most of the query's time, and more than in proportion for receipts with many words.
Evidence: In the plan, splitting and sorting a text stood inside the function that numbers its words, so both ran again for every word. On 0.11 GB, the last stage took 132 of the job's task seconds.
Fix: The sorted words are a column of their own, which the numbering reads. They are split, cleaned and sorted by built-ins without lambda functions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 345 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 148 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9685 -> 1035 s, shuffle 3.08 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 445 -> 32 s, peak JVM execution memory of a task 271 -> 239 MB; with hot keys, at 1 GB of input CPU 1524 -> 363 s, shuffle 0.45 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 122 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -44,10 +44,17 @@ def retry_latency(ocr_responses: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_words(lines: Column) -> Column:
-    """Lower-case words of all lines, each with its number among its equals, so that bags compare as sets."""
-    text = F.array_join(F.transform(lines, lambda line: F.coalesce(line["text"], F.lit(""))), " ")
-    words = F.array_sort(F.filter(F.split(F.lower(text), r"(?U)[\s\x1c-\x1f,]+"), lambda w: w != ""))
+def _sorted_words(lines: Column) -> Column:
+    """Lower-case words of all lines, in order of the alphabet."""
+    text = F.array_join(lines["text"], " ")
+    return F.sort_array(F.array_remove(F.split(F.lower(text), r"(?U)[\s\x1c-\x1f,]+"), ""))
+
+
+def _numbered(words: Column) -> Column:
+    """Sorted words, each with its number among its equals, so that bags compare as sets.
+
+    ``words`` must be a column of its own: an expression would be computed again for every word.
+    """
     return F.transform(words, lambda w, i: F.concat(w, F.lit(" "), i + 1 - F.array_position(words, w)))
 
 
@@ -57,9 +64,10 @@ def text_accuracy(receipts: DataFrame) -> DataFrame:
     ``receipts`` has image_path, backend, and the arrays reference and recognized.
     """
     words = receipts.select(
-        "image_path", "backend", _numbered_words(F.col("reference")).alias("a"), _numbered_words(F.col("recognized")).alias("b")
+        "image_path", "backend", _sorted_words(F.col("reference")).alias("a"), _sorted_words(F.col("recognized")).alias("b")
     )
-    counted = words.select(
+    numbered = words.select("image_path", "backend", _numbered(F.col("a")).alias("a"), _numbered(F.col("b")).alias("b"))
+    counted = numbered.select(
         "image_path",
         "backend",
         F.size("a").cast("long").alias("reference_words"),

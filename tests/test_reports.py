@@ -108,6 +108,16 @@ def test_text_accuracy_counts_repeated_words(spark):
     assert _rows(ocr_quality.text_accuracy_totals(found), "*") == [("x", 7, 4, 3, 3 / 7, 0.75)]
 
 
+def test_text_accuracy_splits_each_text_once(spark):
+    kind = "array<struct<text:string>>"
+    rows = [("r1", "x", None, [("a",)]), ("r2", "x", [None, ("a a",)], [("A",)]), ("r2", "x", [None, ("a a",)], [("A",)]), (None, None, [(" ,",)], [("",)])]
+    receipts = spark.createDataFrame(rows, f"image_path string, backend string, reference {kind}, recognized {kind}")
+    found = ocr_quality.text_accuracy(receipts)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+    twice = ("r2", "x", 2, 1, 1, 0.5, 1.0)
+    assert sorted(map(tuple, found.collect()), key=str) == [("r1", "x", None, 1, None, None, None), twice, twice, (None, None, 0, 0, 0, None, None)]
+
+
 def test_unsupported_model_values(spark):
     # Made-up model replies: one value stands in the text, one does not.
     rules = {"total": "1234.50"}
