ocr_text_accuracy: split and check each box line once

Symptom: Reading annotation box files took more CPU than reading and reducing the OCR log.
Evidence: A line was split at its commas and trimmed again for the check of its coordinates, for its text and for each of its eight numbers. On 0.11 GB, that stage took 9 of the job's JVM CPU seconds.
Fix: Lines are split and trimmed in one step, those that aren't boxes are dropped in the next, and only the others are read as text and numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 345 s, shuffle 0.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 148 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9685 -> 1035 s, shuffle 3.08 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 445 -> 32 s, peak JVM execution memory of a task 271 -> 239 MB; with hot keys, at 1 GB of input CPU 1524 -> 363 s, shuffle 0.45 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 122 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -21,25 +21,19 @@ def box_lines_array(text: Column, keep_blank: bool = False) -> Column:
     parts or a non-numeric coordinate are skipped.  Parts nine onward are
     rejoined with a bare comma.  Confidence is 1.0.
     """
-    def parse(line: Column) -> Column:
-        parts = F.transform(F.split(line, ",", -1), strip_ws)
-        coords = F.slice(parts, 1, 8)
-        ok = (F.size(parts) >= 9) & F.forall(coords, lambda p: p.rlike(NUMBER))
+    def is_box(parts: Column) -> Column:
+        return (F.size(parts) >= 9) & F.forall(F.slice(parts, 1, 8), lambda p: p.rlike(NUMBER))
+
+    def parse(parts: Column) -> Column:
         text_part = strip_ws(F.array_join(F.slice(parts, F.lit(9), F.size(parts)), ","))
-        xy = [F.when(ok, parts.getItem(i).try_cast("double")) for i in range(8)]
+        xy = [parts.getItem(i).try_cast("double") for i in range(8)]
         bbox = F.array(*[F.array(xy[2 * i], xy[2 * i + 1]) for i in range(4)])
-        return F.struct(
-            ok.alias("ok"),
-            text_part.alias("text"),
-            F.lit(1.0).alias("confidence"),
-            bbox.alias("bbox"),
-        )
+        return F.struct(text_part.alias("text"), F.lit(1.0).alias("confidence"), bbox.alias("bbox"))
 
-    parsed = F.transform(split_lines(text), parse)
-    kept = F.filter(parsed, lambda r: r["ok"] & (F.lit(keep_blank) | (r["text"] != "")))
-    return F.transform(kept, lambda r: F.struct(r["text"], r["confidence"], r["bbox"])).cast(
-        f"array<{LINE.simpleString()}>"
-    )
+    # Each step reads the one before as a variable, so a line is split and trimmed once.
+    parts = F.transform(split_lines(text), lambda line: F.transform(F.split(line, ",", -1), strip_ws))
+    parsed = F.transform(F.filter(parts, is_box), parse)
+    return F.filter(parsed, lambda r: F.lit(keep_blank) | (r["text"] != "")).cast(f"array<{LINE.simpleString()}>")
 
 
 def read_box_receipts(box_files: DataFrame, split: str = "test", keep_blank: bool = False) -> DataFrame:

@@ -1,10 +1,11 @@
 """Box, label and log readers on hand-made files."""
 
+import math
 from datetime import datetime
 
 import pytest
 
-from billfold.sources.boxes import ingest_box_files
+from billfold.sources.boxes import ingest_box_files, read_box_receipts
 from billfold.sources.labels import (
     canonicalize_labels,
     ingest_labels,
@@ -41,6 +42,17 @@ def test_box_lines(spark):
     assert [r["text"] for r in kept] == ["NO 5,JALAN", "", "TOTAL \xff 9.00"]
 
 
+def test_box_lines_are_split_once(spark):
+    # Made-up box files: numbers in other forms, spaces around parts, texts of commas only, no content.
+    odd = " 1 ,inf,-.5,4e1,5.,+6,7,8 , a , b,\n1,2,3,4,5,6,7,8,,\n1,2,3,4,5,6,7,8\n1,2,3,4,5,6,7,0x8,text\n"
+    boxes = _files(spark, "box_path", [("test/box/a.txt", odd), ("test/box/a.txt", odd), ("test/box/b.txt", "")])
+    assert read_box_receipts(boxes)._jdf.queryExecution().optimizedPlan().toString().count("transform(split(") == 2
+    missing = boxes.limit(1).selectExpr("'test/box/c.txt' box_path", "modified_at", "cast(null as binary) content")
+    found = read_box_receipts(boxes.unionByName(missing))
+    lines = [("a,b,", 1.0, [[1.0, math.inf], [-0.5, 40.0], [5.0, 6.0], [7.0, 8.0]]), (",", 1.0, [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0], [7.0, 8.0]])]
+    assert sorted((r["stem"], [tuple(x) for x in r["lines"]]) for r in found.collect()) == [("a", lines), ("a", lines), ("b", []), ("c", [])]
+
+
 def test_invalid_utf8_is_dropped(spark):
     # Made-up box line with invalid UTF-8 bytes inserted on purpose.
     boxes = _files(spark, "box_path", [("test/box/b.txt", b"1,2,3,4,5,6,7,8,BL43\xff\xfe5735\n")])
