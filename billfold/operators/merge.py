@@ -9,6 +9,9 @@ checks), never in Python.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +67,13 @@ def fill_missing_fields(entities: DataFrame, reply_col: str = "fill_reply") -> D
     written.  The ``reply_col`` column is consumed.
 
     The parsed reply and each field's JSON type are computed once, in their
-    own projection, and only then compared.
+    own projection, and only then compared.  Replies to receipts that lack
+    none of the three fields can't change them and aren't parsed.
     """
+    empty = reduce(or_, [F.col(f).isNull() | (F.col(f) == "") for f in FILL_FIELDS])
+    wanted = entities.withColumn(reply_col, F.when(empty, F.col(reply_col)))
     written = F.map_entries(F.from_json(quote_numbers(salvage_json(F.col(reply_col))), "map<string,string>"))
-    parsed = entities.withColumns({"_fv": reply_variant(F.col(reply_col)), "_fw": written})
+    parsed = wanted.withColumns({"_fv": reply_variant(F.col(reply_col)), "_fw": written})
     staged = parsed.withColumns(
         {f"_fk_{f}": _falsy(F.col("_fv"), f"$.{f}") for f in FILL_FIELDS}
         | {f"_ft_{f}": _as_text(F.col("_fv"), F.col("_fw"), f) for f in FILL_FIELDS}

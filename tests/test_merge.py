@@ -1,5 +1,7 @@
 """Model reply merges: fill, correction and reply classification."""
 
+import re
+
 from billfold.operators.merge import apply_corrections, fill_missing_fields, with_reply_outcome
 from billfold.schemas import NOTES
 
@@ -82,3 +84,17 @@ def test_replies_with_repeated_keys_and_long_numbers(spark):
     ]
     repeated = '{"total": "1", "total": "2", "tax": null}'
     assert _by_k(apply_corrections(_entities(spark, [repeated]), "reply"))[0]["total"] == "2"
+
+
+def test_fill_parses_replies_to_incomplete_receipts_only(spark):
+    # Made-up model reply for the test.
+    reply = '{"vendor_name": "B", "receipt_number": 7, "address": " 1  Road "}'
+    fields = [("A", "1", "x"), ("A", "1", ""), (None, "1", "x"), ("A", None, "x"), ("A", "1", "x"), (None, None, None)]
+    replies = [reply, reply, reply, reply, None, "{"]
+    rows = [(str(i), *f[:2], None, None, None, None, None, f[2], None, r) for i, (f, r) in enumerate(zip(fields, replies))]
+    filled = fill_missing_fields(spark.createDataFrame(rows, COLS), "reply")
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"address = \)+ THEN reply", re.sub(r"#\d+", "", plan))
+    assert [(r["vendor_name"], r["receipt_number"], r["address"]) for r in _by_k(filled)] == [
+        ("A", "1", "x"), ("A", "1", "1 Road"), ("B", "1", "x"), ("A", "7", "x"), ("A", "1", "x"), (None, None, None)
+    ]
