@@ -11,6 +11,7 @@ are idempotent, so replays and duplicate deliveries never double a row.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,14 +181,18 @@ def entity_log(state_dir: str) -> Changelog:
     return Changelog(f"{state_dir}/entities", schema, ("image_path", "mode"))
 
 
-def _merge_winners(batch: DataFrame, current: DataFrame, keys, value_cols, order) -> DataFrame:
-    """Best row per key among the batch and the current winners of its keys."""
-    touched = batch.select(*keys).distinct()
-    old = current.join(touched, list(keys), "left_semi").select(*keys, *value_cols)
-    both = batch.select(*keys, *value_cols).unionByName(old)
-    return both.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), order).alias("_w")).select(
-        *keys, *[F.col("_w")[c].alias(c) for c in value_cols]
-    )
+def _merge_winners(
+    batch: DataFrame, current: DataFrame, touched: DataFrame, keys, value_cols, order
+) -> DataFrame:
+    """Best row per key of the touched images, among the batch and the current winners.
+
+    ``arrived`` is true for the keys that the batch holds.
+    """
+    old = current.join(touched, "image_path", "left_semi").select(*keys, *value_cols, F.lit(False).alias("arrived"))
+    both = batch.select(*keys, *value_cols, F.lit(True).alias("arrived")).unionByName(old)
+    return both.groupBy(*keys).agg(
+        F.max_by(F.struct(*value_cols), order).alias("_w"), F.max("arrived").alias("arrived")
+    ).select(*keys, *[F.col("_w")[c].alias(c) for c in value_cols], "arrived")
 
 
 def entities_for(
@@ -263,28 +268,30 @@ def stream_entity_upserts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        touched = batch.select("image_path").distinct().persist(StorageLevel.DISK_ONLY)
         new_ocr = batch.where(F.col("source") == "ocr").select(
             "image_path", "backend", F.col("id").alias("response_id"), "received_at", "blocks", "reply",
             F.col("error").alias("attempt_error"),
         )
         ocr_order = F.struct(F.col("attempt_error").isNull(), F.col("received_at"), F.col("response_id"))
-        ocr_winners.write(
-            _merge_winners(new_ocr, ocr_winners.current(spark, batch_id), ocr_log.PAIR, ocr_cols, ocr_order), batch_id
-        )
+        # The logs get what arrived, the entities all winners of the same images: both from one merge, kept on disk.
+        ocr_now = _merge_winners(
+            new_ocr, ocr_winners.current(spark, batch_id), touched, ocr_log.PAIR, ocr_cols, ocr_order
+        ).persist(StorageLevel.DISK_ONLY)
+        ocr_winners.write(ocr_now.where("arrived"), batch_id)
         new_reply = batch.where((F.col("source") == "model") & F.col("reply").isNotNull()).select(
             *REPLY_KEY, "received_at", F.col("id").alias("reply_id"), "reply"
         )
         reply_order = F.struct(F.col("received_at"), F.col("reply_id"))
-        reply_winners.write(
-            _merge_winners(new_reply, reply_winners.current(spark, batch_id), REPLY_KEY, reply_cols, reply_order),
-            batch_id,
-        )
-        touched = batch.select("image_path").distinct()
-        ocr_now = ocr_winners.current(spark, batch_id + 1).join(touched, "image_path", "left_semi")
-        replies_now = reply_winners.current(spark, batch_id + 1).join(touched, "image_path", "left_semi")
+        replies_now = _merge_winners(
+            new_reply, reply_winners.current(spark, batch_id), touched, REPLY_KEY, reply_cols, reply_order
+        ).persist(StorageLevel.DISK_ONLY)
+        reply_winners.write(replies_now.where("arrived"), batch_id)
+        batch.unpersist()
         now = entities_for(images.join(touched, "image_path", "left_semi"), ocr_now, replies_now, eval_modes)
         entities.replace(now, touched, batch_id)
-        batch.unpersist()
+        for kept in (ocr_now, replies_now, touched):
+            kept.unpersist()
 
     _run(both, upsert, f"{state_dir}/checkpoints/entities", mode="append")
     return entities.current(spark)

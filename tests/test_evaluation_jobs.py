@@ -13,6 +13,7 @@ from billfold.schemas import DETAIL_SCHEMA
 from billfold.sources.ocr_log import latest_ocr_responses, transcript_lines
 from billfold.sources.paths import decode_text
 from billfold.streaming import jobs as streams
+from billfold.streaming.changelog import Changelog
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +127,32 @@ def test_a_receipt_that_later_fails_loses_its_entities(spark, small, tmp_path):
     assert counts == [t.eval_modes.where("ocr_backend = 'multimodal'").count(), 0]
 
 
+def test_each_log_is_read_once_per_micro_batch(spark, small, tmp_path, monkeypatch):
+    """A response and, later, a model reply to the same image, both made up for the test; copies and a reply of null come along."""
+    t = jobs.Tables(spark, small)
+    path, mode = "test/img/a.jpg", t.eval_modes.where("use_model and ocr_backend = 'multimodal'").first()["mode"]
+    ocr, model = (f"{tmp_path}/{name}.parquet" for name in ("ocr_responses", "model_replies"))
+    schema = t.ocr_responses.select("response_id", "image_path", "backend", "received_at", "blocks", "reply", "error").schema
+    response = (1, path, "multimodal", datetime(2026, 3, 1), None, '{"lines": [{"text": "SHOP A"}]}', None)
+    spark.createDataFrame([response, response], schema).coalesce(1).write.parquet(ocr)
+    schema = t.model_replies.select("reply_id", "image_path", "mode", "task", "received_at", "reply", "error").schema
+    spark.createDataFrame([], schema).coalesce(1).write.parquet(model)
+    reads, current = [], Changelog.current
+    monkeypatch.setattr(Changelog, "current", lambda log, *a: (reads.append(os.path.basename(log.path)), current(log, *a))[1])
+    vendors = []
+    for _ in range(2):
+        found = streams.stream_entity_upserts(
+            spark, str(tmp_path), str(tmp_path), f"{tmp_path}/state", spark.createDataFrame([(path,)], "image_path string"), t.eval_modes,
+            responses_file="ocr_responses.parquet", replies_file="model_replies.parquet",
+        )
+        vendors.append({r["mode"]: r["vendor_name"] for r in found.collect()})
+        replies = [(i, path, mode, "correction", datetime(2026, 3, 1 + i), text, None) for i, text in ((1, '{"vendor_name": "SHOP B"}'), (2, None))]
+        spark.createDataFrame(replies, schema).coalesce(1).write.mode("append").parquet(model)
+    assert set(vendors[0].values()) == {"SHOP A"} and vendors[1] == vendors[0] | {mode: "SHOP B"}
+    assert spark.read.parquet(f"{tmp_path}/state/ocr_winners/batch=1").count() == 0
+    assert sorted(reads) == ["entities"] * 4 + ["ocr_winners"] * 2 + ["reply_winners"] * 2
+
+
 def test_an_update_writes_changed_receipts_only(spark, small, tmp_path):
     t = jobs.Tables(spark, small)
     first = sorted(map(str, incremental.update_evaluation(t, str(tmp_path)).details.collect()))
